@@ -1,0 +1,170 @@
+"""Independent DuckDB statements of what some jobs return, used to test them.
+
+Each constant is plain SQL over views named after the tables
+(``order_records``, ``order_requests``, ``producer_logs``, ...). They are
+written from the tables and the contract, not from the Spark code, so a
+disagreement points at a bug in one of the two.
+"""
+
+# Contract codes of every topic record: one row per record with its sorted
+# distinct violation codes (the same rules as orderflow.functions.contract).
+JUDGED_RECORDS = r"""
+src AS (
+  SELECT row_number() OVER () AS rid, topic, "partition", "offset", key, value,
+         "timestamp" AS record_time,
+         CASE WHEN value IS NOT NULL AND json_valid(value) THEN CAST(value AS JSON) END AS j
+  FROM order_records
+),
+typed AS (
+  SELECT *, json_type(j) AS root_t,
+         json_type(j, '$.order_id') AS t_oid, json_extract_string(j, '$.order_id') AS s_oid,
+         json_type(j, '$.customer_id') AS t_cid,
+         json_type(j, '$.items') AS t_items,
+         json_type(j, '$.price') AS t_price,
+         TRY_CAST(json_extract_string(j, '$.price') AS DOUBLE) AS d_price,
+         json_type(j, '$.timestamp') AS t_ts,
+         TRY_CAST(json_extract_string(j, '$.timestamp') AS DOUBLE) AS d_ts
+  FROM src
+),
+elems AS (
+  SELECT rid, e AS x
+  FROM typed, unnest(CAST(json_extract(j, '$.items') AS JSON[])) AS u(e)
+  WHERE root_t = 'OBJECT' AND t_items = 'ARRAY'
+),
+elem_t AS (
+  SELECT rid, json_type(x) AS t_x,
+         json_type(x, '$.product_id') AS t_pid,
+         json_type(x, '$.quantity') AS t_q,
+         TRY_CAST(json_extract_string(x, '$.quantity') AS DOUBLE) AS d_q,
+         json_type(x, '$.unit_price') AS t_u,
+         TRY_CAST(json_extract_string(x, '$.unit_price') AS DOUBLE) AS d_u
+  FROM elems
+),
+item_codes AS (
+  SELECT rid, 'item.type' AS code FROM elem_t WHERE t_x IS DISTINCT FROM 'OBJECT'
+  UNION ALL SELECT rid, 'item.product_id.required' FROM elem_t WHERE t_x = 'OBJECT' AND t_pid IS NULL
+  UNION ALL SELECT rid, 'item.product_id.type' FROM elem_t WHERE t_x = 'OBJECT' AND t_pid <> 'VARCHAR'
+  UNION ALL SELECT rid, 'item.quantity.required' FROM elem_t WHERE t_x = 'OBJECT' AND t_q IS NULL
+  UNION ALL SELECT rid, 'item.quantity.type' FROM elem_t WHERE t_x = 'OBJECT' AND t_q IS NOT NULL
+      AND NOT (t_q IN ('BIGINT', 'UBIGINT') OR (t_q = 'DOUBLE' AND d_q = floor(d_q)))
+  UNION ALL SELECT rid, 'item.quantity.minimum' FROM elem_t WHERE t_x = 'OBJECT'
+      AND (t_q IN ('BIGINT', 'UBIGINT') OR (t_q = 'DOUBLE' AND d_q = floor(d_q))) AND d_q < 1
+  UNION ALL SELECT rid, 'item.unit_price.required' FROM elem_t WHERE t_x = 'OBJECT' AND t_u IS NULL
+  UNION ALL SELECT rid, 'item.unit_price.type' FROM elem_t WHERE t_x = 'OBJECT' AND t_u IS NOT NULL
+      AND t_u NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  UNION ALL SELECT rid, 'item.unit_price.minimum' FROM elem_t WHERE t_x = 'OBJECT'
+      AND t_u IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND d_u < 0
+),
+top_codes AS (
+  SELECT rid, 'root.json' AS code FROM typed WHERE j IS NULL
+  UNION ALL SELECT rid, 'root.type' FROM typed WHERE root_t <> 'OBJECT'
+  UNION ALL SELECT rid, 'order_id.required' FROM typed WHERE root_t = 'OBJECT' AND t_oid IS NULL
+  UNION ALL SELECT rid, 'customer_id.required' FROM typed WHERE root_t = 'OBJECT' AND t_cid IS NULL
+  UNION ALL SELECT rid, 'items.required' FROM typed WHERE root_t = 'OBJECT' AND t_items IS NULL
+  UNION ALL SELECT rid, 'price.required' FROM typed WHERE root_t = 'OBJECT' AND t_price IS NULL
+  UNION ALL SELECT rid, 'timestamp.required' FROM typed WHERE root_t = 'OBJECT' AND t_ts IS NULL
+  UNION ALL SELECT rid, 'order_id.type' FROM typed WHERE root_t = 'OBJECT' AND t_oid <> 'VARCHAR'
+  UNION ALL SELECT rid, 'order_id.pattern' FROM typed WHERE root_t = 'OBJECT' AND t_oid = 'VARCHAR'
+      AND NOT regexp_full_match(s_oid, '[A-Z0-9-]+')
+  UNION ALL SELECT rid, 'customer_id.type' FROM typed WHERE root_t = 'OBJECT' AND t_cid <> 'VARCHAR'
+  UNION ALL SELECT rid, 'items.type' FROM typed WHERE root_t = 'OBJECT' AND t_items <> 'ARRAY'
+  UNION ALL SELECT rid, 'items.min_items' FROM typed WHERE root_t = 'OBJECT' AND t_items = 'ARRAY'
+      AND json_array_length(j, '$.items') = 0
+  UNION ALL SELECT rid, 'price.type' FROM typed WHERE root_t = 'OBJECT' AND t_price IS NOT NULL
+      AND t_price NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+  UNION ALL SELECT rid, 'price.minimum' FROM typed WHERE root_t = 'OBJECT'
+      AND t_price IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND d_price < 0
+  UNION ALL SELECT rid, 'price.range' FROM typed WHERE root_t = 'OBJECT'
+      AND t_price IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND abs(d_price) >= 1e16
+  UNION ALL SELECT rid, 'timestamp.type' FROM typed WHERE root_t = 'OBJECT' AND t_ts IS NOT NULL
+      AND NOT (t_ts IN ('BIGINT', 'UBIGINT') OR (t_ts = 'DOUBLE' AND d_ts = floor(d_ts)))
+  UNION ALL SELECT rid, 'timestamp.range' FROM typed WHERE root_t = 'OBJECT'
+      AND (t_ts IN ('BIGINT', 'UBIGINT') OR (t_ts = 'DOUBLE' AND d_ts = floor(d_ts)))
+      AND (d_ts < -62135596800000 OR d_ts > 253402300799999)
+  UNION ALL SELECT i.rid, i.code FROM item_codes i JOIN typed t USING (rid)
+),
+codes AS (
+  SELECT rid, list_sort(list_distinct(list(code))) AS violations FROM top_codes GROUP BY rid
+),
+judged AS (
+  SELECT t.*, coalesce(c.violations, []::VARCHAR[]) AS violations,
+         c.violations IS NULL AS is_valid
+  FROM typed t LEFT JOIN codes c USING (rid)
+)
+"""
+
+VALIDATE_ORDERS = "WITH " + JUDGED_RECORDS + """
+SELECT topic, "partition", "offset", key, violations, is_valid FROM judged
+"""
+
+# Curated orders: valid records, one per order id (least timestamp, then value
+# text, offset, partition), money as exact decimals.
+CURATED_ORDERS = JUDGED_RECORDS + r""",
+valid AS (
+  SELECT rid, "partition", "offset", value, j,
+         json_extract_string(j, '$.order_id') AS order_id,
+         CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)::BIGINT AS ts
+  FROM judged WHERE is_valid
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY ts, value, "offset", "partition") AS rn
+  FROM valid
+),
+kept AS (SELECT * FROM ranked WHERE rn = 1),
+kept_lines AS (
+  SELECT k.rid, CAST(round(CAST(json_extract_string(e, '$.quantity') AS DOUBLE)) AS BIGINT) AS q,
+         CAST(json_extract_string(e, '$.unit_price') AS DECIMAL(18, 2)) AS u
+  FROM kept k, unnest(CAST(json_extract(k.j, '$.items') AS JSON[])) AS x(e)
+),
+line_totals AS (
+  SELECT rid, count(*) AS item_count, sum(q) AS total_quantity,
+         CAST(sum(q * u) AS DECIMAL(38, 2)) AS items_total
+  FROM kept_lines GROUP BY rid
+),
+curated AS (
+  SELECT k.order_id, json_extract_string(k.j, '$.customer_id') AS customer_id,
+         CAST(json_extract_string(k.j, '$.price') AS DECIMAL(18, 2)) AS price,
+         make_timestamp(k.ts * 1000) AS event_time,
+         CAST(make_timestamp(k.ts * 1000) AS DATE) AS order_date,
+         CAST(l.item_count AS INTEGER) AS item_count,
+         CAST(l.total_quantity AS BIGINT) AS total_quantity, l.items_total
+  FROM kept k JOIN line_totals l USING (rid)
+)
+"""
+
+DAILY_ORDER_METRICS = "WITH " + CURATED_ORDERS + """
+SELECT order_date, count(*) AS order_count, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue
+FROM curated GROUP BY order_date
+"""
+
+MONTHLY_SALES = "WITH " + CURATED_ORDERS + """
+SELECT CAST(year(order_date) AS INTEGER) AS year, CAST(month(order_date) AS INTEGER) AS month,
+       count(*) AS orders, CAST(sum(total_quantity) AS BIGINT) AS units,
+       CAST(sum(price) AS DECIMAL(38, 2)) AS revenue, count(DISTINCT customer_id) AS customers,
+       CAST(round(sum(price) / count(*), 2) AS DECIMAL(38, 2)) AS avg_order_value
+FROM curated GROUP BY 1, 2
+"""
+
+REVENUE_BY_CUSTOMER = "WITH " + CURATED_ORDERS + """
+SELECT customer_id, count(*) AS orders, CAST(sum(total_quantity) AS BIGINT) AS units,
+       CAST(sum(price) AS DECIMAL(38, 2)) AS revenue,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date
+FROM curated GROUP BY customer_id
+"""
+
+TOPIC_PARTITION_STATS = """
+SELECT topic, "partition", count(*) AS records, count(DISTINCT key) AS distinct_keys,
+       count(*) FILTER (WHERE value IS NULL) AS tombstones,
+       min("offset") AS min_offset, max("offset") AS max_offset,
+       max("offset") - min("offset") + 1 - count(*) AS missing_offsets,
+       CAST(sum(octet_length(encode(value))) AS BIGINT) AS value_bytes,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM order_records GROUP BY topic, "partition"
+"""
+
+DUPLICATE_REQUESTS = """
+SELECT request_key, count(*) AS copies, count(DISTINCT value) AS distinct_bodies,
+       min(received_at) AS first_received, max(received_at) AS last_received
+FROM order_requests GROUP BY request_key HAVING count(*) > 1
+"""
