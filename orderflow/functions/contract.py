@@ -164,6 +164,19 @@ def is_valid_col(violations: Column) -> Column:
     return F.coalesce(F.size(violations) == F.lit(0), F.lit(False))
 
 
+def fence(df: DataFrame) -> DataFrame:
+    """Stop the optimizer from moving filters below this point.
+
+    Filters are normally pushed below projections by substituting each
+    projected column with its definition. Over parsed JSON that would copy
+    the parse and the contract checks into the filter many times per row.
+    Columns coming out of a generator cannot be substituted, so passing the
+    row through a one-element ``inline`` keeps every filter above it and
+    each expression below it runs once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def drop_hidden(df: DataFrame) -> DataFrame:
     """Drop the helper columns added by :func:`with_fields`."""
     keep = [c for c in df.columns if not (c in ("_v", "_obj", "_items") or c.startswith(("_f_", "_t_")))]

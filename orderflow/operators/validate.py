@@ -17,7 +17,7 @@ def judge(records: DataFrame, value_col: str = "value") -> DataFrame:
     """
     fielded = C.with_fields(records, value_col)
     with_v = fielded.withColumn("violations", C.violations_col())
-    return with_v.withColumn("is_valid", C.is_valid_col(F.col("violations")))
+    return C.fence(with_v.withColumn("is_valid", C.is_valid_col(F.col("violations"))))
 
 
 def validate_orders(records: DataFrame) -> DataFrame:

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from orderflow.operators import tracing as T
 from orderflow.plans import common
 from orderflow.session import configure
-from orderflow.sources.tables import read_table
+from orderflow.sources.tables import read_table, spread
 
 
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, base_dir, "producer_logs", ["log_file", "line_no", "value"])
+    return spread(read_table(spark, base_dir, "producer_logs", ["log_file", "line_no", "value"]))
 
 
 def parse_producer_logs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.schemas import ARCHIVE_TOPIC, EVENT_FIELDS
+from orderflow.sources.tables import spread
 
 
 def event_json(cols=None):
@@ -42,4 +43,4 @@ def archive_as_records(archive: DataFrame) -> DataFrame:
 
 def read_order_archive(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     """Read typed archived events into the topic's wire columns."""
-    return archive_as_records(spark.read.format(format).load(path))
+    return archive_as_records(spread(spark.read.format(format).load(path)))

@@ -9,6 +9,22 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least the cluster's parallelism before CPU-heavy work.
+
+    Large inputs already scan as many tasks as they have file splits, and
+    pass through unchanged. A small input stored as one row group scans as a
+    single task; JSON parsing over it would then use one core, so it is
+    repartitioned round-robin first. Streaming inputs are left as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, columns=None) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``; selecting ``columns`` prunes the scan."""
     df = spark.read.parquet(table_path(base_dir, name))

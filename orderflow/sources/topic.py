@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderflow.functions import contract as C
 from orderflow.functions import json as J
 from orderflow.schemas import RECORD_DDL
+from orderflow.sources.tables import spread
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "record_time"]
 
@@ -45,6 +46,8 @@ def read_records(spark: SparkSession, source: str, format: str = "parquet",
     if streaming:
         reader = reader.schema(RECORD_DDL)
     df = reader.load(source)
+    if not streaming:
+        df = spread(df)
     return df.select(
         F.col("topic"), F.col("partition").cast("int").alias("partition"),
         F.col("offset").cast("bigint").alias("offset"), F.col("key"), F.col("value"),
