@@ -1,0 +1,55 @@
+"""Spark jobs against independent DuckDB statements of the same results."""
+
+from __future__ import annotations
+
+import decimal
+
+import duckdb
+import pytest
+
+from orderflow.plans import intake, reference_sql, reports, topic
+
+TABLES = ["order_records", "order_requests", "order_archive", "producer_logs",
+          "customer_profiles", "product_catalog"]
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return round(v, 6)
+    if isinstance(v, decimal.Decimal):
+        return str(v.quantize(decimal.Decimal("0.01")))
+    if isinstance(v, list):
+        return tuple(v)
+    if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
+    return v
+
+
+def _rows(rows):
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
+
+
+@pytest.fixture(scope="module")
+def duck(sf001):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+    return con
+
+
+CASES = [
+    (topic.validate_orders, reference_sql.VALIDATE_ORDERS),
+    (reports.daily_order_metrics, reference_sql.DAILY_ORDER_METRICS),
+    (reports.monthly_sales, reference_sql.MONTHLY_SALES),
+    (reports.revenue_by_customer, reference_sql.REVENUE_BY_CUSTOMER),
+    (topic.topic_partition_stats, reference_sql.TOPIC_PARTITION_STATS),
+    (intake.duplicate_requests, reference_sql.DUPLICATE_REQUESTS),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, sf001, duck, job, sql):
+    got = job(spark, sf001)
+    want = duck.execute(sql).fetchall()
+    assert _rows(got.collect()) == _rows(want)
