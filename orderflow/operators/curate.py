@@ -30,11 +30,10 @@ def typed_items(items: Column) -> Column:
     )
 
 
-def typed_event(judged_valid: DataFrame) -> DataFrame:
+def typed_event(judged_valid: DataFrame | None, as_columns: bool = False):
     """Typed event columns of valid judged records, with their record position."""
     f = lambda n: F.col(f"_f_{n}")
-    return judged_valid.select(
-        "partition", "offset", "value",
+    cols = [
         F.variant_get(f("order_id"), "$", "string").alias("order_id"),
         F.when(F.col("_t_correlation_id") == F.lit("STRING"),
                F.variant_get(f("correlation_id"), "$", "string")).alias("correlation_id"),
@@ -42,7 +41,21 @@ def typed_event(judged_valid: DataFrame) -> DataFrame:
         typed_items(F.col("_items")).alias("items"),
         F.try_variant_get(f("price"), "$", MONEY).alias("price"),
         F.try_variant_get(f("timestamp"), "$", "bigint").alias("timestamp"),
-    )
+    ]
+    if as_columns:
+        return cols
+    return judged_valid.select("partition", "offset", "value", *cols)
+
+
+TYPED_EVENT_COLUMNS = ["order_id", "correlation_id", "customer_id", "items", "price", "timestamp"]
+
+
+def typed_event_columns(only_if: Column | None = None) -> list[Column]:
+    """The typed event columns over judged records; NULL where ``only_if`` is false."""
+    cols = typed_event(None, as_columns=True)
+    if only_if is None:
+        return cols
+    return [F.when(only_if, c).alias(name) for c, name in zip(cols, TYPED_EVENT_COLUMNS)]
 
 
 def _pick_first(typed: DataFrame, payload: list[str]) -> DataFrame:
@@ -84,7 +97,11 @@ def normalize_orders(events: DataFrame) -> DataFrame:
 
 def curate(judged: DataFrame) -> DataFrame:
     """Valid judged records to one curated order per order id."""
-    typed = typed_event(judged.filter(F.col("is_valid")))
+    return curate_typed(typed_event(judged.filter(F.col("is_valid"))))
+
+
+def curate_typed(typed: DataFrame) -> DataFrame:
+    """Typed valid events (with partition, offset, value) to one curated order per id."""
     best = _pick_first(typed, ["correlation_id", "customer_id", "items", "price"])
     return normalize_orders(best)
 

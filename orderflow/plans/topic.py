@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +41,7 @@ def quarantine_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
     judged = common.judged(spark, base_dir).select(*RECORD_COLUMNS, "violations", "is_valid")
     path = out_dir or work_dir(spark, "quarantine_orders")
     replace_table(judged, path, partition_by=["is_valid"])
-    rejected = spark.read.parquet(path).filter(~F.col("is_valid"))
+    rejected = spark.read.parquet(path).filter(~F.col("is_valid").cast("boolean"))
     return rejected.select("topic", "partition", "offset", "key", "value", "violations")
 
 
@@ -67,21 +66,31 @@ def dedupe_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 def curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Topic to curated orders: validate, quarantine, deduplicate and type.
 
-    The judged records are persisted once and feed both writes: rejected
-    records to ``<out>/quarantine`` and curated orders to ``<out>/orders``.
-    Returns the curated table as read back.
+    One pass parses and judges every record and writes ``<out>/judged``,
+    partitioned by ``is_valid``, with the typed event fields of valid
+    records. Its ``is_valid=false`` folder is the quarantine (raw value and
+    reasons); the curated orders are deduplicated from the valid folder,
+    without parsing again, and written to ``<out>/orders``. Returns the
+    curated table as read back.
     """
-    judged = common.judged(spark, base_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        root = out_dir or work_dir(spark, "curate_orders")
-        _, rejected = V.quarantine_orders(judged)
-        replace_table(rejected, f"{root}/quarantine")
-        replace_table(CU.curate(judged), f"{root}/orders")
-    finally:
-        judged.unpersist()
+    root = out_dir or work_dir(spark, "curate_orders")
+    judged = common.judged(spark, base_dir)
+    staged = judged.select(*RECORD_COLUMNS, "violations", "is_valid",
+                           *CU.typed_event_columns(F.col("is_valid")))
+    replace_table(staged, f"{root}/judged", partition_by=["is_valid"])
+    # Partition values read back as text; the filter prunes to one folder.
+    valid = spark.read.parquet(f"{root}/judged").filter(F.col("is_valid").cast("boolean"))
+    replace_table(CU.curate_typed(valid), f"{root}/orders")
     return spark.read.parquet(f"{root}/orders")
 
 
+def quarantine_table(spark: SparkSession, curate_root: str) -> DataFrame:
+    """The rejected records written by :func:`curate_orders` under ``curate_root``."""
+    rejected = spark.read.parquet(f"{curate_root}/judged").filter(
+        ~F.col("is_valid").cast("boolean"))
+    return rejected.select("topic", "partition", "offset", "key", "value", "violations")
+
+
 def explode_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return CU.explode_order_items(common.curated(spark, base_dir))
 

@@ -39,10 +39,12 @@ def _file_sink(df: DataFrame, path: str, checkpoint: str, partition_by=None):
     return writer
 
 
-def stream_topic_landing(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_topic_landing(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Land the topic's raw records in a folder partitioned by UTC record date, exactly once."""
     root = out_dir or work_dir(spark, "stream_topic_landing")
-    landed = _records_stream(spark, base_dir).withColumn("record_date", F.to_date("record_time"))
+    landed = _records_stream(spark, base_dir, max_files).withColumn(
+        "record_date", F.to_date("record_time"))
     run(_file_sink(landed, f"{root}/landed", f"{root}/_checkpoint", ["record_date"]))
     return spark.read.parquet(f"{root}/landed").select(*RECORD_STREAM_COLUMNS, "record_date")
 
@@ -51,14 +53,15 @@ CURATED_STREAM_COLUMNS = ["partition", "offset", "order_id", "customer_id", "pri
                           "event_time", "order_date", "item_count"]
 
 
-def stream_curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                         max_files: int | None = None) -> DataFrame:
     """Validate records as they arrive: typed orders to one sink, rejected records to another.
 
     Each sink is a file sink with its own checkpoint, so each record lands
     exactly once in exactly one of them, also across restarts.
     """
     root = out_dir or work_dir(spark, "stream_curate_orders")
-    records = _records_stream(spark, base_dir)
+    records = _records_stream(spark, base_dir, max_files)
     curated = SO.curated_records(records).select(*CURATED_STREAM_COLUMNS)
     rejected = V.quarantine_orders(V.judge(records))[1]
     run(_file_sink(curated, f"{root}/orders", f"{root}/_checkpoint_orders"))
@@ -66,20 +69,21 @@ def stream_curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/orders").select(*CURATED_STREAM_COLUMNS)
 
 
-def _deduped(spark: SparkSession, base_dir: str, delay: str) -> DataFrame:
-    orders = SO.curated_records(_records_stream(spark, base_dir))
+def _deduped(spark: SparkSession, base_dir: str, delay: str,
+             max_files: int | None = None) -> DataFrame:
+    orders = SO.curated_records(_records_stream(spark, base_dir, max_files))
     return SO.dedupe_order_stream(orders, delay)
 
 
 def stream_order_dedupe(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        delay: str = "10 minutes") -> DataFrame:
+                        max_files: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Valid orders with redelivered ids dropped under a 10-minute event-time watermark.
 
     The number of rows dropped as late is written to ``<out>/late_rows``.
     """
     root = out_dir or work_dir(spark, "stream_order_dedupe")
-    deduped = _deduped(spark, base_dir, delay).select("order_id", "customer_id", "price",
-                                                      "event_time")
+    deduped = _deduped(spark, base_dir, delay, max_files).select(
+        "order_id", "customer_id", "price", "event_time")
     query = run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"))
     dropped = rows_dropped_by_watermark(query)
     spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint").write.mode(
@@ -88,7 +92,7 @@ def stream_order_dedupe(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def stream_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                         delay: str = "10 minutes") -> DataFrame:
+                         max_files: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Daily counts and revenue over the deduplicated stream, upserted into a metrics table.
 
     Windows are emitted in update mode and merged by day into the table, a
@@ -97,7 +101,7 @@ def stream_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     root = out_dir or work_dir(spark, "stream_daily_metrics")
     ensure_checkpoint_dir(spark)
-    metrics = SO.windowed_daily_metrics(_deduped(spark, base_dir, delay))
+    metrics = SO.windowed_daily_metrics(_deduped(spark, base_dir, delay, max_files))
     writer = (metrics.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoint")
               .foreachBatch(SO.merge_metrics_batch(f"{root}/metrics")))
@@ -109,11 +113,12 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_date", "event_time", "item_cou
                 "total_quantity", "price", "items_total"]
 
 
-def stream_fact_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_fact_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                       max_files: int | None = None) -> DataFrame:
     """Merge each micro-batch of curated records into the order fact table by order id."""
     root = out_dir or work_dir(spark, "stream_fact_upsert")
     ensure_checkpoint_dir(spark)
-    curated = SO.curated_records(_records_stream(spark, base_dir))
+    curated = SO.curated_records(_records_stream(spark, base_dir, max_files))
     writer = (curated.writeStream.outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoint")
               .foreachBatch(SO.merge_facts_batch(f"{root}/fact_orders")))
