@@ -138,3 +138,16 @@ def test_receipt_status_daily(spark, stamped):
     daily = I.receipt_status_daily(I.order_receipts(s, keep=("received_at",))).collect()
     assert sum(r.requests for r in daily) == len(BODIES)
     assert {r.status for r in daily} == {201, 400}
+
+
+def test_read_order_files(spark, scratch):
+    from orderflow.operators import validate as V2
+    from orderflow.sources.files import read_order_files
+    path = f"{scratch}/events.jsonl"
+    with open(path, "w") as fh:
+        fh.write(json.dumps({"order_id": "ORD-1", "customer_id": "C", "items": [
+            {"product_id": "P", "quantity": 1, "unit_price": 1.0}], "price": 1.0,
+            "timestamp": 1}) + "\n")
+        fh.write("{bad\n")
+    got = V2.validate_orders(read_order_files(spark, path)).orderBy("is_valid").collect()
+    assert [r.violations for r in got] == [["root.json"], []]
