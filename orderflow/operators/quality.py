@@ -93,34 +93,37 @@ def data_quality_daily(judged_decoded: DataFrame) -> DataFrame:
 
     ``judged_decoded`` has the record columns, ``is_valid`` and the decoded
     ``order_id``. A redelivery is a valid record whose key and value equal an
-    earlier record's (by broker time, then offset). Copies are first counted
-    per key, value and day (partial aggregation), and the earliest copy is
-    found by a window over those few per-day rows, never over raw copies.
+    earlier record's (by broker time, then offset). Records are first
+    reduced to one row per key, value and day (partial aggregation, so a
+    key sent many times is reduced in every task); every figure is derived
+    from that table, so the JSON is parsed once. The earliest copy is found
+    by a window over those per-day rows, never over raw copies.
     """
-    day = F.to_date("record_time")
-    base = judged_decoded.select(
-        day.alias("record_date"), "key", "value", "order_id", "is_valid", "record_time",
-        "offset",
+    copies = judged_decoded.groupBy(
+        "key", "value", F.to_date("record_time").alias("record_date")
+    ).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.first("is_valid").alias("is_valid"),
+        F.first("order_id").alias("order_id"),
+        F.min(F.struct("record_time", "offset")).alias("first"),
     )
-    per_day = base.groupBy("record_date").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.count_if(~F.col("is_valid")).alias("invalid"),
+    per_day = copies.groupBy("record_date").agg(
+        F.sum("n").cast("bigint").alias("records"),
+        F.coalesce(F.sum(F.when(~F.col("is_valid"), F.col("n"))), F.lit(0)).cast("bigint")
+        .alias("invalid"),
         F.count_distinct(F.when(F.col("is_valid"), F.col("order_id"))).alias("valid_orders"),
     )
-    valid = base.filter(F.col("is_valid"))
-    copies = valid.groupBy("key", "value", "record_date").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("record_time", "offset")).alias("first")
-    )
+    valid = copies.filter(F.col("is_valid"))
     w = Window.partitionBy("key", "value")
     redeliveries = (
-        copies.withColumn("is_first_day", F.col("first") == F.min("first").over(w))
+        valid.withColumn("is_first_day", F.col("first") == F.min("first").over(w))
         .groupBy("record_date")
         .agg(F.sum(F.col("n") - F.when(F.col("is_first_day"), 1).otherwise(0))
              .cast("bigint").alias("redeliveries"))
     )
     per_id = valid.groupBy("order_id").agg(
         F.count_distinct("value").alias("payloads"),
-        F.min(F.struct("record_time", "offset")).alias("first"),
+        F.min("first").alias("first"),
     ).filter(F.col("payloads") >= 2)
     conflicts = per_id.groupBy(F.to_date("first.record_time").alias("record_date")).agg(
         F.count(F.lit(1)).alias("conflicting_ids")

@@ -332,15 +332,20 @@ def inactive_product_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     return g.join(inactive, "product_id", "left_semi")
 
 
-def product_pairs(lines: DataFrame, total_orders: DataFrame, min_orders: int = 5) -> DataFrame:
+def product_pairs(lines: DataFrame, total_orders: DataFrame | None = None,
+                  min_orders: int = 5) -> DataFrame:
     """Pairs of distinct products bought together in at least ``min_orders`` orders.
 
     A pair can only be that frequent if both of its products are (the
     a-priori property), so each order contributes pairs of its frequent
     products only. Pairs come from each order's own sorted product set, and
-    are counted with partial aggregation.
+    are counted with partial aggregation. Without ``total_orders`` the
+    support denominator is the number of distinct orders among the lines,
+    read from the same shuffle as the pairs.
     """
     distinct_lines = lines.select("order_id", "product_id").distinct()
+    if total_orders is None:
+        total_orders = distinct_lines.agg(F.count_distinct("order_id").alias("n"))
     frequent = (
         distinct_lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
         .filter(F.col("n") >= min_orders).select("product_id")

@@ -43,7 +43,8 @@ def parse_producer_logs(lines: DataFrame, col: str = "value") -> DataFrame:
     return tag_lines(lines, col).filter(F.col("stage").isNotNull()).select(*PARSED_COLUMNS)
 
 
-def trace_requests(parsed: DataFrame, with_first_time: bool = False) -> DataFrame:
+def trace_requests(parsed: DataFrame, with_first_time: bool = False,
+                   with_first_error: bool = False) -> DataFrame:
     """One row per correlation id with ids, position, sizes, durations and outcome.
 
     Outcome, first match wins: a ``sent`` line gives ``delivered``,
@@ -68,6 +69,10 @@ def trace_requests(parsed: DataFrame, with_first_time: bool = False) -> DataFram
     ]
     if with_first_time:
         aggs.append(F.min("log_time").alias("first_time"))
+    if with_first_error:
+        failed = s == F.lit("send_failed")
+        aggs.append(F.min_by(F.when(failed, F.col("error")),
+                             F.when(failed, F.struct("log_file", "line_no"))).alias("error"))
     g = parsed.filter(F.col("correlation_id").isNotNull()).groupBy("correlation_id").agg(*aggs)
     outcome = (
         F.when(F.col("_sent"), F.lit("delivered"))
@@ -79,6 +84,8 @@ def trace_requests(parsed: DataFrame, with_first_time: bool = False) -> DataFram
             "request_ms", "send_ms", "accepted", outcome.alias("outcome")]
     if with_first_time:
         cols.append("first_time")
+    if with_first_error:
+        cols.append("error")
     return g.select(*cols)
 
 
@@ -101,14 +108,19 @@ def delivery_stats(traces: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
-def lost_orders(traces: DataFrame, parsed: DataFrame, topic_keys: DataFrame) -> DataFrame:
-    """Accepted requests whose send failed, with the error and whether the topic has the key."""
-    lost = traces.filter(F.col("accepted") & (F.col("outcome") == "send_failed"))
-    first_error = parsed.filter(F.col("stage") == "send_failed").groupBy("correlation_id").agg(
-        F.min_by("error", F.struct("log_file", "line_no")).alias("error")
-    )
-    keys = topic_keys.select(F.col("key").alias("order_id")).distinct().withColumn("in_topic", F.lit(True))
-    out = lost.join(first_error, "correlation_id", "left").join(keys, "order_id", "left")
+def lost_orders(traces_with_error: DataFrame, topic_keys: DataFrame) -> DataFrame:
+    """Accepted requests whose send failed, with the error and whether the topic has the key.
+
+    ``traces_with_error`` comes from ``trace_requests(..., with_first_error=True)``:
+    the error is the text of the first ``send_failed`` line by file and line.
+    The topic's keys are reduced to the lost orders' ids by a semi-join, so
+    only matching keys are carried to the final join.
+    """
+    lost = traces_with_error.filter(F.col("accepted") & (F.col("outcome") == "send_failed"))
+    keys = (topic_keys.select(F.col("key").alias("order_id"))
+            .join(lost.select("order_id"), "order_id", "left_semi")
+            .distinct().withColumn("in_topic", F.lit(True)))
+    out = lost.join(keys, "order_id", "left")
     return out.select(
         "correlation_id", "order_id", "customer_id", "send_ms", "error",
         F.coalesce("in_topic", F.lit(False)).alias("in_topic"),

@@ -40,9 +40,13 @@ def quarantine_orders(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
-def violation_summary(judged: DataFrame) -> DataFrame:
-    """Per violation code: records breaking it, their distinct keys, and share of all records."""
-    total = judged.agg(F.count(F.lit(1)).alias("total"))
+def violation_summary(judged: DataFrame, records: DataFrame | None = None) -> DataFrame:
+    """Per violation code: records breaking it, their distinct keys, and share of all records.
+
+    ``records`` (the unjudged input) gives the total row count without
+    parsing the JSON a second time.
+    """
+    total = (records if records is not None else judged).agg(F.count(F.lit(1)).alias("total"))
     per_code = (
         judged.select("key", F.explode("violations").alias("code"))
         .groupBy("code")

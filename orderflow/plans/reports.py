@@ -62,8 +62,8 @@ def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    cur = common.curated(spark, base_dir)
-    return R.product_pairs(CU.explode_order_items(cur), common.order_total(cur))
+    # Every curated order has at least one line, so the lines give the order count.
+    return R.product_pairs(common.lines(spark, base_dir))
 
 
 def hourly_order_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -46,7 +46,8 @@ def quarantine_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def violation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return V.violation_summary(common.judged(spark, base_dir))
+    records = common.records(spark, base_dir)
+    return V.violation_summary(V.judge(records), records)
 
 
 def null_checks(spark: SparkSession, base_dir: str) -> DataFrame:

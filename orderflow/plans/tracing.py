@@ -32,8 +32,8 @@ def approx_send_latency_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def lost_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    parsed = parse_producer_logs(spark, base_dir)
-    return T.lost_orders(T.trace_requests(parsed), parsed, common.records(spark, base_dir))
+    traces = T.trace_requests(parse_producer_logs(spark, base_dir), with_first_error=True)
+    return T.lost_orders(traces, common.records(spark, base_dir))
 
 
 def reconcile_traces_with_topic(spark: SparkSession, base_dir: str) -> DataFrame:
