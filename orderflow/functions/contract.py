@@ -54,42 +54,75 @@ def _type_is_number(t: Column) -> Column:
     return t.isin(*J.INTEGRAL_TYPES) | t.isin(*J.FLOAT_TYPES) | t.startswith("DECIMAL")
 
 
-def _type_is_integer(t: Column, v: Column) -> Column:
-    as_double = F.try_variant_get(v, "$", "double")
+def _type_is_integer(t: Column, v: Column | None = None, as_double: Column | None = None) -> Column:
+    """Whole JSON numbers: integer types, scale-0 decimals, or integral doubles."""
+    if as_double is None:
+        as_double = F.try_variant_get(v, "$", "double")
     return (
         t.isin(*J.INTEGRAL_TYPES)
-        | t.rlike(r"^DECIMAL\(\d+,0\)$")
+        | (t.startswith("DECIMAL") & t.endswith(",0)"))
         | (t.isin(*J.FLOAT_TYPES) & ((as_double % F.lit(1.0)) == F.lit(0.0)))
     )
 
 
-def item_codes(x: Column) -> Column:
-    """Violation codes of one element of ``items`` (an array of nulls allowed)."""
-    pid = J.field(x, "product_id")
-    qty = J.field(x, "quantity")
-    unit = J.field(x, "unit_price")
-    qty_t = J.vtype(qty)
-    unit_t = J.vtype(unit)
-    qty_int = _type_is_integer(qty_t, qty)
-    unit_num = _type_is_number(unit_t)
+def _item_fields(x: Column) -> Column:
+    return F.struct(
+        J.vtype(x).alias("t"),
+        J.field(x, "product_id").alias("pid"),
+        J.field(x, "quantity").alias("q"),
+        J.field(x, "unit_price").alias("u"),
+    )
+
+
+def _item_probe(e: Column) -> Column:
+    return F.struct(
+        F.coalesce(e["t"].startswith("OBJECT"), F.lit(False)).alias("obj"),
+        e["pid"].isNull().alias("pid_missing"),
+        J.vtype(e["pid"]).alias("pid_t"),
+        e["q"].isNull().alias("q_missing"),
+        J.vtype(e["q"]).alias("q_t"),
+        F.try_variant_get(e["q"], "$", "double").alias("q_d"),
+        F.try_variant_get(e["q"], "$", "bigint").alias("q_l"),
+        e["u"].isNull().alias("u_missing"),
+        J.vtype(e["u"]).alias("u_t"),
+        F.try_variant_get(e["u"], "$", "double").alias("u_d"),
+        F.try_variant_get(e["u"], "$", MONEY_TYPE).alias("u_dec"),
+    )
+
+
+def _item_codes_of_probe(p: Column) -> Column:
+    q_int = _type_is_integer(p["q_t"], as_double=p["q_d"])
+    u_num = _type_is_number(p["u_t"])
     codes = F.array(
-        _code(pid.isNull(), "item.product_id.required"),
-        _code(pid.isNotNull() & (J.vtype(pid) != F.lit("STRING")), "item.product_id.type"),
-        _code(qty.isNull(), "item.quantity.required"),
-        _code(qty.isNotNull() & ~qty_int, "item.quantity.type"),
-        _code(qty_int & (F.try_variant_get(qty, "$", "double") < F.lit(1.0)),
-              "item.quantity.minimum"),
-        _code(qty_int & (F.try_variant_get(qty, "$", "double") >= F.lit(1.0))
-              & F.try_variant_get(qty, "$", "bigint").isNull(), "item.quantity.range"),
-        _code(unit.isNull(), "item.unit_price.required"),
-        _code(unit.isNotNull() & ~unit_num, "item.unit_price.type"),
-        _code(unit_num & (F.try_variant_get(unit, "$", "double") < F.lit(0.0)),
-              "item.unit_price.minimum"),
-        _code(unit_num & F.try_variant_get(unit, "$", MONEY_TYPE).isNull(),
-              "item.unit_price.range"),
+        _code(p["pid_missing"], "item.product_id.required"),
+        _code(~p["pid_missing"] & (p["pid_t"] != F.lit("STRING")), "item.product_id.type"),
+        _code(p["q_missing"], "item.quantity.required"),
+        _code(~p["q_missing"] & ~q_int, "item.quantity.type"),
+        _code(q_int & (p["q_d"] < F.lit(1.0)), "item.quantity.minimum"),
+        _code(q_int & (p["q_d"] >= F.lit(1.0)) & p["q_l"].isNull(), "item.quantity.range"),
+        _code(p["u_missing"], "item.unit_price.required"),
+        _code(~p["u_missing"] & ~u_num, "item.unit_price.type"),
+        _code(u_num & (p["u_d"] < F.lit(0.0)), "item.unit_price.minimum"),
+        _code(u_num & p["u_dec"].isNull(), "item.unit_price.range"),
     )
-    is_obj = F.coalesce(J.vtype(x).startswith("OBJECT"), F.lit(False))
-    return F.when(is_obj, codes).otherwise(F.array(F.lit("item.type")))
+    return F.when(p["obj"], codes).otherwise(F.array(F.lit("item.type")))
+
+
+def item_codes(x: Column) -> Column:
+    """Violation codes of one element of ``items`` (an array of nulls allowed)."""
+    return _item_codes_of_probe(_item_probe(_item_fields(x)))
+
+
+def items_codes(items: Column) -> Column:
+    """Violation codes of all elements, each code once.
+
+    Three passes over the array, each computing its values once per element:
+    the element's fields, their JSON types and numbers, then the codes.
+    Lambdas are evaluated without common-subexpression elimination, so this
+    is several times cheaper than one lambda repeating the lookups.
+    """
+    probes = F.transform(F.transform(items, _item_fields), _item_probe)
+    return F.array_distinct(F.flatten(F.transform(probes, _item_codes_of_probe)))
 
 
 def with_fields(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -148,7 +181,7 @@ def violations_col() -> Column:
         _code(ts_int & (ts_dec.isNull() | (ts_dec < F.lit(MIN_EPOCH_MS))
                         | (ts_dec > F.lit(MAX_EPOCH_MS))), "timestamp.range"),
     )
-    per_item = F.flatten(F.transform(items, item_codes))
+    per_item = items_codes(items)
     body = F.array_sort(F.array_distinct(F.array_compact(
         F.concat(top, F.coalesce(per_item, F.array().cast("array<string>")))
     )))
