@@ -122,6 +122,17 @@ line_totals AS (
          CAST(sum(q * u) AS DECIMAL(38, 2)) AS items_total
   FROM kept_lines GROUP BY rid
 ),
+curated_lines AS (
+  SELECT k.order_id, CAST(x.pos - 1 AS INTEGER) AS item_pos,
+         json_extract_string(x.e, '$.product_id') AS product_id,
+         json_extract_string(k.j, '$.customer_id') AS customer_id,
+         CAST(make_timestamp(k.ts * 1000) AS DATE) AS order_date,
+         CAST(round(CAST(json_extract_string(x.e, '$.quantity') AS DOUBLE)) AS BIGINT) AS quantity,
+         CAST(json_extract_string(x.e, '$.unit_price') AS DECIMAL(18, 2)) AS unit_price,
+         make_timestamp(k.ts * 1000) AS event_time
+  FROM kept k, (SELECT unnest(CAST(json_extract(k.j, '$.items') AS JSON[])) AS e,
+                       generate_subscripts(CAST(json_extract(k.j, '$.items') AS JSON[]), 1) AS pos) x
+),
 curated AS (
   SELECT k.order_id, json_extract_string(k.j, '$.customer_id') AS customer_id,
          CAST(json_extract_string(k.j, '$.price') AS DECIMAL(18, 2)) AS price,
@@ -168,3 +179,239 @@ SELECT request_key, count(*) AS copies, count(DISTINCT value) AS distinct_bodies
        min(received_at) AS first_received, max(received_at) AS last_received
 FROM order_requests GROUP BY request_key HAVING count(*) > 1
 """
+
+FACT_ORDERS = "WITH " + CURATED_ORDERS + """
+SELECT order_id, customer_id, order_date, event_time, item_count, total_quantity, price, items_total
+FROM curated
+"""
+
+FACT_ORDER_ITEMS = "WITH " + CURATED_ORDERS + """
+SELECT order_id, item_pos, product_id, customer_id, order_date, quantity, unit_price,
+       CAST(quantity * unit_price AS DECIMAL(38, 2)) AS line_amount
+FROM curated_lines
+"""
+
+REVENUE_BY_PRODUCT = "WITH " + CURATED_ORDERS + """
+SELECT l.product_id, c.product_name, c.category, count(*) AS lines,
+       count(DISTINCT l.order_id) AS orders, CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38, 2)) AS revenue
+FROM curated_lines l LEFT JOIN product_catalog c USING (product_id)
+GROUP BY l.product_id, c.product_name, c.category
+"""
+
+TOP_CUSTOMERS = "WITH " + CURATED_ORDERS + """,
+per AS (SELECT customer_id, count(*) AS orders, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue
+        FROM curated GROUP BY customer_id)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, customer_id) AS INTEGER) AS rank,
+       customer_id, orders, revenue
+FROM per ORDER BY revenue DESC, customer_id LIMIT 10
+"""
+
+REVENUE_BY_CATEGORY_MONTH = "WITH " + CURATED_ORDERS + """
+SELECT c.category, CAST(year(l.order_date) AS INTEGER) AS year,
+       CAST(month(l.order_date) AS INTEGER) AS month, count(DISTINCT l.order_id) AS orders,
+       CAST(sum(l.quantity) AS BIGINT) AS units,
+       CAST(sum(l.quantity * l.unit_price) AS DECIMAL(38, 2)) AS revenue
+FROM curated_lines l LEFT JOIN product_catalog c USING (product_id)
+GROUP BY 1, 2, 3
+"""
+
+REVENUE_BY_SEGMENT_COUNTRY = "WITH " + CURATED_ORDERS + """
+SELECT p.segment, p.country_code, count(*) AS orders, count(DISTINCT o.customer_id) AS customers,
+       CAST(sum(o.price) AS DECIMAL(38, 2)) AS revenue
+FROM curated o LEFT JOIN customer_profiles p USING (customer_id)
+GROUP BY 1, 2
+"""
+
+DIM_CUSTOMER = "WITH " + CURATED_ORDERS + """
+SELECT o.customer_id, min(o.order_date) AS first_order_date, max(o.order_date) AS last_order_date,
+       any_value(p.segment) AS segment, any_value(p.country_code) AS country_code,
+       any_value(p.signup_date) AS signup_date
+FROM curated o LEFT JOIN customer_profiles p USING (customer_id)
+GROUP BY o.customer_id
+"""
+
+DIM_PRODUCT = "WITH " + CURATED_ORDERS + """
+SELECT l.product_id, min(l.order_date) AS first_order_date, max(l.order_date) AS last_order_date,
+       any_value(c.product_name) AS product_name, any_value(c.category) AS category,
+       any_value(c.brand) AS brand
+FROM curated_lines l LEFT JOIN product_catalog c USING (product_id)
+GROUP BY l.product_id
+"""
+
+DIM_DATE = "WITH " + CURATED_ORDERS + """
+SELECT CAST(d AS DATE) AS order_date, CAST(year(d) AS INTEGER) AS year,
+       CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       CAST(day(d) AS INTEGER) AS day
+FROM (SELECT unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS d
+      FROM curated)
+"""
+
+HOURLY_ORDER_PROFILE = "WITH " + CURATED_ORDERS + """
+SELECT CAST(isodow(event_time) AS INTEGER) AS day_of_week, CAST(hour(event_time) AS INTEGER) AS hour,
+       count(*) AS orders, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue,
+       count(DISTINCT order_date) AS days
+FROM curated GROUP BY 1, 2
+"""
+
+ORDER_SIZE_HISTOGRAM = "WITH " + CURATED_ORDERS + """
+SELECT CASE WHEN item_count < 10 THEN CAST(item_count AS VARCHAR)
+            WHEN item_count < 20 THEN '10-19' WHEN item_count < 50 THEN '20-49'
+            ELSE '50+' END AS bucket,
+       count(*) AS orders, CAST(sum(total_quantity) AS BIGINT) AS units,
+       CAST(sum(price) AS DECIMAL(38, 2)) AS revenue,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM curated) AS share
+FROM curated GROUP BY 1
+"""
+
+PRICE_MISMATCH_REPORT = "WITH " + CURATED_ORDERS + """
+SELECT order_date, count(*) AS orders,
+       count(*) FILTER (WHERE price - items_total <> 0) AS mismatched,
+       count(*) FILTER (WHERE price - items_total > 0) AS over,
+       count(*) FILTER (WHERE price - items_total < 0) AS under,
+       CAST(sum(price - items_total) AS DECIMAL(38, 2)) AS delta_sum,
+       CAST(coalesce(max(abs(price - items_total)), 0) AS DECIMAL(38, 2)) AS max_abs_delta
+FROM curated GROUP BY order_date
+"""
+
+ORDERS_WITHOUT_PROFILE = "WITH " + CURATED_ORDERS + """
+SELECT customer_id, count(*) AS orders, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue
+FROM curated o
+WHERE NOT EXISTS (SELECT 1 FROM customer_profiles p WHERE p.customer_id = o.customer_id)
+GROUP BY customer_id
+"""
+
+UNKNOWN_PRODUCTS = "WITH " + CURATED_ORDERS + """
+SELECT product_id, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(sum(quantity * unit_price) AS DECIMAL(38, 2)) AS amount
+FROM curated_lines l
+WHERE NOT EXISTS (SELECT 1 FROM product_catalog c WHERE c.product_id = l.product_id)
+GROUP BY product_id
+"""
+
+INACTIVE_PRODUCT_SALES = "WITH " + CURATED_ORDERS + """
+SELECT l.product_id, count(*) AS lines, CAST(sum(l.quantity) AS BIGINT) AS units,
+       max(l.order_date) AS last_order_date
+FROM curated_lines l JOIN product_catalog c ON c.product_id = l.product_id AND NOT c.is_active
+GROUP BY l.product_id
+"""
+
+NEW_VS_RETURNING_DAILY = "WITH " + CURATED_ORDERS + """,
+firsts AS (SELECT customer_id, min(order_date) AS first_date FROM curated GROUP BY customer_id)
+SELECT o.order_date,
+       count(DISTINCT o.customer_id) FILTER (WHERE o.order_date = f.first_date) AS new_customers,
+       count(*) FILTER (WHERE o.order_date = f.first_date) AS new_orders,
+       CAST(coalesce(sum(o.price) FILTER (WHERE o.order_date = f.first_date), 0) AS DECIMAL(38, 2))
+           AS new_revenue,
+       count(*) FILTER (WHERE o.order_date <> f.first_date) AS returning_orders,
+       CAST(coalesce(sum(o.price) FILTER (WHERE o.order_date <> f.first_date), 0) AS DECIMAL(38, 2))
+           AS returning_revenue
+FROM curated o JOIN firsts f USING (customer_id)
+GROUP BY o.order_date
+"""
+
+DEDUPE_ORDERS = JUDGED_RECORDS + r""",
+valid AS (
+  SELECT "partition", "offset", value, json_extract_string(j, '$.order_id') AS order_id,
+         CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)::BIGINT AS ts
+  FROM judged WHERE is_valid
+)
+SELECT order_id, "partition", "offset", value, ts AS "timestamp"
+FROM (SELECT *, row_number() OVER (PARTITION BY order_id
+                                   ORDER BY ts, value, "offset", "partition") AS rn FROM valid)
+WHERE rn = 1
+"""
+DEDUPE_ORDERS = "WITH " + DEDUPE_ORDERS
+
+VIOLATION_SUMMARY = "WITH " + JUDGED_RECORDS + """
+SELECT code, count(*) AS records, count(DISTINCT key) AS distinct_keys,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM order_records) AS share
+FROM (SELECT key, unnest(violations) AS code FROM judged)
+GROUP BY code
+"""
+
+LATE_RECORD_REPORT = "WITH " + JUDGED_RECORDS + """,
+v AS (
+  SELECT CAST(make_timestamp(CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)::BIGINT * 1000)
+              AS DATE) AS event_date,
+         epoch_ms(record_time) - CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)::BIGINT
+             AS lateness
+  FROM judged WHERE is_valid
+)
+SELECT event_date, count(*) AS records, count(*) FILTER (WHERE lateness > 600000) AS late_records,
+       max(lateness) AS max_lateness_ms
+FROM v GROUP BY event_date
+"""
+
+# Producer log lines parsed into stages and fields (one row per matching line).
+PARSED_LOGS = r"""
+staged AS (
+  SELECT log_file, line_no, value AS line,
+         CASE WHEN contains(value, 'Order request received') THEN 'received'
+              WHEN contains(value, 'Preparing to send event') THEN 'preparing'
+              WHEN contains(value, 'Event sent to Kafka') THEN 'sent'
+              WHEN contains(value, 'Failed to send event') THEN 'send_failed'
+              WHEN contains(value, 'Order created successfully') THEN 'created'
+              WHEN contains(value, 'Failed to create order') THEN 'create_failed' END AS stage
+  FROM producer_logs
+),
+parsed AS (
+  SELECT log_file, line_no, stage,
+         nullif(regexp_extract(line, 'correlationId: ([^,]*)', 1), '') AS correlation_id,
+         CASE WHEN stage IN ('preparing', 'sent', 'send_failed', 'created')
+              THEN nullif(regexp_extract(line, 'orderId: ([^,]*)', 1), '') END AS order_id,
+         CASE WHEN stage = 'received'
+              THEN nullif(nullif(regexp_extract(line, 'customerId: (.*)$', 1), ''), 'null') END
+             AS customer_id,
+         CASE WHEN stage = 'preparing'
+              THEN TRY_CAST(nullif(regexp_extract(line, 'size: (\d+) bytes', 1), '') AS BIGINT) END
+             AS size,
+         CASE WHEN stage = 'sent'
+              THEN TRY_CAST(nullif(regexp_extract(line, 'partition: (-?\d+)', 1), '') AS INTEGER) END
+             AS "partition",
+         CASE WHEN stage = 'sent'
+              THEN TRY_CAST(nullif(regexp_extract(line, 'offset: (-?\d+)', 1), '') AS BIGINT) END
+             AS "offset",
+         CASE WHEN stage IN ('sent', 'send_failed', 'created', 'create_failed')
+              THEN TRY_CAST(nullif(regexp_extract(line, 'durationMs: (-?\d+)', 1), '') AS BIGINT) END
+             AS duration_ms,
+         CASE WHEN stage = 'send_failed'
+              THEN nullif(regexp_extract(line, 'error: (.*)$', 1), '') END AS error
+  FROM staged WHERE stage IS NOT NULL
+)
+"""
+
+TRACE_REQUESTS = "WITH " + PARSED_LOGS + """
+SELECT correlation_id, max(order_id) AS order_id,
+       max(customer_id) FILTER (WHERE stage = 'received') AS customer_id,
+       max("partition") FILTER (WHERE stage = 'sent') AS "partition",
+       max("offset") FILTER (WHERE stage = 'sent') AS "offset",
+       max(size) FILTER (WHERE stage = 'preparing') AS size,
+       max(duration_ms) FILTER (WHERE stage IN ('created', 'create_failed')) AS request_ms,
+       max(duration_ms) FILTER (WHERE stage IN ('sent', 'send_failed')) AS send_ms,
+       coalesce(bool_or(stage = 'created'), false) AS accepted,
+       CASE WHEN bool_or(stage = 'sent') THEN 'delivered'
+            WHEN bool_or(stage = 'create_failed') THEN 'rejected'
+            WHEN bool_or(stage = 'send_failed') THEN 'send_failed'
+            ELSE 'pending' END AS outcome
+FROM parsed WHERE correlation_id IS NOT NULL
+GROUP BY correlation_id
+"""
+
+SEND_ERROR_SUMMARY = "WITH " + PARSED_LOGS + """
+SELECT error, count(DISTINCT correlation_id) AS failures, min(duration_ms) AS min_duration_ms,
+       max(duration_ms) AS max_duration_ms
+FROM parsed WHERE stage = 'send_failed' GROUP BY error
+"""
+
+LOG_COVERAGE = "WITH " + PARSED_LOGS + """
+SELECT log_file, count(*) AS lines, count(stage) AS parsed,
+       count(*) FILTER (WHERE stage = 'received') AS received,
+       count(*) FILTER (WHERE stage = 'preparing') AS preparing,
+       count(*) FILTER (WHERE stage = 'sent') AS sent,
+       count(*) FILTER (WHERE stage = 'send_failed') AS send_failed,
+       count(*) FILTER (WHERE stage = 'created') AS created,
+       count(*) FILTER (WHERE stage = 'create_failed') AS create_failed
+FROM staged GROUP BY log_file
+"""

@@ -7,7 +7,7 @@ import decimal
 import duckdb
 import pytest
 
-from orderflow.plans import intake, reference_sql, reports, topic
+from orderflow.plans import intake, reference_sql, reports, topic, tracing, warehouse
 
 TABLES = ["order_records", "order_requests", "order_archive", "producer_logs",
           "customer_profiles", "product_catalog"]
@@ -40,11 +40,33 @@ def duck(sf001):
 
 CASES = [
     (topic.validate_orders, reference_sql.VALIDATE_ORDERS),
+    (topic.dedupe_orders, reference_sql.DEDUPE_ORDERS),
+    (topic.violation_summary, reference_sql.VIOLATION_SUMMARY),
+    (topic.late_record_report, reference_sql.LATE_RECORD_REPORT),
+    (topic.topic_partition_stats, reference_sql.TOPIC_PARTITION_STATS),
+    (topic.fact_orders, reference_sql.FACT_ORDERS),
+    (topic.fact_order_items, reference_sql.FACT_ORDER_ITEMS),
     (reports.daily_order_metrics, reference_sql.DAILY_ORDER_METRICS),
     (reports.monthly_sales, reference_sql.MONTHLY_SALES),
     (reports.revenue_by_customer, reference_sql.REVENUE_BY_CUSTOMER),
-    (topic.topic_partition_stats, reference_sql.TOPIC_PARTITION_STATS),
+    (reports.top_customers, reference_sql.TOP_CUSTOMERS),
+    (reports.revenue_by_product, reference_sql.REVENUE_BY_PRODUCT),
+    (reports.revenue_by_category_month, reference_sql.REVENUE_BY_CATEGORY_MONTH),
+    (reports.revenue_by_segment_country, reference_sql.REVENUE_BY_SEGMENT_COUNTRY),
+    (reports.new_vs_returning_daily, reference_sql.NEW_VS_RETURNING_DAILY),
+    (reports.hourly_order_profile, reference_sql.HOURLY_ORDER_PROFILE),
+    (reports.order_size_histogram, reference_sql.ORDER_SIZE_HISTOGRAM),
+    (reports.price_mismatch_report, reference_sql.PRICE_MISMATCH_REPORT),
+    (reports.orders_without_profile, reference_sql.ORDERS_WITHOUT_PROFILE),
+    (reports.unknown_products, reference_sql.UNKNOWN_PRODUCTS),
+    (reports.inactive_product_sales, reference_sql.INACTIVE_PRODUCT_SALES),
+    (warehouse.dim_customer, reference_sql.DIM_CUSTOMER),
+    (warehouse.dim_product, reference_sql.DIM_PRODUCT),
+    (warehouse.dim_date, reference_sql.DIM_DATE),
     (intake.duplicate_requests, reference_sql.DUPLICATE_REQUESTS),
+    (tracing.trace_requests, reference_sql.TRACE_REQUESTS),
+    (tracing.send_error_summary, reference_sql.SEND_ERROR_SUMMARY),
+    (tracing.log_coverage, reference_sql.LOG_COVERAGE),
 ]
 
 
