@@ -256,11 +256,12 @@ def price_mismatch_report(curated: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_intervals(facts: DataFrame, bucket_ms: int = 86_400_000) -> DataFrame:
+def customer_order_intervals(facts: DataFrame, bucket_ms: int = 60_000) -> DataFrame:
     """Per customer with two or more orders: repeat orders and mean, min and max gap in days.
 
-    A customer's orders are split into time buckets (one day by default), so
-    a customer with a large share of all orders is spread over many tasks.
+    A customer's orders are split into time buckets (one minute by default),
+    so a customer with a large share of all orders is spread over many tasks
+    and each window sorts at most one customer-minute of orders.
     Gaps inside a bucket come from a window over that bucket; gaps that cross
     buckets come from a window over one summary row per bucket. The mean gap
     is (last - first) / (orders - 1), which needs no ordering at all.

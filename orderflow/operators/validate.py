@@ -17,7 +17,9 @@ def judge(records: DataFrame, value_col: str = "value") -> DataFrame:
     """
     fielded = C.with_fields(records, value_col)
     with_v = fielded.withColumn("violations", C.violations_col())
-    return C.fence(with_v.withColumn("is_valid", C.is_valid_col(F.col("violations"))))
+    judged = with_v.withColumn("is_valid", C.is_valid_col(F.col("violations")))
+    # The whole parsed document is not needed past this point; its fields are.
+    return C.fence(judged.drop("_v", "_obj"))
 
 
 def validate_orders(records: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderflow.operators import curate as CU
 from orderflow.operators import validate as V
@@ -22,7 +21,8 @@ def judged(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def curated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return CU.curate(judged(spark, base_dir))
+    """Curated orders; only the columns curation needs are scanned."""
+    return CU.curate(V.judge(records(spark, base_dir).select("partition", "offset", "value")))
 
 
 def facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,7 +42,3 @@ def profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return read_table(spark, base_dir, "customer_profiles")
 
-
-def order_total(curated_orders: DataFrame) -> DataFrame:
-    """A one-row DataFrame ``n``: the number of curated orders."""
-    return curated_orders.agg(F.count(F.lit(1)).alias("n"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,10 +37,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running jobs"
+            )
+        # A single-machine session has no shared storage to name: use a
+        # fresh folder of its own, as a test run does.
+        root = tempfile.mkdtemp(prefix="orderflow-local-")
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -128,7 +128,7 @@ def test_customer_order_intervals(curated, facts_pd):
 
 
 def test_product_pairs(curated, lines_pd):
-    got = R.product_pairs(CU.explode_order_items(curated), common.order_total(curated)).toPandas()
+    got = R.product_pairs(CU.explode_order_items(curated)).toPandas()
     baskets = lines_pd.groupby("order_id")["product_id"].apply(lambda s: sorted(set(s)))
     counts = Counter(p for b in baskets for p in itertools.combinations(b, 2))
     want = {k: v for k, v in counts.items() if v >= 5}
