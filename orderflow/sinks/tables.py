@@ -1,7 +1,10 @@
 """Repeatable table writes.
 
 A full rebuild replaces the target (``overwrite``), so a rerun leaves the
-same rows. Incremental loads replace rows by key: the incoming rows and the
+same rows. Every table folder written here carries a ``_orderflow_table``
+marker (Spark's readers skip names starting with ``_``); replacing or
+merging into a non-empty folder without it raises, so data this library did
+not write is never replaced. Incremental loads replace rows by key: the incoming rows and the
 target's rows of the same partitions are merged, one row per key survives,
 and only those partitions are rewritten (dynamic partition overwrite). The
 merged result is checkpointed under the shared folder first, which cuts its
@@ -16,13 +19,43 @@ from pyspark.sql import functions as F
 from orderflow.session import ensure_checkpoint_dir
 
 
+MARKER = "_orderflow_table"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def guard_target(spark: SparkSession, path: str) -> None:
+    """Raise unless ``path`` is absent, empty, or a table folder written by this library."""
+    fs, p, jvm = _fs(spark, path)
+    if not fs.exists(p):
+        return
+    if fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p)) == 0:
+        return
+    if not fs.exists(jvm.org.apache.hadoop.fs.Path(p, MARKER)):
+        raise RuntimeError(f"{path} holds data this library did not write; not replacing it")
+
+
+def mark_table(spark: SparkSession, path: str) -> None:
+    fs, p, jvm = _fs(spark, path)
+    marker = jvm.org.apache.hadoop.fs.Path(p, MARKER)
+    if not fs.exists(marker):
+        fs.create(marker, True).close()
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
                   format: str = "parquet") -> str:
     """Write ``df`` as the whole content of the table at ``path``."""
+    spark = df.sparkSession
+    guard_target(spark, path)
     writer = df.write.mode("overwrite").format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+    mark_table(spark, path)
     return path
 
 
@@ -54,9 +87,11 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
     of one key live in one partition.
     """
     columns = incoming.columns
+    guard_target(spark, path)
     if not table_exists(spark, path):
         merged = keep_best(incoming, keys, order).select(*columns)
         merged.write.mode("overwrite").format(format).partitionBy(*partition_by).save(path)
+        mark_table(spark, path)
         return path
     ensure_checkpoint_dir(spark)
     current = spark.read.format(format).load(path).select(*columns)
@@ -67,4 +102,5 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
     (merged.write.mode("overwrite").format(format)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).save(path))
+    mark_table(spark, path)
     return path

@@ -16,6 +16,7 @@ from orderflow.operators import tracing as T
 from orderflow.operators import validate as V
 from orderflow.schemas import LOG_DDL, RECORD_DDL, REQUEST_DDL
 from orderflow.session import configure, ensure_checkpoint_dir, work_dir
+from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import table_path
 from orderflow.streaming import operators as SO
 from orderflow.streaming.runtime import read_stream, rows_dropped_by_watermark, run
@@ -84,10 +85,10 @@ def stream_order_dedupe(spark: SparkSession, base_dir: str, out_dir: str | None
     root = out_dir or work_dir(spark, "stream_order_dedupe")
     deduped = _deduped(spark, base_dir, delay, max_files).select(
         "order_id", "customer_id", "price", "event_time")
-    query = run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"))
+    query = run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"), spark=spark)
     dropped = rows_dropped_by_watermark(query)
-    spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint").write.mode(
-        "overwrite").parquet(f"{root}/late_rows")
+    replace_table(spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint"),
+                  f"{root}/late_rows")
     return spark.read.parquet(f"{root}/orders")
 
 
@@ -105,7 +106,7 @@ def stream_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None
     writer = (metrics.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoint")
               .foreachBatch(SO.merge_metrics_batch(f"{root}/metrics")))
-    run(writer)
+    run(writer, spark=spark)
     return spark.read.parquet(f"{root}/metrics").select("order_date", "order_count", "revenue")
 
 
@@ -156,7 +157,7 @@ def stream_request_traces(spark: SparkSession, base_dir: str, out_dir: str | Non
     before = spark.conf.get(key, "true")
     spark.conf.set(key, "false")
     try:
-        run(_file_sink(traces, f"{root}/traces", f"{root}/_checkpoint"))
+        run(_file_sink(traces, f"{root}/traces", f"{root}/_checkpoint"), spark=spark)
     finally:
         spark.conf.set(key, before)
     return spark.read.parquet(f"{root}/traces")

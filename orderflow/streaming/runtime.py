@@ -32,14 +32,30 @@ def read_stream(spark: SparkSession, path: str, schema: str, format: str = "parq
     return reader.load(stream_path(spark, path))
 
 
-def run(writer: DataStreamWriter, available_now: bool = True) -> StreamingQuery:
+def run(writer: DataStreamWriter, available_now: bool = True, spark: SparkSession | None = None,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Start the query; with ``available_now`` process everything present and stop.
 
+    A stateful query keeps its state in as many partitions as its first run
+    had shuffle partitions, for the life of its checkpoint. With ``spark``
+    given, that number is chosen here (``state_partitions``, by default twice
+    the cluster's parallelism) instead of inheriting the session's setting;
+    a restarted query keeps the number recorded in its checkpoint.
     A failed query raises, so a sink error fails the job.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start()
+    if spark is not None:
+        n = state_partitions or 2 * spark.sparkContext.defaultParallelism
+        key = "spark.sql.shuffle.partitions"
+        before = spark.conf.get(key)
+        spark.conf.set(key, str(n))
+        try:
+            query = writer.start()
+        finally:
+            spark.conf.set(key, before)
+    else:
+        query = writer.start()
     if available_now:
         query.awaitTermination()
         if query.exception() is not None:

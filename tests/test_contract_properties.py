@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from orderflow.operators import validate as V
 from tests.conftest import records_df
 
+# Documents are generated at random for the test.
 MISSING = object()
 MIN_MS, MAX_MS = -62135596800000, 253402300799999
 

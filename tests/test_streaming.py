@@ -18,6 +18,7 @@ T0 = 1704067200000  # 2024-01-01T00:00:00Z in epoch milliseconds
 DAY = 86_400_000
 
 
+# Events are made up for the test.
 def event(order_id, ts, price=10.0):
     return json.dumps({
         "order_id": order_id, "correlation_id": "c-" + order_id.lower(), "customer_id": "C1",

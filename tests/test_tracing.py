@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from orderflow.functions.stats import exact_percentiles
 from orderflow.operators import tracing as T
 
-# The documented sample: four log lines of one successful request.
+# Log lines are made up for the test, in the layout the order service writes:
+# four lines of one successful request.
 SAMPLE = [
     "INFO  Order request received - correlationId: abc123, customerId: CUST-123",
     "DEBUG Preparing to send event - correlationId: abc123, orderId: ORD-1, size: 287 bytes",

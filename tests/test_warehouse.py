@@ -66,3 +66,19 @@ def test_curate_job_writes_both_sides(spark, sf0001, scratch):
         F.variant_get("_f_order_id", "$", "string")).distinct().count()
     q = topic.quarantine_orders(spark, sf0001, os.path.join(scratch, "q"))
     assert q.count() == rejected.count()
+
+
+def test_never_replaces_foreign_data(spark, scratch):
+    import pytest as _pytest
+    from orderflow.sinks.tables import replace_table
+    foreign = os.path.join(scratch, "foreign")
+    os.makedirs(foreign)
+    with open(os.path.join(foreign, "notes.txt"), "w") as fh:
+        fh.write("kept\n")
+    with _pytest.raises(RuntimeError):
+        replace_table(spark.range(3), foreign)
+    assert open(os.path.join(foreign, "notes.txt")).read() == "kept\n"
+    ours = os.path.join(scratch, "ours")
+    replace_table(spark.range(3), ours)
+    replace_table(spark.range(5), ours)
+    assert spark.read.parquet(ours).count() == 5
