@@ -22,9 +22,9 @@ def judge(records: DataFrame, value_col: str = "value") -> DataFrame:
     return C.fence(judged.drop("_v", "_obj"))
 
 
-def validate_orders(records: DataFrame) -> DataFrame:
+def validate_orders(records: DataFrame, col: str = "value") -> DataFrame:
     """One row per record with its sorted distinct violation codes; drops nothing."""
-    judged = judge(records)
+    judged = judge(records, col)
     return judged.select("topic", "partition", "offset", "key", "violations", "is_valid")
 
 

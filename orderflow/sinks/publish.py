@@ -26,25 +26,25 @@ PRODUCER_OPTIONS = {
 }
 
 
-def keyed(records: DataFrame, partitions: int) -> DataFrame:
+def keyed(records: DataFrame, partitions: int, topic: str = TOPIC) -> DataFrame:
     """Records with ``topic`` and a key-hash ``partition`` in ``[0, partitions)``."""
     return records.select(
-        F.lit(TOPIC).alias("topic"), "key", "value",
+        F.lit(topic).alias("topic"), "key", "value",
         F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int").alias("partition"),
     )
 
 
 def publish_orders(records: DataFrame, target: str, format: str = "parquet",
-                   partitions: int = 3, options: dict | None = None) -> None:
+                   topic: str = TOPIC, partitions: int = 3, options: dict | None = None) -> None:
     """Append ``key, value`` records to a Kafka topic or a folder of the same columns."""
     if format == "kafka":
         opts = {**PRODUCER_OPTIONS, **(options or {})}
         (records.select("key", "value")
          .write.format("kafka")
          .option("kafka.bootstrap.servers", target)
-         .option("topic", TOPIC)
+         .option("topic", topic)
          .options(**opts).save())
         return
-    out = keyed(records, partitions).repartition(partitions, "partition")
+    out = keyed(records, partitions, topic).repartition(partitions, "partition")
     (out.write.mode("append").format(format).options(**(options or {}))
      .partitionBy("partition").save(target))

@@ -127,6 +127,25 @@ def stream_fact_upsert(spark: SparkSession, base_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{root}/fact_orders").select(*FACT_COLUMNS)
 
 
+def stream_order_intake(requests: DataFrame, target: str, checkpoint: str,
+                        receipts: str | None = None, available_now: bool = True):
+    """Continuous intake: bind, stamp and encode requests, and append the records to ``target``.
+
+    ``requests`` is a streaming DataFrame of ``request_key, received_at,
+    value``. Records go to a file sink at ``target`` (exactly once through
+    its commit log) and, with ``receipts``, replies to a second file sink.
+    Returns the started queries.
+    """
+    stamped = I.stamp_orders(I.parse_order_requests(requests))
+    records = I.encode_order_records(stamped).select(
+        F.lit("order-created").alias("topic"), "key", "value")
+    queries = [run(_file_sink(records, target, f"{checkpoint}/topic"), available_now)]
+    if receipts:
+        queries.append(run(_file_sink(I.order_receipts(stamped), receipts,
+                                      f"{checkpoint}/receipts"), available_now))
+    return queries
+
+
 def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continuous intake: requests stamped and published as records, with receipts.
 
@@ -136,11 +155,7 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     configure(spark)
     root = out_dir or work_dir(spark, "order_intake_stream")
     requests = read_stream(spark, table_path(base_dir, "order_requests"), REQUEST_DDL)
-    stamped = I.stamp_orders(I.parse_order_requests(requests))
-    records = I.encode_order_records(stamped).select(
-        F.lit("order-created").alias("topic"), "key", "value")
-    run(_file_sink(records, f"{root}/topic", f"{root}/_checkpoint_topic"))
-    run(_file_sink(I.order_receipts(stamped), f"{root}/receipts", f"{root}/_checkpoint_receipts"))
+    stream_order_intake(requests, f"{root}/topic", f"{root}/_checkpoint", f"{root}/receipts")
     return spark.read.parquet(f"{root}/topic").select("topic", "key", "value")
 
 
