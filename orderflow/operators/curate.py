@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderflow.functions import contract as C
 
 MONEY = "decimal(18,2)"
 AMOUNT = "decimal(38,2)"
@@ -129,6 +128,6 @@ def fact_orders(curated: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "typed_event", "dedupe_orders", "normalize_orders", "curate",
-    "explode_order_items", "fact_orders", "C",
+    "typed_event", "typed_event_columns", "dedupe_orders", "normalize_orders", "curate",
+    "curate_typed", "explode_order_items", "fact_orders",
 ]

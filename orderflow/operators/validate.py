@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import contract as C
-from orderflow.sources.topic import RECORD_COLUMNS
 
 
 def judge(records: DataFrame, value_col: str = "value") -> DataFrame:
@@ -61,4 +60,4 @@ def violation_summary(judged: DataFrame, records: DataFrame | None = None) -> Da
     )
 
 
-__all__ = ["judge", "validate_orders", "quarantine_orders", "violation_summary", "RECORD_COLUMNS"]
+__all__ = ["judge", "validate_orders", "quarantine_orders", "violation_summary"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions import contract as C
 from orderflow.operators import curate as CU
 from orderflow.operators import quality as Q
 from orderflow.operators import validate as V
@@ -23,7 +24,7 @@ def _judged_decoded(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_order_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every topic record with its raw value and leniently decoded event fields."""
-    fielded = V.C.with_fields(common.records(spark, base_dir))
+    fielded = C.with_fields(common.records(spark, base_dir))
     return fielded.select(*RECORD_COLUMNS, *decoded_columns())
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.functions import contract as C
-from orderflow.functions import json as J
 from orderflow.schemas import RECORD_DDL
 from orderflow.sources.tables import spread
 

@@ -7,8 +7,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
-from pyspark.sql import functions as F
 
 from orderflow.operators import reports as R
 from orderflow.plans import common

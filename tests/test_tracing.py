@@ -6,7 +6,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from orderflow.functions.stats import exact_percentiles
 from orderflow.operators import tracing as T
