@@ -220,3 +220,29 @@ def approx_send_latency_quantiles(traces: DataFrame, accuracy: int = 10_000) ->
         F.col("_q")[2].cast("bigint").alias("p99_ms"),
         "min_ms", "max_ms",
     )
+
+
+def delivery_sla_daily(traces_with_time: DataFrame, target_ms: int = 200,
+                       accuracy: int = 10_000) -> DataFrame:
+    """Per UTC day of a request's first log line: how delivery met a latency target.
+
+    ``requests`` counts traces; ``delivered`` those with a sent line;
+    ``within_target`` delivered sends taking at most ``target_ms``;
+    ``lost`` accepted requests whose send failed (the client was told the
+    order exists); ``p95_send_ms`` is an approximate 95th percentile of
+    delivered send latency (rank error at most 1 / ``accuracy``).
+    """
+    o = F.col("outcome")
+    delivered = o == F.lit("delivered")
+    g = traces_with_time.groupBy(F.to_date("first_time").alias("log_date")).agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(delivered).alias("delivered"),
+        F.count_if(delivered & (F.col("send_ms") <= F.lit(target_ms))).alias("within_target"),
+        F.count_if(F.col("accepted") & (o == F.lit("send_failed"))).alias("lost"),
+        F.percentile_approx(F.when(delivered, F.col("send_ms")), 0.95, accuracy)
+        .cast("bigint").alias("p95_send_ms"),
+    )
+    return g.withColumn(
+        "sla_share",
+        F.when(F.col("delivered") > 0, F.col("within_target") / F.col("delivered")).cast("double"),
+    )

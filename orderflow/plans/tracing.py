@@ -56,3 +56,9 @@ def send_error_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def log_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.log_coverage(T.tag_lines(log_lines(spark, base_dir)))
+
+
+def delivery_sla_daily(spark: SparkSession, base_dir: str, target_ms: int = 200) -> DataFrame:
+    """Daily delivery against a send-latency target, with lost orders."""
+    traces = T.trace_requests(parse_producer_logs(spark, base_dir), with_first_time=True)
+    return T.delivery_sla_daily(traces, target_ms)

@@ -89,3 +89,19 @@ def test_log_coverage_counts(spark, sf001):
         assert r.lines == (raw.log_file == r.log_file).sum()
         p = parsed[parsed.log_file == r.log_file]
         assert r.parsed == len(p) and r.sent == (p.stage == "sent").sum()
+
+
+def test_delivery_sla_daily(spark, sf001):
+    traces = tracing.trace_requests(spark, sf001).toPandas()
+    from orderflow.operators import tracing as T
+    timed = T.trace_requests(tracing.parse_producer_logs(spark, sf001), with_first_time=True)
+    got = T.delivery_sla_daily(timed, 200).toPandas().set_index("log_date")
+    t = timed.toPandas()
+    t["day"] = t["first_time"].dt.date
+    assert got["requests"].sum() == len(traces)
+    for day, g in t.groupby("day"):
+        row = got.loc[day]
+        d = g[g.outcome == "delivered"]
+        assert row.requests == len(g) and row.delivered == len(d)
+        assert row.within_target == (d.send_ms <= 200).sum()
+        assert row.lost == ((g.accepted) & (g.outcome == "send_failed")).sum()
