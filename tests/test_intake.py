@@ -152,3 +152,17 @@ def test_read_order_files(spark, scratch):
         fh.write("{bad\n")
     got = V2.validate_orders(read_order_files(spark, path)).orderBy("is_valid").collect()
     assert [r.violations for r in got] == [["root.json"], []]
+
+
+def test_intake_rerun_and_key_partitioning(spark, sf0001, scratch):
+    from orderflow.plans import intake as P
+    first = sorted(P.order_intake_batch(spark, sf0001, f"{scratch}/a").collect())
+    second = sorted(P.order_intake_batch(spark, sf0001, f"{scratch}/b").collect())
+    assert first == second
+    receipts = spark.read.parquet(f"{scratch}/a/receipts")
+    assert receipts.count() == P.requests(spark, sf0001).count()
+    assert receipts.filter("status = 201").count() == len(first)
+    published = spark.read.parquet(f"{scratch}/a/topic")
+    per_key = published.groupBy("key").agg(F.count_distinct("partition").alias("n"))
+    assert per_key.filter("n > 1").count() == 0
+    assert {r.topic for r in published.select("topic").distinct().collect()} == {"order-created"}
