@@ -415,3 +415,65 @@ SELECT log_file, count(*) AS lines, count(stage) AS parsed,
        count(*) FILTER (WHERE stage = 'create_failed') AS create_failed
 FROM staged GROUP BY log_file
 """
+
+CUSTOMER_COHORT_RETENTION = "WITH " + CURATED_ORDERS + """,
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+      FROM curated),
+c AS (SELECT customer_id, min(month) AS cohort_month FROM m GROUP BY customer_id),
+a AS (SELECT c.cohort_month,
+             CAST((year(m.month) - year(c.cohort_month)) * 12
+                  + month(m.month) - month(c.cohort_month) AS INTEGER) AS months_since,
+             count(*) AS active_customers
+      FROM m JOIN c USING (customer_id) GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT a.cohort_month, a.months_since, s.cohort_size, a.active_customers,
+       CAST(a.active_customers AS DOUBLE) / s.cohort_size AS retention
+FROM a JOIN s USING (cohort_month)
+"""
+
+CUSTOMER_ORDER_INTERVALS = "WITH " + CURATED_ORDERS + """,
+g AS (SELECT customer_id,
+             epoch_ms(event_time) - lag(epoch_ms(event_time))
+                 OVER (PARTITION BY customer_id ORDER BY event_time, order_id) AS gap
+      FROM curated)
+SELECT customer_id, count(gap) AS repeat_orders,
+       sum(gap) / count(gap) / 86400000.0 AS mean_gap_days,
+       min(gap) / 86400000.0 AS min_gap_days, max(gap) / 86400000.0 AS max_gap_days
+FROM g GROUP BY customer_id HAVING count(gap) >= 1
+"""
+
+PRODUCT_PAIRS = "WITH " + CURATED_ORDERS + """,
+d AS (SELECT DISTINCT order_id, product_id FROM curated_lines),
+p AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders
+      FROM d a JOIN d b ON a.order_id = b.order_id AND a.product_id < b.product_id
+      GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT product_a, product_b, orders,
+       CAST(orders AS DOUBLE) / (SELECT count(*) FROM curated) AS support
+FROM p
+"""
+
+PRODUCT_DAILY_PRICES = "WITH " + CURATED_ORDERS + """,
+r AS (SELECT *, row_number() OVER (PARTITION BY product_id, order_date
+                                   ORDER BY event_time DESC, order_id DESC, item_pos DESC) AS rn
+      FROM curated_lines)
+SELECT product_id, order_date, min(unit_price) AS min_price, max(unit_price) AS max_price,
+       max(unit_price) FILTER (WHERE rn = 1) AS last_price,
+       count(DISTINCT unit_price) AS distinct_prices, count(*) AS lines
+FROM r GROUP BY product_id, order_date
+"""
+
+CUSTOMER_RFM_SCORES = "WITH " + CURATED_ORDERS + """,
+per AS (SELECT customer_id, count(*) AS orders, CAST(sum(price) AS DECIMAL(38, 2)) AS revenue,
+               max(order_date) AS last_order_date
+        FROM curated GROUP BY customer_id),
+b AS (SELECT per.*, CAST((SELECT max(last_order_date) FROM per) - last_order_date AS INTEGER)
+                    AS recency_days FROM per),
+s AS (SELECT customer_id, recency_days, orders, revenue,
+             CAST(ntile(5) OVER (ORDER BY recency_days DESC, customer_id) AS INTEGER) AS r_score,
+             CAST(ntile(5) OVER (ORDER BY orders, customer_id) AS INTEGER) AS f_score,
+             CAST(ntile(5) OVER (ORDER BY revenue, customer_id) AS INTEGER) AS m_score
+      FROM b)
+SELECT customer_id, recency_days, orders, revenue, r_score, f_score, m_score,
+       concat(r_score, f_score, m_score) AS rfm
+FROM s
+"""
