@@ -477,3 +477,21 @@ SELECT customer_id, recency_days, orders, revenue, r_score, f_score, m_score,
        concat(r_score, f_score, m_score) AS rfm
 FROM s
 """
+
+STREAM_TOPIC_LANDING = """
+SELECT topic, "partition", "offset", key, value, "timestamp" AS record_time,
+       CAST(timezone('UTC', "timestamp") AS DATE) AS record_date
+FROM order_records
+"""
+
+STREAM_CURATE_ORDERS = "WITH " + JUDGED_RECORDS + """,
+v AS (SELECT "partition", "offset", j,
+             CAST(json_extract_string(j, '$.timestamp') AS DOUBLE)::BIGINT AS ts
+      FROM judged WHERE is_valid)
+SELECT "partition", "offset", json_extract_string(j, '$.order_id') AS order_id,
+       json_extract_string(j, '$.customer_id') AS customer_id,
+       CAST(json_extract_string(j, '$.price') AS DECIMAL(18, 2)) AS price,
+       make_timestamp(ts * 1000) AS event_time, CAST(make_timestamp(ts * 1000) AS DATE) AS order_date,
+       CAST(json_array_length(j, '$.items') AS INTEGER) AS item_count
+FROM v
+"""
