@@ -495,3 +495,38 @@ SELECT "partition", "offset", json_extract_string(j, '$.order_id') AS order_id,
        CAST(json_array_length(j, '$.items') AS INTEGER) AS item_count
 FROM v
 """
+
+NULL_CHECKS = "WITH " + JUDGED_RECORDS + """,
+n AS (
+  SELECT count(*) AS row_count,
+         count(*) FILTER (WHERE root_t IS DISTINCT FROM 'OBJECT'
+                          OR t_oid IS DISTINCT FROM 'VARCHAR') AS order_id,
+         count(*) FILTER (WHERE root_t IS DISTINCT FROM 'OBJECT'
+                          OR t_cid IS DISTINCT FROM 'VARCHAR') AS customer_id,
+         count(*) FILTER (WHERE root_t IS DISTINCT FROM 'OBJECT'
+                          OR t_items IS DISTINCT FROM 'ARRAY') AS items,
+         count(*) FILTER (WHERE root_t IS DISTINCT FROM 'OBJECT'
+                          OR t_price IS NULL
+                          OR t_price NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')) AS price,
+         count(*) FILTER (WHERE NOT coalesce(root_t = 'OBJECT' AND (
+                            (t_ts IN ('BIGINT', 'UBIGINT')
+                             AND TRY_CAST(json_extract_string(j, '$.timestamp') AS BIGINT)
+                                 IS NOT NULL)
+                            OR (t_ts = 'DOUBLE' AND d_ts = floor(d_ts)
+                                AND d_ts >= -9223372036854775808.0
+                                AND d_ts < 9223372036854775808.0)), false)) AS "timestamp"
+  FROM typed
+)
+SELECT 'order_id' AS column_name, row_count, order_id AS null_count, order_id = 0 AS passed FROM n
+UNION ALL SELECT 'customer_id', row_count, customer_id, customer_id = 0 FROM n
+UNION ALL SELECT 'items', row_count, items, items = 0 FROM n
+UNION ALL SELECT 'price', row_count, price, price = 0 FROM n
+UNION ALL SELECT 'timestamp', row_count, "timestamp", "timestamp" = 0 FROM n
+"""
+
+DUPLICATE_CHECKS = "WITH " + JUDGED_RECORDS + """,
+d AS (SELECT s_oid AS order_id, value FROM typed WHERE root_t = 'OBJECT' AND t_oid = 'VARCHAR')
+SELECT order_id, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
+       CASE WHEN count(DISTINCT value) = 1 THEN 'redelivery' ELSE 'conflict' END AS kind
+FROM d GROUP BY order_id HAVING count(*) > 1
+"""
