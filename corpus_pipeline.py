@@ -8,16 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderflow.llm import mixing, sharding, simhash
+from orderflow.llm import containment, mixing, queries, sharding, simhash
+from orderflow.llm import toxicity as toxic_texts
 from orderflow.llm.common import stored
 from orderflow.sources.tables import read_table
 
 
+def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that score as toxic."""
+    scored = toxic_texts.score(docs, queries.toxicity_model(spark, sf_dir))
+    return scored.where(scored["toxicity"] < queries.TOXIC).select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
     return simhash.drop_near_duplicates(docs)
 
 
+def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drop the documents that contain a benchmark item."""
+    return containment.drop_containing(docs, read_table(spark, sf_dir, "benchmark", ["item_id", "text"]))
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop or repeat documents so that the sources get their target shares."""
     return mixing.mix(docs)
@@ -29,7 +41,9 @@ def shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("toxicity", toxicity),
     ("near_duplicates", near_duplicates),
+    ("decontamination", decontamination),
     ("source_mix", source_mix),
     ("shards", shards),
 ]

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from orderflow.session import work_dir
 
@@ -21,6 +23,11 @@ def words(text: str | None) -> list[bytes]:
     return text.encode().lower().split() if text else []
 
 
+def shingle_hashes(tokens: list[bytes], size: int, seed: int = 42) -> Iterator[int]:
+    """XXH64 of each run of ``size`` words, joined by spaces."""
+    return map(xxh64_intdigest, map(b" ".join, zip(*(tokens[i:] for i in range(size)))), repeat(seed))
+
+
 def stored(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import mixing, sharding, simhash
+from orderflow.llm import containment, mixing, sharding, simhash, toxicity
 from orderflow.llm.common import text_bytes
 from orderflow.sources.tables import read_table
 
+#: Texts from this score on count as toxic.
+TOXIC = 0.7
+
 
 def simhash_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document, at 3 of 64 bits."""
@@ -28,3 +31,27 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document a mix at 150% of the corpus takes, with sources at 5 : 2 : 1."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "source", "text"]).select("doc_id", "source", mixing.word_count().alias("size"))
     return mixing.copies(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.Toxicity:
+    """Train on the labelled documents, without the third that is held out."""
+    labels = read_table(spark, base_dir, "labels", ["doc_id", "toxic"]).where(~_remainder(3, 1))
+    return toxicity.fit(read_table(spark, base_dir, "documents", ["doc_id", "text"]).join(labels, "doc_id"))
+
+
+def _remainder(parts: int, which: int) -> Column:
+    """Whether a document falls into one of ``parts`` folds by the CRC-32 of its id."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % parts == which, F.lit(False))
+
+
+def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of every document, from a model that never saw the held-out labels."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    scored = toxicity.score(docs.select("doc_id", _remainder(3, 1).alias("held_out"), "text"), toxicity_model(spark, base_dir))
+    return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"), (F.col("toxicity") >= TOXIC).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that contain at least 80% of a benchmark item, with the items."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return containment.contained_items(docs, read_table(spark, base_dir, "benchmark", ["item_id", "text"]))

@@ -5,18 +5,16 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator
-from itertools import combinations, islice, repeat
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
-from orderflow.llm.common import ROW_HASH, ROW_ID, keyed, stored, words
+from orderflow.llm.common import ROW_HASH, ROW_ID, keyed, shingle_hashes, stored, words
 from orderflow.llm.components import components
 
-SEED = 42
 BLOCK = 1 << 16
 GROUP = 4096
 
@@ -31,7 +29,7 @@ def simhash(text: str | None, shingle: int) -> int:
     if not tokens:
         return 0
     size = min(shingle, len(tokens))
-    hashes = map(xxh64_intdigest, map(b" ".join, zip(*(tokens[i:] for i in range(size)))), repeat(SEED))
+    hashes = shingle_hashes(tokens, size)
     votes = np.zeros(64, np.int64)
     while len(block := np.fromiter(islice(hashes, BLOCK), "<u8")):
         votes += np.unpackbits(block.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
