@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import containment, mixing, sharding, simhash, toxicity
-from orderflow.llm.common import text_bytes
+from orderflow.llm import chunks, containment, hamming, language, mixing, ppm, sharding, simhash, tokens, toxicity
+from orderflow.llm.common import stored, text_bytes
+from orderflow.session import work_dir
 from orderflow.sources.tables import read_table
 
 #: Texts from this score on count as toxic.
@@ -55,3 +58,35 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that contain at least 80% of a benchmark item, with the items."""
     docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
     return containment.contained_items(docs, read_table(spark, base_dir, "benchmark", ["item_id", "text"]))
+
+
+def ppm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document under a byte model of six sevenths of them."""
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return ppm.score(docs.select("doc_id", _remainder(7, 2).alias("held_out"), "text"))
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents with passages that other documents have too, and where these stand."""
+    found = chunks.repeated_passages(read_table(spark, base_dir, "documents", ["doc_id", "text"]))
+    passage = F.struct("start", "end", "first_id")
+    return found.groupBy("doc_id").agg(F.sort_array(F.collect_list(passage)).alias("passages"), F.sum(F.col("end") - F.col("start")).alias("repeated_bytes"))
+
+
+def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode every document into binary token files and list what the files hold."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    docs = read_table(spark, base_dir, "documents", ["doc_id", "text"])
+    return tokens.read_tokens(tokens.write_tokens(docs, work_dir(spark, "tokens"), vocabulary, 1))
+
+
+def nearest_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest binary codes of every hundredth vector, over all vectors."""
+    codes = stored(hamming.binary_codes(read_table(spark, base_dir, "embeddings", ["vec_id", "embedding"])), "codes")
+    return hamming.nearest(codes.where(F.col("vec_id") % 100 == 0), codes, 10)
+
+
+def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Language of every web page, with the documents as examples."""
+    pages = read_table(spark, base_dir, "pages", ["page_id", "url", "html"])
+    return language.identify(pages, read_table(spark, base_dir, "documents", ["text", "lang"]))
