@@ -1,9 +1,9 @@
 """Passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over the text; where it has a certain value at the end of a
-word, a chunk ends. The hash depends on the last 16 bytes alone, so chunks fall
-into step again after any insertion, and a shared passage gives the same chunks
-wherever it stands.
+A gear hash rolls over the text. A chunk ends where the hash at the end of a word
+is the least within ``REACH`` bytes to either side. That depends on the bytes
+around it alone, so chunks fall into step again after any insertion, and a
+shared passage gives the same chunks wherever it stands.
 """
 
 from __future__ import annotations
@@ -19,34 +19,45 @@ from xxhash import xxh3_64_intdigest
 from orderflow.llm.common import ROW_HASH, ROW_ID, keyed, stored
 from orderflow.llm.containment import FILTER_BITS, key_filter
 
-#: One in so many words ends a chunk.
-WORDS = 4
+#: Chunks are longer than this, and about twice as long on average.
+REACH = 24
+GAP = 32
 BATCH = 4 << 20
 GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
 GEAR[0] = 0
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
-    """Where chunks end: after a space whose last 16 bytes give a hash with two zero bits on top."""
+    """Where chunks end: after spaces whose hash of the last 16 bytes is the least nearby."""
     rolled = GEAR[data]
     for span in (1, 2, 4, 8):
         rolled[span:] += rolled[:-span] << np.uint32(span)
-    return np.flatnonzero((data == 32) & (rolled >> np.uint32(14) & np.uint32(WORDS - 1) == 0)) + 1
-
-
-def chunk_texts(texts: list[str | None]) -> Iterator[tuple[int, list[int], list[int]]]:
-    """For each text with words, its place in the list, the ends of its chunks, and their digests.
-
-    Ends count bytes of the text with single spaces between words.
+    ends = np.flatnonzero(data == 32)
+    value, least = rolled[ends], np.ones(len(ends), bool)
+    for step in range(1, REACH // 2 + 1):
+        near = ends[step:] - ends[:-step] <= REACH
+        first = value[:-step] <= value[step:]
+        least[step:] &= ~(near & first)
+        least[:-step] &= ~(near & ~first)
+    return ends[least] + 1
+
+
+def chunk_texts(texts: list[str | None]) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
+    """For each text with words: its place in the list, the bounds of its chunks, and the digests.
+
+    A digest covers a chunk and the next one, so that a match is longer than a
+    common phrase. A text of a single chunk has its digest. Bounds count bytes of
+    the text with single spaces between words.
     """
-    def run(rows: list[int], parts: list[bytes]) -> Iterator[tuple[int, list[int], list[int]]]:
-        text = (b"\0" * 16).join(parts)
+    def run(rows: list[int], parts: list[bytes]) -> Iterator[tuple[int, list[int], list[int], list[int]]]:
+        text = (b"\0" * GAP).join(parts)
         found, begin = cuts(np.frombuffer(text, np.uint8)), 0
         for row, part in zip(rows, parts):
             inner = found[np.searchsorted(found, begin, "right") : np.searchsorted(found, begin + len(part))] - begin
-            ends = [*inner.tolist(), len(part)]
-            yield row, ends, [xxh3_64_intdigest(part[a:b]) for a, b in zip([0, *ends], ends)]
-            begin += len(part) + 16
+            bounds = [0, *inner.tolist(), len(part)]
+            ends = bounds[2:] or bounds[1:]
+            yield row, bounds[: len(ends)], ends, [xxh3_64_intdigest(part[a:b]) for a, b in zip(bounds, ends)]
+            begin += len(part) + GAP
 
     rows, parts, size = [], [], 0
     for row, text in enumerate(texts):
@@ -61,7 +72,7 @@ def chunk_texts(texts: list[str | None]) -> Iterator[tuple[int, list[int], list[
         yield from run(rows, parts)
 
 
-def repeated_passages(docs: DataFrame, least_bytes: int = 80) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_bytes: int = 64) -> DataFrame:
     """Passages that also occur in another document.
 
     Returns one row for each passage: the columns of ``docs`` without ``text``;
@@ -81,7 +92,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80) -> DataFrame:
 
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(row, np.unique(np.array(keys, np.uint64))) for row, _, keys in chunk_texts(batch["text"].to_pylist())]
+            found = [(row, np.unique(np.array(keys, np.uint64))) for row, _, _, keys in chunk_texts(batch["text"].to_pylist())]
             if found:
                 ids = np.repeat(batch[ROW_ID].to_numpy()[[row for row, _ in found]], [len(keys) for _, keys in found])
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for _, k in found]).view(np.int64)), pa.array(ids)], ["key", "id"])
@@ -94,11 +105,11 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80) -> DataFrame:
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = []
-            for row, ends, found in chunk_texts(batch["text"].to_pylist()):
-                keys, ends = np.array(found, np.uint64), np.array(ends)
+            for row, starts, ends, found in chunk_texts(batch["text"].to_pylist()):
+                keys = np.array(found, np.uint64)
                 slots = keys >> np.uint64(64 - FILTER_BITS)
                 hit = np.flatnonzero(bits.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
-                parts.append((np.full(len(hit), row), np.r_[0, ends][hit], ends[hit], keys[hit].view(np.int64)))
+                parts.append((np.full(len(hit), row), np.array(starts)[hit], np.array(ends)[hit], keys[hit].view(np.int64)))
             if parts:
                 at, *columns = map(np.concatenate, zip(*parts))
                 some = batch.select(own).take(pa.array(at))
@@ -107,7 +118,7 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 80) -> DataFrame:
     schema = rows.select(*own, F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("key")).schema
     found = rows.mapInArrow(places, schema).join(repeated, "key").drop("key").distinct()
     order = Window.partitionBy(ROW_ID, ROW_HASH).orderBy("start")
-    broken = F.coalesce((F.col("start") != F.lag("end").over(order)).cast("int"), F.lit(1))
+    broken = F.coalesce((F.col("start") > F.lag("end").over(order)).cast("int"), F.lit(1))
     runs = found.withColumn("__new", broken).withColumn("__run", F.sum("__new").over(order))
     passages = runs.groupBy(*own, "__run").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.min_by("first_id", "start").alias("first_id"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import repeat
 
 from pyspark.sql import Column, DataFrame
@@ -28,14 +28,14 @@ def shingle_hashes(tokens: list[bytes], size: int, seed: int = 42) -> Iterator[i
     return map(xxh64_intdigest, map(b" ".join, zip(*(tokens[i:] for i in range(size)))), repeat(seed))
 
 
-def stored(df: DataFrame, job: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
     The copy cuts the lineage: a lost executor costs a read of the table, not a
     new run of everything before it, and several consumers share one result.
     """
     path = work_dir(df.sparkSession, job)
-    df.write.partitionBy(*partition_by).parquet(path)
+    df.write.parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -28,7 +28,7 @@ END = b"\n"
 #: Bytes that can follow: all but white space, and the ends of word and text.
 ALPHABET = 252
 PACK_BYTES = 16 << 20
-BLOCK_WORDS = 100_000
+BLOCK_WORDS = 60_000
 SHARDS = 64
 
 
@@ -196,13 +196,13 @@ def score(docs: DataFrame) -> DataFrame:
     priced = price_words(counted)
     tokens, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     back = listed.drop("counts").join(priced, F.col("words") == F.col("word")).select(
-        F.col("pack").alias("in_pack"), "at", "n", "log_p")
+        F.col("pack").alias("in_pack"), "at", "n", F.col("log_p").cast("float").alias("log_p"))
 
     def run(group: pa.Table, found: pa.Table) -> pa.Table:
         row, found = group.to_pylist()[0], found.sort_by("at")
         token = np.frombuffer(row["tokens"], np.uint32)
         starts = np.cumsum(row["sizes"]) - row["sizes"]
-        n, log_p = found["n"].to_numpy(), found["log_p"].to_numpy()
+        n, log_p = found["n"].to_numpy(), found["log_p"].to_numpy().astype(float)
         add = lambda values: np.add.reduceat(values[token], starts)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": pa.array(row["sizes"], pa.int64()),
