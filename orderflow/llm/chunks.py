@@ -19,8 +19,8 @@ from xxhash import xxh3_64_intdigest
 from orderflow.llm.common import ROW_HASH, ROW_ID, keyed, stored
 from orderflow.llm.containment import FILTER_BITS, key_filter
 
-#: Chunks are longer than this, and about twice as long on average.
-REACH = 24
+#: Chunks are longer than this, but for text that repeats itself, and about twice as long on average.
+REACH = 16
 GAP = 32
 BATCH = 4 << 20
 GEAR = np.random.default_rng(11).integers(0, 2**32, 256, np.uint32)
@@ -36,9 +36,9 @@ def cuts(data: np.ndarray) -> np.ndarray:
     value, least = rolled[ends], np.ones(len(ends), bool)
     for step in range(1, REACH // 2 + 1):
         near = ends[step:] - ends[:-step] <= REACH
-        first = value[:-step] <= value[step:]
-        least[step:] &= ~(near & first)
-        least[:-step] &= ~(near & ~first)
+        lower, higher = value[:-step] < value[step:], value[:-step] > value[step:]
+        least[step:] &= ~(near & lower)
+        least[:-step] &= ~(near & higher)
     return ends[least] + 1
 
 
