@@ -15,8 +15,16 @@ FLOAT_TYPES = ("DOUBLE", "FLOAT")
 
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not JSON."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; NULL when the text is not one JSON document.
+
+    Spark's parser stops at the end of the first document. Inside an array with
+    an end mark, anything after it breaks the array or comes before the mark.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
+    whole = F.transform(F.array(wrapped), lambda w: F.when(
+        (F.try_variant_get(w, "$[1]", "string") == F.lit("~end")) & F.try_variant_get(w, "$[2]", "variant").isNull(),
+        F.variant_get(w, "$[0]", "variant")))
+    return F.element_at(whole, 1)
 
 
 def field(v: Column, name: str) -> Column:

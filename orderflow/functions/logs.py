@@ -48,6 +48,11 @@ def _extract(line: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(line, pattern, 1), F.lit(""))
 
 
+def _rest_of_line(line: Column, name: str) -> Column:
+    """What follows ``name: `` to the end of the line, which may be empty; NULL when absent."""
+    return F.when(line.contains(f"{name}: "), F.regexp_extract(line, rf"{name}: (.*)$", 1))
+
+
 def log_time(line: Column) -> Column:
     day = F.regexp_extract(line, LOG_TIME_PATTERN, 1)
     clock = F.regexp_extract(line, LOG_TIME_PATTERN, 2)
@@ -56,7 +61,7 @@ def log_time(line: Column) -> Column:
 
 def fields(line: Column) -> dict[str, Column]:
     """Every field that can follow a message, as typed columns (NULL when absent)."""
-    customer = _extract(line, r"customerId: (.*)$")
+    customer = _rest_of_line(line, "customerId")
     return {
         "correlation_id": _extract(line, r"correlationId: ([^,]*)"),
         "order_id": _extract(line, r"orderId: ([^,]*)"),
@@ -65,5 +70,5 @@ def fields(line: Column) -> dict[str, Column]:
         "partition": _extract(line, r"partition: (-?\d+)").try_cast("int"),
         "offset": _extract(line, r"offset: (-?\d+)").try_cast("bigint"),
         "duration_ms": _extract(line, r"durationMs: (-?\d+)").try_cast("bigint"),
-        "error": _extract(line, r"error: (.*)$"),
+        "error": _rest_of_line(line, "error"),
     }

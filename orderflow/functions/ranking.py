@@ -3,7 +3,9 @@
 A window without ``partitionBy`` sorts every row in one task. Here rows are
 range-partitioned by the ordering, numbered inside each partition, and
 offset by the row counts of the partitions before them (a table with one
-row per partition), so the work stays spread over all tasks.
+row per partition), so the work stays spread over all tasks. Range boundaries
+come from a sample that each evaluation draws anew, so the ranged rows are
+written once and both steps read that copy.
 """
 
 from __future__ import annotations
@@ -11,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.session import work_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], partitions: int | None = None,
                       name: str = "row_number") -> DataFrame:
@@ -20,7 +24,9 @@ def global_row_number(df: DataFrame, order: list[Column], partitions: int | None
     numbering is deterministic.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    path = work_dir(df.sparkSession, "ranking")
+    df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).write.parquet(path)
+    ranged = df.sparkSession.read.parquet(path)
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )

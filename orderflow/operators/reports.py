@@ -39,9 +39,9 @@ def monthly_sales(facts: DataFrame) -> DataFrame:
         _money_sum("price").alias("revenue"),
         F.count_distinct("customer_id").alias("customers"),
     )
-    return g.withColumn(
-        "avg_order_value", F.round(F.col("revenue") / F.col("orders"), 2).cast(AMOUNT)
-    )
+    # Whole cents are divided without a fraction, so the mean is rounded once.
+    mean = F.expr("sign(revenue) * ((abs(revenue) * 200 + orders) div (2 * orders))")
+    return g.withColumn("avg_order_value", (mean.cast("decimal(20,0)") / 100).cast(AMOUNT))
 
 
 def revenue_by_customer(facts: DataFrame) -> DataFrame:

@@ -362,7 +362,8 @@ parsed AS (
          CASE WHEN stage IN ('preparing', 'sent', 'send_failed', 'created')
               THEN nullif(regexp_extract(line, 'orderId: ([^,]*)', 1), '') END AS order_id,
          CASE WHEN stage = 'received'
-              THEN nullif(nullif(regexp_extract(line, 'customerId: (.*)$', 1), ''), 'null') END
+              AND contains(line, 'customerId: ')
+              THEN nullif(regexp_extract(line, 'customerId: (.*)$', 1), 'null') END
              AS customer_id,
          CASE WHEN stage = 'preparing'
               THEN TRY_CAST(nullif(regexp_extract(line, 'size: (\d+) bytes', 1), '') AS BIGINT) END
@@ -377,7 +378,8 @@ parsed AS (
               THEN TRY_CAST(nullif(regexp_extract(line, 'durationMs: (-?\d+)', 1), '') AS BIGINT) END
              AS duration_ms,
          CASE WHEN stage = 'send_failed'
-              THEN nullif(regexp_extract(line, 'error: (.*)$', 1), '') END AS error
+               AND contains(line, 'error: ')
+              THEN regexp_extract(line, 'error: (.*)$', 1) END AS error
   FROM staged WHERE stage IS NOT NULL
 )
 """

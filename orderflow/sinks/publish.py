@@ -45,6 +45,6 @@ def publish_orders(records: DataFrame, target: str, format: str = "parquet",
          .option("topic", topic)
          .options(**opts).save())
         return
-    out = keyed(records, partitions, topic).repartition(partitions, "partition")
+    out = keyed(records, partitions, topic)
     (out.write.mode("append").format(format).options(**(options or {}))
      .partitionBy("partition").save(target))

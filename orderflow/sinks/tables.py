@@ -1,7 +1,9 @@
 """Repeatable table writes.
 
-A full rebuild replaces the target (``overwrite``), so a rerun leaves the
-same rows. Every table folder written here carries a ``_orderflow_table``
+A full rebuild is written beside the target and takes its place by renaming
+when it is complete, so a rerun leaves the same rows, and a run that fails
+leaves the old table as it was. The replaced version stays beside the target
+as ``<name>.before-<id>``; whoever owns the folder decides when to drop it. Every table folder written here carries a ``_orderflow_table``
 marker (Spark's readers skip names starting with ``_``); replacing or
 merging into a non-empty folder without it raises, so data this library did
 not write is never replaced. Incremental loads replace rows by key: the incoming rows and the
@@ -13,6 +15,8 @@ lineage to the target before the target is rewritten.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,12 +54,21 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   format: str = "parquet") -> str:
     """Write ``df`` as the whole content of the table at ``path``."""
     spark = df.sparkSession
+    path = path.rstrip("/")
     guard_target(spark, path)
-    writer = df.write.mode("overwrite").format(format)
+    version = uuid.uuid4().hex
+    writer = df.write.format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    mark_table(spark, path)
+    writer.save(f"{path}.new-{version}")
+    mark_table(spark, f"{path}.new-{version}")
+    fs, target, jvm = _fs(spark, path)
+    moves = [(f"{path}.new-{version}", path)]
+    if fs.exists(target):
+        moves.insert(0, (path, f"{path}.before-{version}"))
+    for source, to in moves:
+        if not fs.rename(jvm.org.apache.hadoop.fs.Path(source), jvm.org.apache.hadoop.fs.Path(to)):
+            raise RuntimeError(f"could not move {source} to {to}")
     return path
 
 
@@ -90,11 +103,10 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, keys: lis
     guard_target(spark, path)
     if not table_exists(spark, path):
         merged = keep_best(incoming, keys, order).select(*columns)
-        merged.write.mode("overwrite").format(format).partitionBy(*partition_by).save(path)
-        mark_table(spark, path)
-        return path
+        return replace_table(merged, path, partition_by, format)
     ensure_checkpoint_dir(spark)
-    current = spark.read.format(format).load(path).select(*columns)
+    # The schema is given, as a first batch without rows leaves no file to infer it from.
+    current = spark.read.format(format).schema(incoming.schema).load(path).select(*columns)
     touched = incoming.select(*partition_by).distinct()
     affected = current.join(touched, partition_by, "left_semi")
     merged = keep_best(affected.unionByName(incoming), keys, order).select(*columns)

@@ -19,11 +19,11 @@ def archive_as_records(archive: DataFrame) -> DataFrame:
     """Typed events with ``key`` and a rebuilt JSON ``value``, like topic records."""
     items = F.transform(
         F.col("items"),
-        lambda x: F.struct(
+        lambda x: F.when(x.isNotNull(), F.struct(
             x["product_id"].alias("product_id"),
             x["quantity"].alias("quantity"),
             x["unit_price"].alias("unit_price"),
-        ),
+        )),
     )
     ev = archive.select(
         F.col("order_id").cast("string"), F.col("correlation_id").cast("string"),

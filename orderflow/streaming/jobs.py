@@ -19,7 +19,7 @@ from orderflow.session import configure, ensure_checkpoint_dir, work_dir
 from orderflow.sinks.tables import replace_table
 from orderflow.sources.tables import table_path
 from orderflow.streaming import operators as SO
-from orderflow.streaming.runtime import read_stream, rows_dropped_by_watermark, run
+from orderflow.streaming.runtime import LateRows, read_stream, run
 
 RECORD_STREAM_COLUMNS = ["topic", "partition", "offset", "key", "value", "record_time"]
 
@@ -80,15 +80,17 @@ def stream_order_dedupe(spark: SparkSession, base_dir: str, out_dir: str | None
                         max_files: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Valid orders with redelivered ids dropped under a 10-minute event-time watermark.
 
-    The number of rows dropped as late is written to ``<out>/late_rows``.
+    The number of rows dropped as late is added to ``<out>/late_rows``, one row
+    for each batch; a restarted run adds its own batches.
     """
     root = out_dir or work_dir(spark, "stream_order_dedupe")
     deduped = _deduped(spark, base_dir, delay, max_files).select(
         "order_id", "customer_id", "price", "event_time")
-    query = run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"), spark=spark)
-    dropped = rows_dropped_by_watermark(query)
-    replace_table(spark.createDataFrame([(dropped,)], "rows_dropped_by_watermark bigint"),
-                  f"{root}/late_rows")
+    with LateRows(spark) as late:
+        run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"), spark=spark)
+    counts = spark.createDataFrame(list(late.by_batch.items()),
+                                   "batch bigint, rows_dropped_by_watermark bigint")
+    counts.coalesce(1).write.mode("append").parquet(f"{root}/late_rows")
     return spark.read.parquet(f"{root}/orders")
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -63,14 +65,35 @@ def run(writer: DataStreamWriter, available_now: bool = True, spark: SparkSessio
     return query
 
 
-def rows_dropped_by_watermark(query: StreamingQuery) -> int:
-    """Rows the query's stateful operators dropped as late, over its recent progress."""
-    total = 0
-    for progress in query.recentProgress:
-        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else []:
-            total += int(op.get("numRowsDroppedByWatermark", 0))
-    if total == 0:
-        for progress in query.recentProgress:
-            for op in getattr(progress, "stateOperators", []) or []:
-                total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
-    return total
+class LateRows(StreamingQueryListener):
+    """Counts the rows that a query's stateful operators drop as late, over all its batches.
+
+    A query keeps only its latest progress reports, so they are counted as they
+    come. Use as a context around the query's run.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.by_batch, self.ended = spark, {}, threading.Event()
+
+    def __enter__(self) -> LateRows:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *error) -> None:
+        # Reports arrive in order, so after the end none is missing.
+        self.ended.wait(60)
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        dropped = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
+        batch = event.progress.batchId
+        self.by_batch[batch] = max(dropped, self.by_batch.get(batch, 0))
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.set()

@@ -64,7 +64,8 @@ def test_dedupe_drops_late_rows(spark, scratch):
     out = os.path.join(scratch, "out")
     got = jobs.stream_order_dedupe(spark, tables, out, max_files=1, delay="1 hour")
     assert sorted(r.order_id for r in got.collect()) == ["ORD-A", "ORD-B", "ORD-C", "ORD-D"]
-    assert spark.read.parquet(f"{out}/late_rows").first().rows_dropped_by_watermark == 1
+    late = spark.read.parquet(f"{out}/late_rows").agg({"rows_dropped_by_watermark": "sum"})
+    assert late.first()[0] == 1
 
 
 def test_daily_metrics_upsert(spark, scratch):

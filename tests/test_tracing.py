@@ -13,10 +13,10 @@ from orderflow.operators import tracing as T
 # Log lines are made up for the test, in the layout the order service writes:
 # four lines of one successful request.
 SAMPLE = [
-    "INFO  Order request received - correlationId: abc123, customerId: CUST-123",
-    "DEBUG Preparing to send event - correlationId: abc123, orderId: ORD-1, size: 287 bytes",
-    "INFO  Event sent to Kafka - correlationId: abc123, orderId: ORD-1, partition: 0, offset: 42, durationMs: 145",
-    "INFO  Order created successfully - correlationId: abc123, orderId: ORD-1, durationMs: 150",
+    "INFO  Order request received - correlationId: c0ffee-17, customerId: CUST-000004410",
+    "DEBUG Preparing to send event - correlationId: c0ffee-17, orderId: ORD-5E7, size: 913 bytes",
+    "INFO  Event sent to Kafka - correlationId: c0ffee-17, orderId: ORD-5E7, partition: 0, offset: 7305, durationMs: 61",
+    "INFO  Order created successfully - correlationId: c0ffee-17, orderId: ORD-5E7, durationMs: 88",
 ]
 PREFIX = "2024-01-01 10:00:00.123  INFO 1 --- [nio-8082-exec-1] c.e.orders.web.OrderController : "
 STACK = ["java.lang.IllegalStateException: boom", "\tat c.e.orders.Service.call(Service.java:1)"]
@@ -45,9 +45,9 @@ def test_sample_trace(spark, variant):
     elif variant == "stack traces":
         lines = lines[:2] + STACK + lines[2:] + STACK
     t = _trace(spark, lines)
-    assert (t.correlation_id, t.customer_id, t.order_id) == ("abc123", "CUST-123", "ORD-1")
-    assert (t.partition, t.offset, t.send_ms, t.request_ms) == (0, 42, 145, 150)
-    assert t.size == (None if variant == "no debug" else 287)
+    assert (t.correlation_id, t.customer_id, t.order_id) == ("c0ffee-17", "CUST-000004410", "ORD-5E7")
+    assert (t.partition, t.offset, t.send_ms, t.request_ms) == (0, 7305, 61, 88)
+    assert t.size == (None if variant == "no debug" else 913)
     assert t.accepted is True and t.outcome == "delivered"
 
 
