@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderflow.functions import json as J
 from orderflow.schemas import REQUIRED_FIELDS
 
 
@@ -159,3 +160,29 @@ def archive_validation_summary(judged_archive: DataFrame) -> DataFrame:
         F.count_distinct("order_id").alias("distinct_orders"),
         F.sum(F.col("n") - 1).cast("bigint").alias("duplicate_rows"),
     )
+
+
+def payload_field_profile(fielded: DataFrame) -> DataFrame:
+    """Every field and JSON type in the payloads, with how often and when it occurs.
+
+    ``fielded`` comes from ``contract.with_fields``. Keys of the event and of
+    the objects in its items count, once per record; a key repeated within one
+    object counts with its last value. ``in_contract`` marks the fields that
+    the order contract names.
+    """
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    json_type = lambda v: F.coalesce(
+        F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]),
+                         F.regexp_extract(J.vtype(v), "^[A-Z]+", 0)), F.lit("number"))
+    fields = lambda level, v: F.transform(
+        F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
+        lambda e: F.struct(F.lit(level).alias("level"), e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+    items = F.filter("_items", lambda x: F.coalesce(J.is_object(x), F.lit(False)))
+    found = F.concat(fields("event", F.col("_v")),
+                     F.coalesce(F.flatten(F.transform(items, lambda x: fields("item", x))), F.array()))
+    in_contract = F.when(F.col("level") == "event", F.col("field").isin(*REQUIRED_FIELDS)).otherwise(
+        F.col("field").isin("product_id", "quantity", "unit_price"))
+    each = fielded.filter("_obj").select("record_time", F.explode(F.array_distinct(found)).alias("f"))
+    return each.select("record_time", "f.*").groupBy("level", "field", "json_type").agg(
+        F.count(F.lit(1)).alias("records"), F.min("record_time").alias("first_seen"), F.max("record_time").alias("last_seen"),
+    ).select("level", "field", "json_type", "records", in_contract.alias("in_contract"), "first_seen", "last_seen")

@@ -355,16 +355,11 @@ def product_pairs(lines: DataFrame, total_orders: DataFrame | None = None,
     baskets = kept.groupBy("order_id").agg(
         F.array_sort(F.collect_list("product_id")).alias("p")
     ).filter(F.size("p") >= 2)
-    pairs = F.flatten(F.transform(
-        F.sequence(F.lit(0), F.size("p") - 2),
-        lambda i: F.transform(
-            F.slice("p", i + 2, F.size("p")),
-            lambda y: F.struct(F.element_at("p", i + 1).alias("product_a"), y.alias("product_b")),
-        ),
-    ))
+    # Two generators: pairs leave row by row, and no row holds all pairs of an order.
     counted = (
-        baskets.select(F.explode(pairs).alias("pair"))
-        .groupBy("pair.product_a", "pair.product_b")
+        baskets.select("p", F.posexplode("p").alias("at", "product_a"))
+        .select("product_a", F.explode(F.slice("p", F.col("at") + 2, F.size("p"))).alias("product_b"))
+        .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))
         .filter(F.col("orders") >= min_orders)
     )
@@ -423,3 +418,48 @@ def sales_report(orders: DataFrame, lines: DataFrame, by: str, top_k_groups: int
                    [F.col("revenue").desc(), F.col("group_value").asc_nulls_last()],
                    ["dimension", "group_value", "orders", "units", "revenue"])
     return ranked
+
+
+def repeated_order_suspects(orders: DataFrame, within_ms: int = 600_000) -> DataFrame:
+    """Orders that repeat an earlier one of the same customer, price and basket within ten minutes.
+
+    Baskets are equal when they hold the same lines equally often, in any
+    order. Each order is compared with the one right before it among its
+    equals. The basket is part of the shuffle key, as a digest, so a customer
+    with very many orders is spread over the tasks.
+    """
+    basket = F.sha2(F.to_json(F.sort_array("items")), 256)
+    alike = Window.partitionBy("customer_id", "price", "basket").orderBy("event_time", "order_id")
+    ranked = orders.select("order_id", "customer_id", "price", "event_time", basket.alias("basket")).select(
+        "order_id", F.lag("order_id").over(alike).alias("previous_order_id"), "customer_id", "price",
+        (F.unix_millis("event_time") - F.unix_millis(F.lag("event_time").over(alike))).alias("gap_ms"))
+    return ranked.filter(F.col("gap_ms") <= within_ms)
+
+
+def product_recommendations(lines: DataFrame, catalog: DataFrame, neighbours: int = 20,
+                            per_customer: int = 5) -> DataFrame:
+    """Active products a customer has not bought yet, by what is bought together with theirs.
+
+    Two products found in at least five common orders have a similarity: the
+    orders with both divided by the orders with either. A candidate's score
+    sums its similarity to each product of the customer that has it among its
+    most similar ones. Customers without candidates have no rows.
+    """
+    held = lines.groupBy("product_id").agg(F.count_distinct("order_id").alias("n"))
+    pairs = product_pairs(lines).select("product_a", "product_b", "orders")
+    sized = (pairs.join(held.toDF("product_a", "n_a"), "product_a")
+             .join(held.toDF("product_b", "n_b"), "product_b")
+             .withColumn("similarity", F.col("orders") / (F.col("n_a") + F.col("n_b") - F.col("orders"))))
+    both = sized.select(F.col("product_a").alias("bought"), F.col("product_b").alias("product_id"), "similarity").union(
+        sized.select("product_b", "product_a", "similarity"))
+    nearest = Window.partitionBy("bought").orderBy(F.desc("similarity"), "product_id")
+    near = both.withColumn("_n", F.row_number().over(nearest)).filter(F.col("_n") <= neighbours).drop("_n")
+    bought = lines.select("customer_id", F.col("product_id").alias("bought")).distinct()
+    scored = bought.join(near, "bought").groupBy("customer_id", "product_id").agg(
+        F.round(F.sum("similarity"), 6).alias("score"))
+    active = catalog.filter("is_active").select("product_id")
+    fresh = scored.join(active, "product_id", "left_semi").join(
+        bought.toDF("customer_id", "product_id"), ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
+    return fresh.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= per_customer).select(
+        "customer_id", "rank", "product_id", "score")

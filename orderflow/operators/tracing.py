@@ -8,7 +8,7 @@ matter, and a line shipped twice changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.functions import logs as L
@@ -43,6 +43,48 @@ def parse_producer_logs(lines: DataFrame, col: str = "value") -> DataFrame:
     return tag_lines(lines, col).filter(F.col("stage").isNotNull()).select(*PARSED_COLUMNS)
 
 
+def partial_traces(parsed: DataFrame, *more: Column) -> DataFrame:
+    """What some of the log lines say about each request: one row per correlation id.
+
+    All fields are maxima, so rows from other lines merge by :func:`merge_traces`.
+    """
+    s = F.col("stage")
+    of = lambda name, *stages: F.max(F.when(s.isin(*stages), F.col(name)))
+    return parsed.filter(F.col("correlation_id").isNotNull()).groupBy("correlation_id").agg(
+        F.max("order_id").alias("order_id"),
+        of("customer_id", "received").alias("customer_id"),
+        of("partition", "sent").alias("partition"),
+        of("offset", "sent").alias("offset"),
+        of("size", "preparing").alias("size"),
+        of("duration_ms", "created", "create_failed").alias("request_ms"),
+        of("duration_ms", "sent", "send_failed").alias("send_ms"),
+        *[F.max(s == F.lit(stage)).alias(f"_{stage}")
+          for stage in ("created", "sent", "create_failed", "send_failed")],
+        *more,
+    )
+
+
+def merge_traces(partial: DataFrame) -> DataFrame:
+    """One row per correlation id from partial rows of any number of batches."""
+    rest = [c for c in partial.columns if c not in ("correlation_id", "batch_id")]
+    return partial.groupBy("correlation_id").agg(*[F.max(c).alias(c) for c in rest])
+
+
+def finish_traces(merged: DataFrame, *more: str) -> DataFrame:
+    """Merged rows with ``accepted`` and ``outcome``, as :func:`trace_requests` defines them."""
+    outcome = (
+        F.when(F.col("_sent"), F.lit("delivered"))
+        .when(F.col("_create_failed"), F.lit("rejected"))
+        .when(F.col("_send_failed"), F.lit("send_failed"))
+        .otherwise(F.lit("pending"))
+    )
+    return merged.select(
+        "correlation_id", "order_id", "customer_id", "partition", "offset", "size", "request_ms",
+        "send_ms", F.coalesce("_created", F.lit(False)).alias("accepted"), outcome.alias("outcome"),
+        *more,
+    )
+
+
 def trace_requests(parsed: DataFrame, with_first_time: bool = False,
                    with_first_error: bool = False) -> DataFrame:
     """One row per correlation id with ids, position, sizes, durations and outcome.
@@ -53,40 +95,14 @@ def trace_requests(parsed: DataFrame, with_first_time: bool = False,
     line exists; accepted and ``send_failed`` is an order the client was told
     exists but that never reached the topic.
     """
-    s = F.col("stage")
-    has = lambda name: F.max(s == F.lit(name))
-    aggs = [
-        F.max("order_id").alias("order_id"),
-        F.max(F.when(s == "received", F.col("customer_id"))).alias("customer_id"),
-        F.max(F.when(s == "sent", F.col("partition"))).alias("partition"),
-        F.max(F.when(s == "sent", F.col("offset"))).alias("offset"),
-        F.max(F.when(s == "preparing", F.col("size"))).alias("size"),
-        F.max(F.when(s.isin("created", "create_failed"), F.col("duration_ms"))).alias("request_ms"),
-        F.max(F.when(s.isin("sent", "send_failed"), F.col("duration_ms"))).alias("send_ms"),
-        F.coalesce(has("created"), F.lit(False)).alias("accepted"),
-        has("sent").alias("_sent"), has("create_failed").alias("_cf"),
-        has("send_failed").alias("_sf"),
-    ]
+    more = {}
     if with_first_time:
-        aggs.append(F.min("log_time").alias("first_time"))
+        more["first_time"] = F.min("log_time")
     if with_first_error:
-        failed = s == F.lit("send_failed")
-        aggs.append(F.min_by(F.when(failed, F.col("error")),
-                             F.when(failed, F.struct("log_file", "line_no"))).alias("error"))
-    g = parsed.filter(F.col("correlation_id").isNotNull()).groupBy("correlation_id").agg(*aggs)
-    outcome = (
-        F.when(F.col("_sent"), F.lit("delivered"))
-        .when(F.col("_cf"), F.lit("rejected"))
-        .when(F.col("_sf"), F.lit("send_failed"))
-        .otherwise(F.lit("pending"))
-    )
-    cols = ["correlation_id", "order_id", "customer_id", "partition", "offset", "size",
-            "request_ms", "send_ms", "accepted", outcome.alias("outcome")]
-    if with_first_time:
-        cols.append("first_time")
-    if with_first_error:
-        cols.append("error")
-    return g.select(*cols)
+        failed = F.col("stage") == F.lit("send_failed")
+        more["error"] = F.min_by(F.when(failed, F.col("error")),
+                                 F.when(failed, F.struct("log_file", "line_no")))
+    return finish_traces(partial_traces(parsed, *[c.alias(n) for n, c in more.items()]), *more)
 
 
 def delivery_stats(traces: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -131,14 +147,13 @@ def _records_at(records: DataFrame) -> DataFrame:
     """One row per (partition, offset) of the order-created topic."""
     return records.filter(F.col("topic") == "order-created").groupBy("partition", "offset").agg(
         F.first("key").alias("record_key"), F.first("record_time").alias("record_time"),
-        F.first("value").alias("record_value"),
     )
 
 
 def reconcile_traces_with_topic(traces: DataFrame, records: DataFrame) -> DataFrame:
     """Delivered traces checked against the topic record at their partition and offset."""
     delivered = traces.filter(F.col("outcome") == "delivered")
-    at = _records_at(records).drop("record_value")
+    at = _records_at(records)
     j = delivered.join(at, ["partition", "offset"], "left")
     found = F.col("record_time").isNotNull() | F.col("record_key").isNotNull()
     return j.select(
@@ -157,14 +172,19 @@ def utf16_length(s) -> F.Column:
 
 
 def payload_size_audit(traces: DataFrame, records: DataFrame) -> DataFrame:
-    """Logged payload size against the stored record's UTF-16 and UTF-8 lengths."""
+    """Logged payload size against the stored record's UTF-16 and UTF-8 lengths.
+
+    Lengths are taken before the join, so no payload is shuffled.
+    """
     delivered = traces.filter((F.col("outcome") == "delivered") & F.col("size").isNotNull())
-    j = delivered.join(_records_at(records), ["partition", "offset"], "inner")
-    return j.select(
-        "correlation_id", F.col("size").alias("logged_size"),
-        utf16_length(F.col("record_value")).cast("bigint").alias("value_chars"),
-        F.octet_length("record_value").cast("bigint").alias("value_bytes"),
-    ).withColumn("matches", F.col("logged_size") == F.col("value_chars"))
+    stored = records.select(
+        "partition", "offset", utf16_length(F.col("value")).cast("bigint").alias("value_chars"),
+        F.octet_length("value").cast("bigint").alias("value_bytes"),
+    ).groupBy("partition", "offset").agg(
+        F.first("value_chars").alias("value_chars"), F.first("value_bytes").alias("value_bytes"))
+    return delivered.join(stored, ["partition", "offset"]).select(
+        "correlation_id", F.col("size").alias("logged_size"), "value_chars", "value_bytes",
+        (F.col("size") == F.col("value_chars")).alias("matches"))
 
 
 def request_outcomes_hourly(traces_with_time: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from orderflow.operators import validate as V
 from orderflow.plans import common
 from orderflow.plans.topic import read_order_archive
 from orderflow.session import work_dir
-from orderflow.sinks.tables import upsert_by_key
+from orderflow.sinks.tables import keep_best, load_batch, loaded
 from orderflow.sources.topic import RECORD_COLUMNS
 
 
@@ -23,21 +23,17 @@ def topic_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.typed_history_rows(common.judged(spark, base_dir), "topic")
 
 
-def merge_order_history(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                        buckets: int = 16) -> DataFrame:
+def merge_order_history(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the history table from the archive, then merge the topic into it by order id.
 
-    Each merge keeps, per order id, the row first in merge priority, so
-    merging the same rows again (or in another order) changes nothing. The
-    table is partitioned by a hash bucket of the order id, so a merge
-    rewrites only the buckets its rows touch.
+    Each source is one batch of the table, and the row first in merge priority
+    is kept per order id, so merging the same rows again (or in another order)
+    changes nothing and no merge rewrites what is already there.
     """
     path = out_dir or work_dir(spark, "merge_order_history")
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias("bucket")
-    for rows in (archive_rows(spark, base_dir), topic_rows(spark, base_dir)):
-        upsert_by_key(spark, rows.select("*", bucket), path, ["order_id"], H.merge_order(),
-                      ["bucket"])
-    return spark.read.parquet(path).select(*H.HISTORY_COLUMNS)
+    load_batch(archive_rows(spark, base_dir), path, "archive")
+    load_batch(topic_rows(spark, base_dir), path, "topic")
+    return keep_best(loaded(spark, path), ["order_id"], H.merge_order()).select(*H.HISTORY_COLUMNS)
 
 
 def history_daily_metrics(spark: SparkSession, base_dir: str) -> DataFrame:

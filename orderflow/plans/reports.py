@@ -120,3 +120,18 @@ def sales_report(spark: SparkSession, base_dir: str, by: str = "category",
         CU.fact_orders(cur), CU.explode_order_items(cur), by, top_k,
         customers=common.profiles(spark, base_dir), products=common.catalog(spark, base_dir),
     )
+
+
+def repeated_order_suspects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders that were probably submitted twice, each with the order it repeats."""
+    return R.repeated_order_suspects(common.curated(spark, base_dir))
+
+
+def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Up to five products for each customer, from what is bought together.
+
+    The order lines feed several joins, so they are written once and read back.
+    """
+    path = work_dir(spark, "product_recommendations")
+    replace_table(common.lines(spark, base_dir).select("order_id", "customer_id", "product_id"), path)
+    return R.product_recommendations(spark.read.parquet(path), common.catalog(spark, base_dir))

@@ -129,3 +129,8 @@ def archive_validation_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     archive = read_order_archive(spark, base_dir)
     judged = V.judge(archive.select(*RECORD_COLUMNS, "order_id"))
     return Q.archive_validation_summary(judged)
+
+
+def payload_field_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types in the topic's payloads, to spot drift from the contract."""
+    return Q.payload_field_profile(C.with_fields(common.records(spark, base_dir).select("value", "record_time")))

@@ -3,14 +3,15 @@
 A full rebuild is written beside the target and takes its place by renaming
 when it is complete, so a rerun leaves the same rows, and a run that fails
 leaves the old table as it was. The replaced version stays beside the target
-as ``<name>.before-<id>``; whoever owns the folder decides when to drop it. Every table folder written here carries a ``_orderflow_table``
-marker (Spark's readers skip names starting with ``_``); replacing or
-merging into a non-empty folder without it raises, so data this library did
-not write is never replaced. Incremental loads replace rows by key: the incoming rows and the
-target's rows of the same partitions are merged, one row per key survives,
-and only those partitions are rewritten (dynamic partition overwrite). The
-merged result is checkpointed under the shared folder first, which cuts its
-lineage to the target before the target is rewritten.
+as ``<name>.before-<id>``; whoever owns the folder decides when to drop it.
+Every table folder written here carries a ``_orderflow_table`` marker (Spark's
+readers skip names starting with ``_``); replacing or adding to a non-empty
+folder without it raises, so data this library did not write is never replaced.
+
+Incremental loads add each batch to the table as a folder of its own and leave
+all other rows unwritten. Readers take the complete folders and keep one row
+per key, so a load that broke off is not seen, and loading a batch again
+changes nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +21,6 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.session import ensure_checkpoint_dir
-
-
 MARKER = "_orderflow_table"
 
 
@@ -72,16 +70,6 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")) or (
-        fs.exists(p) and len(fs.listStatus(p)) > 0
-    )
-
-
 def keep_best(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """One row per key: the row with the least ``order``, by grouped ``min_by``."""
     cols = [c for c in df.columns if c not in keys]
@@ -89,30 +77,30 @@ def keep_best(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     return df.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 
-def upsert_by_key(spark: SparkSession, incoming: DataFrame, path: str, keys: list[str],
-                  order: list[Column], partition_by: list[str], format: str = "parquet") -> str:
-    """Merge ``incoming`` into the table at ``path``, one row per key.
+def load_batch(df: DataFrame, path: str, batch: str) -> None:
+    """Add ``df`` to the table at ``path`` as the rows of ``batch``, in place of an earlier load of it.
 
-    For each key the row with the least ``order`` wins, whether it was in the
-    table or arrives now, so merging the same rows again changes nothing and
-    the result does not depend on the order of merges. ``partition_by`` must
-    be a function of the key (such as a hash bucket of it), so that all rows
-    of one key live in one partition.
+    The rows go to a new folder, which counts from the moment its marker is
+    there. Earlier loads of the batch stay on disk and are no longer read.
     """
-    columns = incoming.columns
+    spark = df.sparkSession
     guard_target(spark, path)
-    if not table_exists(spark, path):
-        merged = keep_best(incoming, keys, order).select(*columns)
-        return replace_table(merged, path, partition_by, format)
-    ensure_checkpoint_dir(spark)
-    # The schema is given, as a first batch without rows leaves no file to infer it from.
-    current = spark.read.format(format).schema(incoming.schema).load(path).select(*columns)
-    touched = incoming.select(*partition_by).distinct()
-    affected = current.join(touched, partition_by, "left_semi")
-    merged = keep_best(affected.unionByName(incoming), keys, order).select(*columns)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").format(format)
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).save(path))
     mark_table(spark, path)
-    return path
+    folder = f"{path}/{batch}.{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    mark_table(spark, folder)
+
+
+def loaded(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the last complete load of every batch; None before the first one."""
+    fs, pattern, _ = _fs(spark, f"{path}/*.*/{MARKER}")
+    newest = {}
+    for mark in sorted(fs.globStatus(pattern) or [], key=lambda m: m.getModificationTime()):
+        folder = mark.getPath().getParent()
+        newest[folder.getName().rpartition(".")[0]] = folder.toString()
+    return spark.read.parquet(*newest.values()) if newest else None
+
+
+def compact(spark: SparkSession, path: str, to: str, keys: list[str], order: list[Column]) -> None:
+    """Write the merged rows of a table with many small batches as the first batch of a new table."""
+    load_batch(keep_best(loaded(spark, path), keys, order), to, "compacted")

@@ -37,3 +37,13 @@ def read_order_files(spark: SparkSession, path: str, format: str = "jsonl") -> D
         F.lit(None).cast("bigint").alias("offset"), key.alias("key"), "value",
         F.lit(None).cast("timestamp").alias("record_time"),
     )
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """One row per line of whole files given as ``file_name`` and ``content``.
+
+    A line ends with a line feed, a carriage return or both. Lines without
+    anything but spaces and tabs give no row; all others stay as they are.
+    """
+    lines = files.select("file_name", F.explode(F.split("content", "\r\n|\n|\r")).alias("value"))
+    return lines.filter(F.col("value").rlike("[^ \t]"))

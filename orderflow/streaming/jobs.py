@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.operators import curate as CU
 from orderflow.operators import intake as I
 from orderflow.operators import tracing as T
 from orderflow.operators import validate as V
 from orderflow.schemas import LOG_DDL, RECORD_DDL, REQUEST_DDL
-from orderflow.session import configure, ensure_checkpoint_dir, work_dir
-from orderflow.sinks.tables import replace_table
+from orderflow.session import configure, work_dir
+from orderflow.sinks.tables import keep_best, loaded
 from orderflow.sources.tables import table_path
 from orderflow.streaming import operators as SO
 from orderflow.streaming.runtime import LateRows, read_stream, run
@@ -50,24 +51,22 @@ def stream_topic_landing(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/landed").select(*RECORD_STREAM_COLUMNS, "record_date")
 
 
-CURATED_STREAM_COLUMNS = ["partition", "offset", "order_id", "customer_id", "price",
-                          "event_time", "order_date", "item_count"]
-
-
 def stream_curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                          max_files: int | None = None) -> DataFrame:
-    """Validate records as they arrive: typed orders to one sink, rejected records to another.
+    """Validate records as they arrive: typed orders on one side, rejected records on the other.
 
-    Each sink is a file sink with its own checkpoint, so each record lands
-    exactly once in exactly one of them, also across restarts.
+    One stream parses each record once and writes ``<out>/judged``, partitioned
+    by ``is_valid``, so each record lands exactly once on exactly one side, also
+    across restarts. The ``is_valid=false`` folder is the quarantine.
     """
     root = out_dir or work_dir(spark, "stream_curate_orders")
-    records = _records_stream(spark, base_dir, max_files)
-    curated = SO.curated_records(records).select(*CURATED_STREAM_COLUMNS)
-    rejected = V.quarantine_orders(V.judge(records))[1]
-    run(_file_sink(curated, f"{root}/orders", f"{root}/_checkpoint_orders"))
-    run(_file_sink(rejected, f"{root}/quarantine", f"{root}/_checkpoint_quarantine"))
-    return spark.read.parquet(f"{root}/orders").select(*CURATED_STREAM_COLUMNS)
+    judged = V.judge(_records_stream(spark, base_dir, max_files)).select(
+        *RECORD_STREAM_COLUMNS, "violations", "is_valid", *CU.typed_event_columns(F.col("is_valid")))
+    run(_file_sink(judged, f"{root}/judged", f"{root}/_checkpoint", ["is_valid"]))
+    valid = spark.read.schema(judged.schema).parquet(f"{root}/judged").filter("is_valid")
+    event_time = F.timestamp_millis("timestamp")
+    return valid.select("partition", "offset", "order_id", "customer_id", "price", event_time.alias("event_time"),
+                        F.to_date(event_time).alias("order_date"), F.size("items").alias("item_count"))
 
 
 def _deduped(spark: SparkSession, base_dir: str, delay: str,
@@ -103,13 +102,13 @@ def stream_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None
     lives in the checkpoint, so a restart does not count twice.
     """
     root = out_dir or work_dir(spark, "stream_daily_metrics")
-    ensure_checkpoint_dir(spark)
     metrics = SO.windowed_daily_metrics(_deduped(spark, base_dir, delay, max_files))
     writer = (metrics.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(SO.merge_metrics_batch(f"{root}/metrics")))
+              .foreachBatch(SO.load_micro_batch(f"{root}/metrics")))
     run(writer, spark=spark)
-    return spark.read.parquet(f"{root}/metrics").select("order_date", "order_count", "revenue")
+    latest = keep_best(loaded(spark, f"{root}/metrics"), ["order_date"], [-F.col("batch_id")])
+    return latest.select("order_date", "order_count", "revenue")
 
 
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "event_time", "item_count",
@@ -118,15 +117,20 @@ FACT_COLUMNS = ["order_id", "customer_id", "order_date", "event_time", "item_cou
 
 def stream_fact_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                        max_files: int | None = None) -> DataFrame:
-    """Merge each micro-batch of curated records into the order fact table by order id."""
+    """Merge each micro-batch of curated records into the order fact table by order id.
+
+    Per order id the copy with the lowest event timestamp, then lowest value
+    text, wins, so replaying a batch or changing batch boundaries gives the
+    same table. A micro-batch writes its own rows only.
+    """
     root = out_dir or work_dir(spark, "stream_fact_upsert")
-    ensure_checkpoint_dir(spark)
     curated = SO.curated_records(_records_stream(spark, base_dir, max_files))
     writer = (curated.writeStream.outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(SO.merge_facts_batch(f"{root}/fact_orders")))
+              .foreachBatch(SO.load_micro_batch(f"{root}/fact_orders")))
     run(writer)
-    return spark.read.parquet(f"{root}/fact_orders").select(*FACT_COLUMNS)
+    orders = loaded(spark, f"{root}/fact_orders")
+    return keep_best(orders, ["order_id"], [F.col("timestamp"), F.col("value")]).select(*FACT_COLUMNS)
 
 
 def stream_order_intake(requests: DataFrame, target: str, checkpoint: str,
@@ -162,21 +166,18 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
 
 
 def stream_request_traces(spark: SparkSession, base_dir: str, out_dir: str | None = None,
-                          timeout_ms: int = 600_000) -> DataFrame:
-    """Assemble request traces from shipped log lines, emitting each once complete."""
+                          max_files: int | None = None) -> DataFrame:
+    """Assemble request traces from log lines as they are shipped, one row per request.
+
+    Each micro-batch reduces its own lines to one partial row per request.
+    Every field of a trace is a maximum over its lines, so the partial rows
+    merge to the same traces for any batch boundaries. A request that never
+    finishes is in the result too, as ``pending``, and later lines complete it.
+    """
     configure(spark)
     root = out_dir or work_dir(spark, "stream_request_traces")
-    lines = read_stream(spark, table_path(base_dir, "producer_logs"), LOG_DDL)
-    traces = SO.stream_traces(T.parse_producer_logs(lines), timeout_ms)
-    # Timeouts are checked when lines arrive: without this, a run over the
-    # available data would keep scheduling empty batches for waiting traces.
-    key = "spark.sql.streaming.noDataMicroBatches.enabled"
-    before = spark.conf.get(key, "true")
-    spark.conf.set(key, "false")
-    try:
-        run(_file_sink(traces, f"{root}/traces", f"{root}/_checkpoint"), spark=spark)
-    finally:
-        spark.conf.set(key, before)
-    return spark.read.parquet(f"{root}/traces")
-
-
+    lines = read_stream(spark, table_path(base_dir, "producer_logs"), LOG_DDL, max_files_per_trigger=max_files)
+    load = SO.load_micro_batch(f"{root}/traces")
+    run(T.parse_producer_logs(lines).writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+        .foreachBatch(lambda batch, batch_id: load(T.partial_traces(batch), batch_id)))
+    return T.finish_traces(T.merge_traces(loaded(spark, f"{root}/traces")))

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderflow.operators import curate as CU
 from orderflow.operators import validate as V
-from orderflow.sinks.tables import keep_best, upsert_by_key
+from orderflow.sinks.tables import load_batch
 from orderflow.sources.topic import RECORD_COLUMNS
 
 AMOUNT = "decimal(38,2)"
 
-# The pandas functions below run in Python workers. Pickling this module's
-# functions by value lets them run on executors without installing the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def curated_records(records: DataFrame) -> DataFrame:
     """Each valid record curated on its own (no deduplication), with its position and merge keys."""
@@ -59,120 +49,13 @@ def windowed_daily_metrics(deduped: DataFrame) -> DataFrame:
     return g.select(F.to_date("window.start").alias("order_date"), "order_count", "revenue")
 
 
-def merge_metrics_batch(path: str):
-    """A ``foreachBatch`` function upserting window rows by day; a later batch wins."""
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).withColumn(
-            "month", F.date_format("order_date", "yyyy-MM"))
-        upsert_by_key(batch.sparkSession, rows, path, ["order_date"],
-                      [-F.col("batch_id")], ["month"])
-
-    return merge
-
+def load_micro_batch(path: str):
+    """A ``foreachBatch`` function adding each micro-batch to the table at ``path``, with its ``batch_id``.
 
-def merge_facts_batch(path: str, buckets: int = 16):
-    """A ``foreachBatch`` function merging curated records into the fact table by order id.
-
-    Per order id the copy with the lowest event timestamp, then lowest value
-    text, wins, so replaying a batch or changing batch boundaries gives the
-    same table.
+    A replayed micro-batch takes the place of its first load.
     """
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn(
-            "bucket", F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int"))
-        best = keep_best(rows.drop("partition", "offset"), ["order_id"],
-                         [F.col("timestamp"), F.col("value")])
-        upsert_by_key(batch.sparkSession, best, path, ["order_id"],
-                      [F.col("timestamp"), F.col("value")], ["bucket"])
-
-    return merge
-
-
-TRACE_SCHEMA = (
-    "correlation_id string, order_id string, customer_id string, partition int, offset bigint, "
-    "size bigint, request_ms bigint, send_ms bigint, accepted boolean, outcome string, "
-    "complete boolean"
-)
-TRACE_STATE_SCHEMA = (
-    "order_id string, customer_id string, partition int, offset bigint, size bigint, "
-    "request_ms bigint, send_ms bigint, created boolean, sent boolean, create_failed boolean, "
-    "send_failed boolean"
-)
-_STATE_FIELDS = ["order_id", "customer_id", "partition", "offset", "size", "request_ms",
-                 "send_ms", "created", "sent", "create_failed", "send_failed"]
-
-
-def _first(series: pd.Series):
-    s = series.dropna()
-    return None if s.empty else s.iloc[0]
-
-
-def assemble_traces(timeout_ms: int):
-    """An ``applyInPandasWithState`` function building one trace per correlation id.
-
-    A trace is emitted as soon as it is complete (sent and created, a
-    create failure, or created and a send failure) and its state is removed.
-    Otherwise it waits; after ``timeout_ms`` of processing time without new
-    lines it is emitted as it stands (usually ``pending``).
-    """
-
-    def emit(key, st, complete):
-        outcome = ("delivered" if st["sent"] else "rejected" if st["create_failed"]
-                   else "send_failed" if st["send_failed"] else "pending")
-        row = {"correlation_id": key, **{k: st[k] for k in _STATE_FIELDS[:7]},
-               "accepted": bool(st["created"]), "outcome": outcome, "complete": complete}
-        return pd.DataFrame([row])
-
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        (cid,) = key
-        if state.hasTimedOut:
-            st = dict(zip(_STATE_FIELDS, state.get))
-            state.remove()
-            yield emit(cid, st, False)
-            return
-        st = dict(zip(_STATE_FIELDS, state.get)) if state.exists else {
-            k: (False if k in ("created", "sent", "create_failed", "send_failed") else None)
-            for k in _STATE_FIELDS}
-        for pdf in batches:
-            stage = pdf["stage"]
-            for name in ("created", "sent", "create_failed", "send_failed"):
-                st[name] = bool(st[name]) or bool((stage == name).any())
-            picks = {
-                "order_id": pdf["order_id"],
-                "customer_id": pdf.loc[stage == "received", "customer_id"],
-                "partition": pdf.loc[stage == "sent", "partition"],
-                "offset": pdf.loc[stage == "sent", "offset"],
-                "size": pdf.loc[stage == "preparing", "size"],
-                "request_ms": pdf.loc[stage.isin(["created", "create_failed"]), "duration_ms"],
-                "send_ms": pdf.loc[stage.isin(["sent", "send_failed"]), "duration_ms"],
-            }
-            for name, values in picks.items():
-                if st[name] is None:
-                    v = _first(values)
-                    if v is not None:
-                        st[name] = str(v) if name in ("order_id", "customer_id") else int(v)
-        complete = st["create_failed"] or (st["created"] and (st["sent"] or st["send_failed"]))
-        if complete:
-            state.remove()
-            yield emit(cid, st, True)
-        else:
-            state.update(tuple(st[k] for k in _STATE_FIELDS))
-            state.setTimeoutDuration(timeout_ms)
-
-    return step
-
-
-def stream_traces(parsed_lines: DataFrame, timeout_ms: int = 600_000) -> DataFrame:
-    """Traces assembled continuously from parsed log lines, one row per correlation id."""
-    lines = parsed_lines.filter(F.col("correlation_id").isNotNull()).select(
-        "correlation_id", "stage", "order_id", "customer_id", "size", "partition", "offset",
-        "duration_ms",
-    )
-    return lines.groupBy("correlation_id").applyInPandasWithState(
-        assemble_traces(timeout_ms), TRACE_SCHEMA, TRACE_STATE_SCHEMA, "append",
-        GroupStateTimeout.ProcessingTimeTimeout,
-    )
-
+    def load(batch: DataFrame, batch_id: int) -> None:
+        load_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, str(batch_id))
 
+    return load

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from orderflow.operators import reports as R
-from orderflow.plans import common
+from orderflow.plans import common, topic
 from orderflow.streaming import jobs
 
 T0 = 1704067200000  # 2024-01-01T00:00:00Z in epoch milliseconds
@@ -106,7 +106,7 @@ def test_landing_and_curation_exactly_once(spark, scratch):
     assert landed.select("partition", "offset").distinct().count() == landed.count()
     cur_out = os.path.join(scratch, "cur")
     curated = jobs.stream_curate_orders(spark, folder, cur_out, max_files=1)
-    rejected = spark.read.parquet(f"{cur_out}/quarantine")
+    rejected = topic.quarantine_table(spark, cur_out)
     assert curated.count() + rejected.count() == landed.count()
 
 
@@ -121,14 +121,9 @@ def test_intake_stream_equals_batch(spark, sf0001, scratch):
 
 def test_request_traces_stream(spark, sf0001, scratch):
     from orderflow.plans import tracing
-    got = {r.correlation_id: r for r in
-           jobs.stream_request_traces(spark, sf0001, os.path.join(scratch, "t")).collect()}
-    want = {r.correlation_id: r for r in tracing.trace_requests(spark, sf0001).collect()}
-    assert got and set(got) <= set(want)
-    for cid, r in got.items():
-        w = want[cid]
-        assert (r.outcome, r.order_id, r.partition, r.offset, r.send_ms) == (
-            w.outcome, w.order_id, w.partition, w.offset, w.send_ms)
-    complete = {c for c, w in want.items() if w.outcome in ("delivered", "rejected")
-                or (w.outcome == "send_failed" and w.accepted)}
-    assert complete <= set(got)
+    lines = spark.read.parquet(f"{sf0001}/producer_logs.parquet").repartition(3)
+    lines.write.parquet(os.path.join(scratch, "in", "producer_logs.parquet"))
+    want = sorted(map(str, tracing.trace_requests(spark, sf0001).collect()))
+    for files in (None, 1):
+        got = jobs.stream_request_traces(spark, os.path.join(scratch, "in"), os.path.join(scratch, f"t{files}"), files)
+        assert sorted(map(str, got.collect())) == want

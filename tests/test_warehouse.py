@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import history as H
 from orderflow.plans import common, history, warehouse
-from orderflow.sinks.tables import upsert_by_key
+from orderflow.sinks.tables import compact, keep_best, load_batch, loaded
 from orderflow.sinks.warehouse import read_warehouse_table
 
 
@@ -34,20 +34,20 @@ def test_warehouse_load_is_repeatable(spark, sf0001, scratch):
 def test_history_merge_is_idempotent_and_order_free(spark, sf0001, scratch):
     a = history.archive_rows(spark, sf0001)
     t = history.topic_rows(spark, sf0001)
-    bucket = F.pmod(F.xxhash64("order_id"), F.lit(4)).cast("int").alias("bucket")
     paths = {}
     for name, order in {"archive_first": (a, t), "topic_first": (t, a)}.items():
         path = os.path.join(scratch, name)
-        for rows in order:
-            upsert_by_key(spark, rows.select("*", bucket), path, ["order_id"], H.merge_order(),
-                          ["bucket"])
+        for i, rows in enumerate(order):
+            load_batch(rows, path, str(i))
         paths[name] = path
-    read = lambda p: sorted(spark.read.parquet(p).select(*H.HISTORY_COLUMNS).collect())
+    read = lambda p: sorted(keep_best(loaded(spark, p), ["order_id"], H.merge_order()).select(*H.HISTORY_COLUMNS).collect())
     assert read(paths["archive_first"]) == read(paths["topic_first"])
     before = read(paths["archive_first"])
-    upsert_by_key(spark, t.select("*", bucket), paths["archive_first"], ["order_id"],
-                  H.merge_order(), ["bucket"])
+    load_batch(t, paths["archive_first"], "again")
     assert read(paths["archive_first"]) == before
+    compact(spark, paths["archive_first"], os.path.join(scratch, "small"), ["order_id"], H.merge_order())
+    assert loaded(spark, os.path.join(scratch, "small")).count() == len(before)
+    assert read(os.path.join(scratch, "small")) == before
     merged = history.merge_order_history(spark, sf0001, os.path.join(scratch, "job"))
     assert sorted(merged.collect()) == before
     daily = history.history_daily_metrics(spark, sf0001).agg(
