@@ -1,4 +1,4 @@
-"""Log parsing and trace assembly, against the documented sample lines and brute force."""
+"""Log parsing and trace assembly, against made-up log lines and brute force."""
 
 from __future__ import annotations
 
