@@ -25,42 +25,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from orderflow.llm.common import stored, words
+from orderflow.llm.common import stored
 
 BLOCK = 1 << 16
 CACHE = 500_000
-PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 class Encoder:
     """Encodes texts word by word and remembers the ids of words.
 
-    For a tokenizer that lower-cases, drops white space and never joins across
-    it, this gives the ids of the whole text. Punctuation at the end of a word
-    is always a token of its own there, so it is looked up apart.
+    For a tokenizer that drops white space and never joins across it, this gives
+    the ids of the whole text. Words are looked up as they stand: capitals and
+    the marks around a word can decide its ids, as in ``<|endoftext|>`` or ``”.``.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {b"": b""}
+        self.known: dict[bytes, bytes] = {}
 
     def learn(self, tokens: set[bytes]) -> None:
         new = [t for t in tokens if t not in self.known]
         if len(self.known) + len(new) > CACHE:
-            self.known, new = {b"": b""}, list(tokens)
-        stems = [t.rstrip(PUNCTUATION) for t in new]
-        parts = {*stems, *(t[len(s) :] for t, s in zip(new, stems))} - self.known.keys() if len(new) > len(self.known) else {
-            p for t, s in zip(new, stems) for p in (s, t[len(s) :]) if p not in self.known}
-        parts = list(parts)
-        for part, found in zip(parts, self.tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
-        for token, stem in zip(new, stems):
-            self.known[token] = self.known[stem] + self.known[token[len(stem) :]]
+            self.known, new = {}, list(tokens)
+        for token, found in zip(new, self.tokenizer.encode_batch_fast([t.decode() for t in new], add_special_tokens=False)):
+            self.known[token] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         for i in range(0, len(texts), 256):
-            split = [words(t) for t in texts[i : i + 256]]
+            split = [t.encode().split() if t else [] for t in texts[i : i + 256]]
             self.learn(set().union(*split))
             for own in split:
                 yield b"".join(map(self.known.__getitem__, own))

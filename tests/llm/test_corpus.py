@@ -157,6 +157,10 @@ def test_repeated_passages_are_found_at_their_places(spark):
 
 def test_token_files_round_trip(spark, docs, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: marks that stand together, and markers written out in a text.
+    odd = ["He said “yes”.", "«oui».", "wait…?", "5€.", "One <|endoftext|> two <|startoftext|>.", "<|EndOfText|>", "It'S ÉTÉ's…!"]
+    rows = [*rows, *((200 + i, t, None, None, None, None, None) for i, t in enumerate(odd))]
+    docs = spark.createDataFrame(rows, SCHEMA)
     got = tokens.read_tokens(tokens.write_tokens(docs, scratch, path, 1)).orderBy("start").collect()
     whole, start = Tokenizer.from_file(path), 0
     want = Counter()
