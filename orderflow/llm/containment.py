@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.llm.common import ROW_HASH, ROW_ID, keyed, shingle_hashes, stored, words
@@ -51,7 +52,7 @@ def size_class(count: int) -> int:
 
 
 def item_keys(items: DataFrame) -> DataFrame:
-    """``item_id``, ``step`` (size class), ``item`` (normal text) and ``keys`` of every item with a shingle."""
+    """``item_id``, ``step`` (size class), ``item`` (distinct shingle hashes) and ``keys`` of every item with a shingle."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -61,11 +62,11 @@ def item_keys(items: DataFrame) -> DataFrame:
                 if hashes := np.fromiter(shingle_hashes(tokens, SHINGLE), np.uint64).tolist():
                     step, zero = size_class(len(hashes)), np.zeros(1, int)
                     keys = signatures(np.array(hashes, np.uint64), zero, zero, zero, step)[0]
-                    rows.append({"item_id": item, "step": step, "item": b" ".join(tokens).decode(), "keys": keys.view(np.int64).tolist()})
+                    rows.append({"item_id": item, "step": step, "item": np.unique(np.array(hashes, np.uint64)).view(np.int64).tolist(), "keys": keys.view(np.int64).tolist()})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    schema = pa.schema({"item_id": pa.int64(), "step": pa.int64(), "item": pa.string(), "keys": pa.list_(pa.int64())})
-    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, step long, item string, keys array<long>")
+    schema = pa.schema({"item_id": pa.int64(), "step": pa.int64(), "item": pa.list_(pa.int64()), "keys": pa.list_(pa.int64())})
+    return items.select(F.col("item_id").cast("long"), "text").mapInArrow(run, "item_id long, step long, item array<long>, keys array<long>")
 
 
 def key_filter(keys: DataFrame) -> np.ndarray:
@@ -78,71 +79,74 @@ def key_filter(keys: DataFrame) -> np.ndarray:
     return bits
 
 
-def _shingles(text: str) -> Column:
-    """The distinct shingles of a text in normal form, as Spark expression."""
-    return F.expr(f"array_distinct(transform(sequence(0, size(split({text}, ' ')) - {SHINGLE}), "
-                  f"i -> array_join(slice(split({text}, ' '), i + 1, {SHINGLE}), ' ')))")
+def passes(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys have their bit set in a map of ``key_filter``."""
+    slots = keys >> np.uint64(64 - FILTER_BITS)
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
     """Pairs of a document and an item of which it contains at least ``least``.
 
     Containment is the share of the item's distinct five-word shingles that occur
-    in one window of the document. Items fall into classes by size; for each
+    anywhere in the document, in one piece or in several. Items fall into classes by size; for each
     class the whole document is cut into overlapping windows of two to four times
     an item, so that MinHash compares texts of like size, however long the
-    document. A window is a candidate if one of its least hashes is that of an
-    item; candidates are verified by their exact shingles.
+    document. A document is a candidate if one of the least hashes of any window
+    is that of an item; candidates are verified by the shingles of the whole
+    document, as 64-bit hashes.
 
     ``items`` has ``item_id`` and ``text`` and may be of any size: tasks get only
-    a bit map of fixed size that tells which windows can match, and these are
-    then joined to the items. Returns the columns of ``docs`` without ``text``,
+    two bit maps of fixed size that tell which windows can match and which
+    shingles occur in items, and what passes is then joined to the items. Returns the columns of ``docs`` without ``text``,
     ``item_id`` and ``containment``. Null texts and texts under five words have
     no shingles and match nothing. Empty tables give no pairs.
     """
     rest = [c for c in docs.columns if c not in ("text", "item_id", "containment")]
     known = stored(item_keys(items), "items")
     wanted = known.select("item_id", "step", F.explode("keys").alias("key"))
-    bits = docs.sparkSession.sparkContext.broadcast(key_filter(wanted))
+    context = docs.sparkSession.sparkContext
+    bits = context.broadcast(key_filter(wanted))
+    parts = context.broadcast(key_filter(known.select(F.explode("item").alias("key"))))
     steps = sorted(r["step"] for r in known.select("step").distinct().collect())
 
-    def candidates(batch: pa.RecordBatch, rows: list[int], tokens: list[list[bytes]], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def candidates(batch: pa.RecordBatch, rows: list[int], hashes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         every, lengths = np.concatenate(hashes), np.array([len(h) for h in hashes])
+        hits = defaultdict(list)
         for step in steps:
-            starts, first, last, run, place = windows(lengths, step)
+            starts, first, last, run, _ = windows(lengths, step)
             keys = signatures(every, starts, first, last, step)
-            slots = keys >> np.uint64(64 - FILTER_BITS)
-            hits = (bits.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
-            if len(found := np.flatnonzero(hits.any(axis=1))):
-                part = batch.take(pa.array([rows[r] for r in run[found]]))
-                text = [b" ".join(tokens[run[w]][place[w] : place[w] + 2 * step + SHINGLE - 1]).decode() for w in found]
-                yield pa.RecordBatch.from_arrays(
-                    [*(part[c] for c in rest), pa.array(text), pa.array([keys[w][hits[w]].view(np.int64).tolist() for w in found], pa.list_(pa.int64()))],
-                    [*rest, "__window", "__keys"])
+            hit = passes(bits.value, keys)
+            for w in np.flatnonzero(hit.any(axis=1)):
+                hits[run[w]].append(keys[w][hit[w]])
+        if hits:
+            part = batch.take(pa.array([rows[r] for r in hits]))
+            found = [np.unique(np.concatenate(k)).view(np.int64) for k in hits.values()]
+            own = [np.unique(hashes[r][passes(parts.value, hashes[r])]).view(np.int64) for r in hits]
+            yield pa.RecordBatch.from_arrays(
+                [*(part[c] for c in rest), pa.array(own, pa.list_(pa.int64())), pa.array(found, pa.list_(pa.int64()))], [*rest, "__shingles", "__keys"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, tokens, hashes, size = [], [], [], 0
+            rows, hashes, size = [], [], 0
             for row, text in enumerate(batch["text"]):
                 own = words(text.as_py())
                 if len(own) >= SHINGLE:
                     rows.append(row)
-                    tokens.append(own)
                     hashes.append(np.fromiter(shingle_hashes(own, SHINGLE), np.uint64, len(own) - SHINGLE + 1))
                     size += len(own)
                 if size > CHUNK:
-                    yield from candidates(batch, rows, tokens, hashes)
-                    rows, tokens, hashes, size = [], [], [], 0
+                    yield from candidates(batch, rows, hashes)
+                    rows, hashes, size = [], [], 0
             if rows:
-                yield from candidates(batch, rows, tokens, hashes)
+                yield from candidates(batch, rows, hashes)
 
-    schema = docs.select(*rest, F.lit("").alias("__window"), F.array(F.lit(0).cast("long")).alias("__keys")).schema
+    schema = docs.select(*rest, *(F.array(F.lit(0).cast("long")).alias(c) for c in ("__shingles", "__keys"))).schema
     found = docs.select(*rest, "text").mapInArrow(run, schema).withColumn("__at", F.monotonically_increasing_id())
-    found = stored(found, "windows")
+    found = stored(found, "candidates")
     pairs = found.select("__at", F.explode("__keys").alias("key")).join(wanted, "key").select("__at", "item_id").distinct()
     texts = pairs.join(found.drop("__keys"), "__at").join(known.select("item_id", "item"), "item_id")
-    item = _shingles("item")
-    share = F.size(F.array_intersect(item, _shingles("__window"))) / F.size(item)
+    share = F.size(F.array_intersect("item", "__shingles")) / F.size("item")
     checked = texts.select(*rest, "item_id", share.alias("containment")).where(F.col("containment") >= least)
     return checked.groupBy(*rest, "item_id").agg(F.max("containment").alias("containment"))
 

@@ -144,6 +144,16 @@ def test_contained_items_match_brute_force(spark, docs, rows):
     assert containment.drop_containing(docs, table.limit(0)).count() == len(rows)
 
 
+def test_items_in_several_pieces_are_contained(spark):
+    item, gap = prose(800, 36).split(), prose(801, 400).split()
+    texts = {i: " ".join([*gap[:i], *item[:18], *gap[i : 60 + 2 * i], *item[18:], *gap[-50:]]) for i in range(32)}
+    found = containment.contained_items(spark.createDataFrame([*texts.items()], "doc_id long, text string"),
+                                        spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+    shingles = lambda w: {tuple(w[i : i + 5]) for i in range(len(w) - 4)}
+    want = {i: len(shingles(item) & shingles(t.split())) / len(shingles(item)) for i, t in texts.items()}
+    assert min(want.values()) >= 0.8 and {r.doc_id: r.containment for r in found} == pytest.approx(want)
+
+
 def test_repeated_passages_are_found_at_their_places(spark):
     shared, texts = prose(700, 60), {i: prose(600 + i, 80) for i in range(30)}
     for i, at in ((3, 0), (8, 37), (20, 80)):
