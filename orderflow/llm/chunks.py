@@ -1,7 +1,8 @@
 """Passages that repeat across documents, by content-defined chunks.
 
 A gear hash rolls over the text. A chunk ends where the hash at the end of a word
-is the least within ``REACH`` bytes to either side. That depends on the bytes
+is the least within ``REACH`` bytes to either side. Where no space is within
+``GAP`` bytes, as in Chinese, Japanese or Thai, each character counts as a word. That depends on the bytes
 around it alone, so chunks fall into step again after any insertion, and a
 shared passage gives the same chunks wherever it stands.
 """
@@ -28,14 +29,21 @@ GEAR[0] = 0
 
 
 def cuts(data: np.ndarray) -> np.ndarray:
-    """Where chunks end: after spaces whose hash of the last 16 bytes is the least nearby."""
+    """Where chunks end: after spaces, or characters far from any, whose hash of the last 16 bytes is the least nearby."""
     rolled = GEAR[data]
     for span in (1, 2, 4, 8):
         rolled[span:] += rolled[:-span] << np.uint32(span)
     ends = np.flatnonzero(data == 32)
+    before = np.r_[-GAP - 1, ends[:-1]]
+    far = np.flatnonzero(ends - before > 2 * GAP + 1)
+    if len(far):
+        inner = np.concatenate([np.arange(before[i] + GAP + 1, ends[i] - GAP) for i in far])
+        ends = np.sort(np.r_[ends, inner[data[inner + 1] & 0xC0 != 0x80]])
     value, least = rolled[ends], np.ones(len(ends), bool)
-    for step in range(1, REACH // 2 + 1):
+    for step in range(1, REACH + 1):
         near = ends[step:] - ends[:-step] <= REACH
+        if not near.any():
+            break
         lower, higher = value[:-step] < value[step:], value[:-step] > value[step:]
         least[step:] &= ~(near & lower)
         least[:-step] &= ~(near & higher)
@@ -109,7 +117,11 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 64) -> DataFrame:
                 keys = np.array(found, np.uint64)
                 slots = keys >> np.uint64(64 - FILTER_BITS)
                 hit = np.flatnonzero(bits.value[slots >> np.uint64(6)] >> (slots & np.uint64(63)) & np.uint64(1))
-                parts.append((np.full(len(hit), row), np.array(starts)[hit], np.array(ends)[hit], keys[hit].view(np.int64)))
+                if len(hit):
+                    # A text that repeats one chunk without end sends it once.
+                    new = np.r_[True, (np.diff(hit) > 1) | (keys[hit[1:]] != keys[hit[:-1]])]
+                    last = hit[np.r_[new[1:], True]]
+                    parts.append((np.full(len(last), row), np.array(starts)[hit[new]], np.array(ends)[last], keys[last].view(np.int64)))
             if parts:
                 at, *columns = map(np.concatenate, zip(*parts))
                 some = batch.select(own).take(pa.array(at))

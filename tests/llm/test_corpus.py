@@ -165,6 +165,18 @@ def test_repeated_passages_are_found_at_their_places(spark):
     assert all(texts[r.doc_id].encode()[r.start : r.end].strip() in shared.encode() for r in found)
 
 
+def test_repeated_passages_are_found_without_spaces(spark):
+    # Random Chinese characters, made up for the test.
+    han = lambda seed, n: "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=n)))
+    shared, texts = han(1, 200), {i: han(10 + i, 300) for i in range(10)}
+    for i, at in ((2, 0), (5, 111), (7, 300)):
+        texts[i] = texts[i][:at] + shared + texts[i][at:]
+    found = chunks.repeated_passages(spark.createDataFrame([*texts.items()], "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {2, 5, 7} and {r.first_id for r in found} == {2}
+    passages = [texts[r.doc_id].encode()[r.start : r.end].decode() for r in found]
+    assert all(p in shared and len(p) > 120 for p in passages)
+
+
 def test_token_files_round_trip(spark, docs, rows, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # Made up for the test: marks that stand together, and markers written out in a text.
