@@ -1,22 +1,21 @@
 """Language-model scores by prediction by partial matching over bytes.
 
-The model predicts each byte of a word from up to ``ORDER`` bytes before it,
-back to the start of the word. Where a context never saw the byte, an escape
-leads to the next shorter one, without the symbols that the longer one has
-already ruled out. As contexts end at the start of a word, a word costs the same
-wherever it stands: the trie is built from word counts, each distinct word is
-priced once, and documents add up their words.
+The model predicts each byte of a text from up to ``ORDER`` bytes before it, across
+words, back to the start of the text. Where a context never saw the byte, an
+escape leads to the next shorter one, without the symbols that the longer one has
+already ruled out. Tasks count contexts in slices of texts first; the trie is
+then split by context, and each part prices its distinct events once.
 """
 
 from __future__ import annotations
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,11 +24,11 @@ from orderflow.llm.common import stored, words
 ORDER = 6
 #: The end of a text, as a word that no text contains.
 END = b"\n"
-#: Bytes that can follow: all but white space, and the ends of word and text.
+#: Bytes that can follow: all but white space, a single space, and the end of the text.
 ALPHABET = 252
 PACK_BYTES = 16 << 20
-BLOCK_WORDS = 60_000
-SHARDS = 64
+SLICE = 4 << 20
+SHARDS = 256
 
 
 def packs(docs: DataFrame) -> DataFrame:
@@ -63,27 +62,56 @@ def packs(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "held_out", "text").mapInArrow(run, schema)
 
 
-def events(tokens: list[bytes], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """What a model of order ``ORDER`` has to predict in these words.
+def running(token: np.ndarray, known: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The texts of a pack one after another, each with its end, and their lengths."""
+    text = np.frombuffer(b" ".join(map(known.__getitem__, token.tolist())), np.uint8)
+    end = text == END[0]
+    beside = np.zeros(len(text), bool)
+    beside[1:] |= end[:-1]
+    beside[:-1] |= end[1:]
+    text = text[~(beside & (text == 32))]
+    return text, np.diff(np.flatnonzero(text == END[0]), prepend=-1)
 
-    An event is a context and the byte after it, as one number. Returns the
-    distinct events ordered by shard and number, how often each occurs, the
-    place of every byte's event among them, and where each word's bytes start.
+
+def events(text: np.ndarray, lengths: np.ndarray, learnt: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """What a model of order ``ORDER`` has to predict, for each slice of the texts.
+
+    An event is a context and the byte after it, as one number. Gives the distinct
+    events ordered by shard and number, how often each occurs in texts to learn
+    from, the place of every byte's event among them, and each byte's text. Before
+    a text stands the end of another.
     """
-    lead = bytes(ORDER - 1) + b" "
-    text = np.frombuffer(b"".join(lead + t + b" " for t in tokens), np.uint8).astype(np.uint64)
-    lengths = np.array([len(t) + 1 for t in tokens])
-    starts = np.cumsum(lengths) - lengths
-    at = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(tokens) + 1) * ORDER, lengths)
-    key = text[at]
-    for back in range(1, ORDER + 1):
-        key |= text[at - back] << np.uint64(8 * back)
-    found, place = np.unique(key, return_inverse=True)
-    order = np.argsort(shard(found), kind="stable")
-    rank = np.empty_like(order)
-    rank[order] = np.arange(len(order))
-    place = rank[place]
-    return found[order], np.bincount(place, np.repeat(counts, lengths), len(found)), place, starts
+    doc = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
+    place_of = lambda a: np.arange(a, min(a + SLICE, len(text))) + (doc[a : a + SLICE].astype(np.int64) + 1) * ORDER
+    led = np.zeros(len(text) + ORDER * len(lengths), np.uint8)
+    for a in range(0, len(text), SLICE):
+        led[place_of(a)] = text[a : a + SLICE]
+    led[np.cumsum(lengths) - lengths + np.arange(1, len(lengths) + 1) * ORDER - 1] = END[0]
+    for a in range(0, len(text), SLICE):
+        at, own = place_of(a), doc[a : a + SLICE]
+        key = led[at].astype(np.uint64)
+        for back in range(1, ORDER + 1):
+            key |= led[at - back].astype(np.uint64) << np.uint64(8 * back)
+        found, place = np.unique(key, return_inverse=True)
+        order = np.argsort(shard(found), kind="stable")
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        place = rank[place]
+        yield found[order], np.bincount(place, learnt[own], len(found)), place, own
+
+
+def squeeze(keys: np.ndarray) -> bytes:
+    """Ascending numbers in little space: the bytes of their differences, by rank."""
+    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+
+
+def expand(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def counts_of(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint32)
 
 
 def shard(keys: np.ndarray) -> np.ndarray:
@@ -132,51 +160,67 @@ def prices(keys: np.ndarray, seen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return result
 
 
-def price_words(counted: DataFrame) -> DataFrame:
-    """Add ``log_p``, the word's log10 probability, to a table with ``word`` and ``n``, its training count.
+def merged(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct events of all parts and their counts, holding few parts at a time."""
+    keys, seen, size = [np.zeros(0, np.uint64)], [np.zeros(0)], 0
 
-    Blocks of words send each part of the trie their distinct events, packed
-    into one row; the part answers with the events' prices in the same order.
+    def fold() -> None:
+        found, place = np.unique(np.concatenate(keys), return_inverse=True)
+        keys[:], seen[:] = [found], [np.bincount(place, np.concatenate(seen), len(found))]
+
+    for own, n in parts:
+        keys.append(own)
+        seen.append(n)
+        size += len(own)
+        if size > max(1 << 20, len(keys[0])):
+            fold()
+            size = 0
+    fold()
+    return keys[0], seen[0]
+
+
+def price_events(numbered: DataFrame) -> DataFrame:
+    """``pack``, ``part`` and ``logs``: log10 of the probability of each distinct event of the packs' slices.
+
+    Slices send each shard of the trie their distinct events, packed into one
+    row; the shard answers with the events' prices in the same order.
     """
-    blocks = max(1, math.ceil(counted.count() / BLOCK_WORDS))
-    rows = counted.withColumn("block", F.pmod(F.xxhash64("word"), F.lit(blocks)))
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                pack, held, token, known = (batch[c][row].as_py() for c in ("pack", "held_out", "tokens", "words"))
+                text, lengths = running(np.frombuffer(token, np.uint32), known)
+                for i, (keys, n, _, _) in enumerate(events(text, lengths, ~np.array(held, bool))):
+                    ends = np.searchsorted(shard(keys), np.arange(SHARDS + 1))
+                    own = [(s, slice(ends[s], ends[s + 1])) for s in range(SHARDS) if ends[s] < ends[s + 1]]
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([pack] * len(own), pa.int64()), pa.array([i * SHARDS + s for s, _ in own], pa.int64()), pa.array([s for s, _ in own], pa.int64()),
+                        pa.array([squeeze(keys[at]) for _, at in own]), pa.array([zstandard.compress(n[at].astype(np.uint32).tobytes(), 1) for _, at in own])],
+                        ["pack", "part", "shard", "keys", "n"])
+
+    asked = stored(numbered.select("pack", "held_out", "tokens", "words").mapInArrow(ask, "pack long, part long, shard long, keys binary, n binary"), "ppm-events")
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << 16)
         for batch in batches:
-            if batch.num_rows:
-                keys, n, _, _ = events(batch["word"].to_pylist(), batch["n"].to_numpy())
-                total += np.bincount((keys & np.uint64(0xFFFF)).astype(np.int64), n, 1 << 16)
+            for keys, n in zip(batch["keys"], batch["n"]):
+                total += np.bincount((expand(keys.as_py()) & np.uint64(0xFFFF)).astype(np.int64), counts_of(n.as_py()), 1 << 16)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["pair", "n"])
 
     # Two bytes have 65,536 values, so this table has a fixed size.
-    found = counted.mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    found = asked.select("keys", "n").mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(1 << 16)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
 
-    def ask(group: pa.Table) -> pa.Table:
-        keys, n, _, _ = events(group["word"].to_pylist(), group["n"].to_numpy())
-        ends = np.searchsorted(shard(keys), np.arange(SHARDS + 1))
-        parts = [s for s in range(SHARDS) if ends[s] < ends[s + 1]]
-        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(parts), pa.int64()), "shard": pa.array(parts, pa.int64()),
-                         "keys": [keys[ends[s] : ends[s + 1]].tobytes() for s in parts], "n": [n[ends[s] : ends[s + 1]].tobytes() for s in parts]})
-
     def answer(group: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(k, np.uint64) for k in group["keys"].to_pylist()]
-        keys, place = np.unique(np.concatenate(asked), return_inverse=True)
-        seen = np.bincount(place, np.concatenate([np.frombuffer(n) for n in group["n"].to_pylist()]), len(keys))
-        logs = np.split(prices(keys, seen, pairs)[place], np.cumsum([len(k) for k in asked])[:-1])
-        return pa.table({"block": group["block"], "shard": group["shard"], "logs": [x.tobytes() for x in logs]})
-
-    def total(group: pa.Table, answers: pa.Table) -> pa.Table:
-        _, _, place, starts = events(group["word"].to_pylist(), group["n"].to_numpy())
-        logs = np.concatenate([np.frombuffer(x) for x in answers.sort_by("shard")["logs"].to_pylist()])
-        return pa.table({"word": group["word"], "n": group["n"], "log_p": np.add.reduceat(logs[place], starts)})
+        keys, seen = merged((expand(k.as_py()), counts_of(n.as_py())) for k, n in zip(group["keys"], group["n"]))
+        logs = prices(keys, seen, pairs).astype(np.float32)
+        own = [zstandard.compress(logs[np.searchsorted(keys, expand(k.as_py()))].tobytes(), 1) for k in group["keys"]]
+        return pa.table({"pack": group["pack"], "part": group["part"], "logs": pa.array(own, pa.binary())})
 
-    asked = rows.groupBy("block").applyInArrow(ask, "block long, shard long, keys binary, n binary")
-    answered = asked.groupBy("shard").applyInArrow(answer, "block long, shard long, logs binary")
-    return rows.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(total, "word binary, n long, log_p double")
+    return asked.groupBy("shard").applyInArrow(answer, "pack long, part long, logs binary")
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -193,21 +237,25 @@ def score(docs: DataFrame) -> DataFrame:
         "pack", F.monotonically_increasing_id()), "ppm-packs")
     listed = numbered.select("pack", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("pack", "at", "w.words", "w.counts")
     counted = stored(listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "ppm-words")
-    priced = price_words(counted)
     tokens, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    back = listed.drop("counts").join(priced, F.col("words") == F.col("word")).select(
-        F.col("pack").alias("in_pack"), "at", "n", F.col("log_p").cast("float").alias("log_p"))
+    back = listed.drop("counts").join(counted, F.col("words") == F.col("word")).select(
+        F.col("pack").alias("in_pack"), "at", "n", F.lit(None).cast("binary").alias("logs")).union(
+        price_events(numbered).select("pack", "part", F.lit(None).cast("long"), "logs"))
 
     def run(group: pa.Table, found: pa.Table) -> pa.Table:
         row, found = group.to_pylist()[0], found.sort_by("at")
+        logs = iter(found["logs"].drop_null())
         token = np.frombuffer(row["tokens"], np.uint32)
         starts = np.cumsum(row["sizes"]) - row["sizes"]
-        n, log_p = found["n"].to_numpy(), found["log_p"].to_numpy().astype(float)
+        n, total = found["n"].drop_null().to_numpy(), np.zeros(len(starts))
+        for keys, _, place, doc in events(*running(token, row["words"]), np.zeros(len(starts))):
+            parts = [np.frombuffer(zstandard.decompress(next(logs).as_py()), np.float32) for _ in np.unique(shard(keys))]
+            total += np.bincount(doc, np.concatenate(parts)[place], len(starts))
         add = lambda values: np.add.reduceat(values[token], starts)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": pa.array(row["sizes"], pa.int64()),
             "n_known": add((n > 0).astype(np.int64)), "train_tokens": np.full(len(starts), tokens, np.int64),
-            "base_score": add(np.log10((n + 1) / (tokens + kinds + 1))), "score": add(log_p)})
+            "base_score": add(np.log10((n + 1) / (tokens + kinds + 1))), "score": total})
 
-    return numbered.select("pack", "doc_ids", "held_out", "sizes", "tokens").groupBy("pack").cogroup(back.groupBy("in_pack")).applyInArrow(
+    return numbered.select("pack", "doc_ids", "held_out", "sizes", "tokens", "words").groupBy("pack").cogroup(back.groupBy("in_pack")).applyInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

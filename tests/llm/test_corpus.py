@@ -196,20 +196,22 @@ def test_token_files_round_trip(spark, docs, rows, scratch):
     assert [r.doc_id or -1 for r in got] == sorted(r.doc_id or -1 for r in got)
 
 
-def test_word_prices_match_a_plain_trie(spark):
-    counts = {b"abra": 3, b"abc": 2, b"cab": 1, b"abracadabra": 2, ppm.END: 2, b"xyz": 0, b"abz": 0}
+def test_text_scores_match_a_plain_trie(spark):
+    texts = ["abra abc cab", "abracadabra abra", "Abc  abra\ncab", "", None, "cab abc abra", "xyz abz", "abra abc", "é abc"]
+    held = [False] * 5 + [True] * 4
+    lead = bytes(ppm.ORDER - 1) + ppm.END
+    plain = [lead + b" ".join(words(t)) + ppm.END for t in texts]
     trie = defaultdict(Counter)
-    for word, n in counts.items():
-        text = b" " + word + b" "
-        for i in range(1, len(text)):
-            for order in range(min(ppm.ORDER, i) + 1):
-                trie[text[i - order : i]][text[i]] += n
-
-    def price(word):
-        text, total = b" " + word + b" ", 0.0
-        for i in range(1, len(text)):
+    for text, out in zip(plain, held):
+        for i in range(len(lead), len(text)):
+            for order in range(ppm.ORDER + 1):
+                trie[text[i - order : i]][text[i]] += not out
+
+    def price(text):
+        total = 0.0
+        for i in range(len(lead), len(text)):
             out = set()
-            for order in range(min(ppm.ORDER, i), -1, -1):
+            for order in range(ppm.ORDER, -1, -1):
                 seen = {b: n for b, n in trie[text[i - order : i]].items() if n and b not in out}
                 if text[i] in seen:
                     total += math.log10((seen[text[i]] - 0.5) / sum(seen.values()))
@@ -221,8 +223,17 @@ def test_word_prices_match_a_plain_trie(spark):
                 total -= math.log10(ppm.ALPHABET - len(out))
         return total
 
-    table = spark.createDataFrame([(bytearray(w), n) for w, n in counts.items()], "word binary, n long")
-    assert {bytes(r.word): r.log_p for r in ppm.price_words(table).collect()} == pytest.approx({w: price(w) for w in counts})
+    table = spark.createDataFrame([*zip(range(9), held, texts)], "doc_id long, held_out boolean, text string")
+    got = {r.doc_id: r.score for r in ppm.score(table).collect()}
+    assert got == pytest.approx({i: price(t) for i, t in enumerate(plain)}, rel=1e-5)
+
+
+def test_text_scores_depend_on_word_order(spark):
+    known = prose(900, 200).split()
+    texts = [" ".join(known), " ".join(known), " ".join(random.Random(1).sample(known, 200))]
+    table = spark.createDataFrame([(i, i > 0, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    got = {r.doc_id: r.score for r in ppm.score(table).collect()}
+    assert got[1] > got[2] + 10
 
 
 def test_language_model_counts_and_base(spark, docs, rows):
