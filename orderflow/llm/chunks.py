@@ -89,7 +89,9 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 64) -> DataFrame:
     repeated chunk. A passage is a run of repeated chunks of at least
     ``least_bytes``; shorter ones are phrases, or chance. At its ends it can lack
     the parts of a chunk that were cut off by different neighbours. Null and
-    empty texts have no passages. Repeats within one document don't count.
+    empty texts have no passages. Repeats within one document don't count. Rows are
+    one document only if they are equal in id and text, so texts without an id, or
+    under one id, are compared too; ``first_id`` is null if no such document has one.
 
     Digests are counted first. A bit map of fixed size, with the repeated ones,
     then lets tasks drop most chunks before they are joined, so a line that a
@@ -102,11 +104,14 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 64) -> DataFrame:
         for batch in batches:
             found = [(row, np.unique(np.array(keys, np.uint64))) for row, _, _, keys in chunk_texts(batch["text"].to_pylist())]
             if found:
-                ids = np.repeat(batch[ROW_ID].to_numpy()[[row for row, _ in found]], [len(keys) for _, keys in found])
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([k for _, k in found]).view(np.int64)), pa.array(ids)], ["key", "id"])
-
-    seen = rows.select(ROW_ID, "text").mapInArrow(digests, "key long, id long").groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-    repeated = stored(seen.where("low < high").select("key", F.col("low").alias("first_id")), "chunks")
+                at = pa.array(np.repeat([row for row, _ in found], [len(keys) for _, keys in found]))
+                keys = pa.array(np.concatenate([k for _, k in found]).view(np.int64))
+                yield pa.RecordBatch.from_arrays([keys, batch["doc_id"].take(at), batch[ROW_HASH].take(at)], ["key", "id", "row"])
+
+    texts = rows.select(F.col("doc_id").cast("long"), ROW_HASH, "text")
+    seen = texts.mapInArrow(digests, "key long, id long, row long").groupBy("key").agg(
+        F.min("id").alias("first_id"), F.min("row").alias("low"), F.max("row").alias("high"))
+    repeated = stored(seen.where("low < high").select("key", "first_id"), "chunks")
     bits = docs.sparkSession.sparkContext.broadcast(key_filter(repeated))
     own = [*rest, ROW_ID, ROW_HASH]
 

@@ -165,6 +165,14 @@ def test_repeated_passages_are_found_at_their_places(spark):
     assert all(texts[r.doc_id].encode()[r.start : r.end].strip() in shared.encode() for r in found)
 
 
+def test_repeated_passages_need_no_unique_ids(spark):
+    shared = prose(700, 60)
+    rows = [(i, f"{prose(610 + n, 40)} {part} {prose(650 + n, 40)}") for n, (i, part) in enumerate(
+        [(None, shared), (None, shared), (4, prose(701, 60)), (4, prose(701, 60)), (5, prose(702, 60))])]
+    found = chunks.repeated_passages(spark.createDataFrame([*rows, rows[4]], "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.first_id or 0) for r in found) == [(0, 0), (0, 0), (4, 4), (4, 4)]
+
+
 def test_repeated_passages_are_found_without_spaces(spark):
     # Random Chinese characters, made up for the test.
     han = lambda seed, n: "".join(map(chr, random.Random(seed).choices(range(0x4E00, 0x9000), k=n)))
