@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.llm import chunks, containment, hamming, language, mixing, ppm, sharding, simhash, tokens, toxicity
+from orderflow.llm import (
+    chunks, containment, hamming, infilling, language, maintext, mixing, phrases, ppm, sharding, simhash, tokens, toxicity,
+)
 from orderflow.llm.common import stored, text_bytes
 from orderflow.session import work_dir
 from orderflow.sources.tables import read_table
@@ -90,3 +92,20 @@ def page_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Language of every web page, with the documents as examples."""
     pages = read_table(spark, base_dir, "pages", ["page_id", "url", "html"])
     return language.identify(pages, read_table(spark, base_dir, "documents", ["text", "lang"]))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language among phrases that occur 100 times or more."""
+    return phrases.collocations(read_table(spark, base_dir, "documents", ["lang", "text"]))
+
+
+def infilling_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Digests of all documents in fill-in-the-middle form, and of the texts restored from it."""
+    made = infilling.fill_in_middle(read_table(spark, base_dir, "documents", ["doc_id", "text"]).select("doc_id", "text"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return maintext.extract(read_table(spark, base_dir, "pages", ["page_id", "url", "html"]))
