@@ -91,14 +91,20 @@ def load_batch(df: DataFrame, path: str, batch: str) -> None:
     mark_table(spark, folder)
 
 
-def loaded(spark: SparkSession, path: str) -> DataFrame | None:
-    """All rows of the last complete load of every batch; None before the first one."""
+def complete_loads(spark: SparkSession, path: str) -> dict[str, str]:
+    """The folder with the last complete load of every batch."""
     fs, pattern, _ = _fs(spark, f"{path}/*.*/{MARKER}")
     newest = {}
     for mark in sorted(fs.globStatus(pattern) or [], key=lambda m: m.getModificationTime()):
         folder = mark.getPath().getParent()
         newest[folder.getName().rpartition(".")[0]] = folder.toString()
-    return spark.read.parquet(*newest.values()) if newest else None
+    return newest
+
+
+def loaded(spark: SparkSession, path: str) -> DataFrame | None:
+    """All rows of the last complete load of every batch; None before the first one."""
+    folders = complete_loads(spark, path).values()
+    return spark.read.parquet(*folders) if folders else None
 
 
 def compact(spark: SparkSession, path: str, to: str, keys: list[str], order: list[Column]) -> None:

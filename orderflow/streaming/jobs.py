@@ -20,6 +20,7 @@ from orderflow.session import configure, work_dir
 from orderflow.sinks.tables import keep_best, loaded
 from orderflow.sources.tables import table_path
 from orderflow.streaming import operators as SO
+from orderflow.streaming.requests import RequestLog
 from orderflow.streaming.runtime import LateRows, read_stream, run
 
 RECORD_STREAM_COLUMNS = ["topic", "partition", "offset", "key", "value", "record_time"]
@@ -165,19 +166,38 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     return spark.read.parquet(f"{root}/topic").select("topic", "key", "value")
 
 
+def _follow_requests(spark: SparkSession, base_dir: str, root: str, max_files: int | None, alerts: bool) -> RequestLog:
+    configure(spark)
+    lines = read_stream(spark, table_path(base_dir, "producer_logs"), LOG_DDL, max_files_per_trigger=max_files)
+    log = RequestLog(spark, root)
+    run(T.parse_producer_logs(lines).writeStream.option("checkpointLocation", f"{root}/_checkpoint")
+        .foreachBatch(log.add_and_alert if alerts else log.add))
+    return log
+
+
 def stream_request_traces(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                           max_files: int | None = None) -> DataFrame:
-    """Assemble request traces from log lines as they are shipped, one row per request.
+    """Assemble request traces from log lines as they are shipped, writing each once it is complete.
 
-    Each micro-batch reduces its own lines to one partial row per request.
-    Every field of a trace is a maximum over its lines, so the partial rows
-    merge to the same traces for any batch boundaries. A request that never
-    finishes is in the result too, as ``pending``, and later lines complete it.
+    Each micro-batch adds the requests it completes to ``<out>/requests``. Those
+    that don't complete within two minutes of log time are added as they are.
+    Returns all traces, with those still open as ``pending``; for any batch
+    boundaries they equal the traces of the whole log.
     """
-    configure(spark)
     root = out_dir or work_dir(spark, "stream_request_traces")
-    lines = read_stream(spark, table_path(base_dir, "producer_logs"), LOG_DDL, max_files_per_trigger=max_files)
-    load = SO.load_micro_batch(f"{root}/traces")
-    run(T.parse_producer_logs(lines).writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-        .foreachBatch(lambda batch, batch_id: load(T.partial_traces(batch), batch_id)))
-    return T.finish_traces(T.merge_traces(loaded(spark, f"{root}/traces")))
+    return T.finish_traces(_follow_requests(spark, base_dir, root, max_files, alerts=False).requests())
+
+
+def stream_undelivered_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Alert for each order that the client was told exists, but whose event wasn't confirmed as sent.
+
+    A failed send raises its alert at once, a missing confirmation after two
+    minutes of log time or when the input ends. Alerts are added to
+    ``<out>/alerts``, each once. Returns those that stand: a confirmation that
+    comes later withdraws its alert.
+    """
+    root = out_dir or work_dir(spark, "stream_undelivered_orders")
+    log = _follow_requests(spark, base_dir, root, max_files, alerts=True)
+    log.alert_rest()
+    return log.undelivered()
