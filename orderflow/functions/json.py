@@ -19,12 +19,16 @@ def parse(text: Column) -> Column:
 
     Spark's parser stops at the end of the first document. Inside an array with
     an end mark, anything after it breaks the array or comes before the mark.
+    The mark is a digest of the text, so no text can hold its own.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"~end"]')))
-    whole = F.transform(F.array(wrapped), lambda w: F.when(
-        (F.try_variant_get(w, "$[1]", "string") == F.lit("~end")) & F.try_variant_get(w, "$[2]", "variant").isNull(),
-        F.variant_get(w, "$[0]", "variant")))
-    return F.element_at(whole, 1)
+    def document(pair: Column) -> Column:
+        whole = (F.try_variant_get(pair["json"], "$[1]", "string") == pair["mark"]) & F.try_variant_get(pair["json"], "$[2]", "variant").isNull()
+        return F.when(whole, F.variant_get(pair["json"], "$[0]", "variant"))
+
+    # A lambda's argument is computed once, however often it is used.
+    marked = F.transform(F.array(F.when(text.contains("~end"), F.md5(text)).otherwise("~end")), lambda mark: F.struct(
+        mark.alias("mark"), F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))).alias("json")))
+    return F.element_at(F.transform(marked, document), 1)
 
 
 def field(v: Column, name: str) -> Column:

@@ -36,11 +36,11 @@ LOG_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)Z?
 
 
 def stage(line: Column) -> Column:
-    """The stage whose phrase the line contains, or NULL."""
+    """The stage whose phrase comes first in the line, or NULL; an error text may quote other messages."""
+    phrase = F.regexp_extract(line, "|".join(p for _, p in STAGE_PHRASES), 0)
     expr = None
-    for name, phrase in STAGE_PHRASES:
-        cond = line.contains(phrase)
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    for name, own in STAGE_PHRASES:
+        expr = F.when(phrase == own, name) if expr is None else expr.when(phrase == own, name)
     return expr
 
 
@@ -50,7 +50,7 @@ def _extract(line: Column, pattern: str) -> Column:
 
 def _rest_of_line(line: Column, name: str) -> Column:
     """What follows ``name: `` to the end of the line, which may be empty; NULL when absent."""
-    return F.when(line.contains(f"{name}: "), F.regexp_extract(line, rf"{name}: (.*)$", 1))
+    return F.when(line.contains(f"{name}: "), F.regexp_extract(line, rf"(?s){name}: (.*)", 1))
 
 
 def log_time(line: Column) -> Column:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderflow.functions import json as J
 from orderflow.sources.archive import archive_as_records
 from orderflow.sources.tables import spread
 
@@ -30,7 +31,7 @@ def read_order_files(spark: SparkSession, path: str, format: str = "jsonl") -> D
     key = F.when(F.col("_t") == F.lit("STRING"),
                  F.variant_get(F.col("_k"), "$", "string"))
     keyed = lines.select(
-        "value", F.variant_get(F.try_parse_json("value"), "$.order_id", "variant").alias("_k")
+        "value", F.try_variant_get(J.parse(F.col("value")), "$.order_id", "variant").alias("_k")
     ).select("value", "_k", F.schema_of_variant("_k").alias("_t"))
     return keyed.select(
         F.lit("order-files").alias("topic"), F.lit(None).cast("int").alias("partition"),

@@ -8,6 +8,8 @@ the same ``out_dir`` to resume from the checkpoints.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,17 +82,15 @@ def stream_order_dedupe(spark: SparkSession, base_dir: str, out_dir: str | None
                         max_files: int | None = None, delay: str = "10 minutes") -> DataFrame:
     """Valid orders with redelivered ids dropped under a 10-minute event-time watermark.
 
-    The number of rows dropped as late is added to ``<out>/late_rows``, one row
-    for each batch; a restarted run adds its own batches.
+    The number of rows dropped as late is added to ``<out>/late_rows`` after each
+    batch (read it with ``runtime.late_rows``); a restarted run adds its own batches.
     """
     root = out_dir or work_dir(spark, "stream_order_dedupe")
     deduped = _deduped(spark, base_dir, delay, max_files).select(
         "order_id", "customer_id", "price", "event_time")
-    with LateRows(spark) as late:
-        run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint"), spark=spark)
-    counts = spark.createDataFrame(list(late.by_batch.items()),
-                                   "batch bigint, rows_dropped_by_watermark bigint")
-    counts.coalesce(1).write.mode("append").parquet(f"{root}/late_rows")
+    name = f"order-dedupe-{uuid.uuid4().hex}"
+    with LateRows(spark, f"{root}/late_rows", name):
+        run(_file_sink(deduped, f"{root}/orders", f"{root}/_checkpoint").queryName(name), spark=spark)
     return spark.read.parquet(f"{root}/orders")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
@@ -66,34 +67,47 @@ def run(writer: DataStreamWriter, available_now: bool = True, spark: SparkSessio
 
 
 class LateRows(StreamingQueryListener):
-    """Counts the rows that a query's stateful operators drop as late, over all its batches.
+    """Writes how many rows a query's stateful operators drop as late, batch by batch.
 
-    A query keeps only its latest progress reports, so they are counted as they
-    come. Use as a context around the query's run.
+    A query keeps only its latest progress reports, so each is written as it
+    comes, to the table at ``path``. Reports of other queries in the session are
+    skipped: ``name`` is the name of the query to follow. Use as a context around
+    the query's run.
     """
 
-    def __init__(self, spark: SparkSession):
-        self.spark, self.by_batch, self.ended = spark, {}, threading.Event()
+    def __init__(self, spark: SparkSession, path: str, name: str):
+        self.spark, self.path, self.name, self.ended, self.run_id = spark, path, name, threading.Event(), None
 
     def __enter__(self) -> LateRows:
         self.spark.streams.addListener(self)
         return self
 
     def __exit__(self, *error) -> None:
-        # Reports arrive in order, so after the end none is missing.
-        self.ended.wait(60)
+        # Reports arrive in order, so after the end none is missing. A query that never started sends none.
+        if self.run_id or not any(error):
+            self.ended.wait(60)
         self.spark.streams.removeListener(self)
 
     def onQueryStarted(self, event) -> None:
-        pass
+        if event.name == self.name:
+            self.run_id = event.runId
 
     def onQueryIdle(self, event) -> None:
         pass
 
     def onQueryProgress(self, event) -> None:
-        dropped = sum(op.numRowsDroppedByWatermark for op in event.progress.stateOperators)
-        batch = event.progress.batchId
-        self.by_batch[batch] = max(dropped, self.by_batch.get(batch, 0))
+        progress = event.progress
+        if progress.runId == self.run_id:
+            dropped = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+            counts = self.spark.range(1).select(F.lit(progress.batchId).cast("long").alias("batch"),
+                                                F.lit(dropped).cast("long").alias("rows_dropped_by_watermark"))
+            counts.write.mode("append").parquet(self.path)
 
     def onQueryTerminated(self, event) -> None:
-        self.ended.set()
+        if event.runId == self.run_id:
+            self.ended.set()
+
+
+def late_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows dropped as late in each batch; of several reports on a batch the greatest counts."""
+    return spark.read.parquet(path).groupBy("batch").agg(F.max("rows_dropped_by_watermark").alias("rows_dropped_by_watermark"))

@@ -14,33 +14,40 @@ from orderflow.operators import curate as CU
 from orderflow.sources.topic import decoded_columns
 from orderflow.functions import contract as C
 
-# Request bodies are made up for the test; some are deliberately malformed.
-R1 = ('{"customer_id": "CUST-000004410", "items": [{"product_id": "SKU-100071", "quantity": 2, '
-      '"unit_price": 3.25}, {"product_id": "SKU-100902", "quantity": 4, "unit_price": 8.75}], '
-      '"price": 41.5}')
-R2 = ('{"customer_id": "CUST-000004410", "items": [{"product_id": "SKU-100071", "quantity": 2, '
-      '"unit_price": 3.25}], "price": 6.5}')
 WHEN = dt.datetime(2024, 1, 1, 12, 0, 0)
 
+
+def body(customer='"  Ångström & Co. "', items='[{"unit_price": 0.7, "quantity": 3, "product_id": "lamp"}]', price="2.1", more=""):
+    """A request body; made up for the test, and malformed where a part given is."""
+    return f'{{"price": {price}, "items": {items}, "customer_id": {customer}{more}}}'
+
+
 BODIES = {
-    "web:1": R2,
-    "web:2": R1,
-    "own-ids": R2[:-1] + ', "order_id": "X", "correlation_id": "Y", "timestamp": 5}',
+    "web:1": body(),
+    "pretty": body(customer='"tab\\t and \\u00e9"', more=" ").replace(", ", " ,\n\t"),
+    "own-ids": body(more=', "order_id": "X", "correlation_id": "Y", "timestamp": 5'),
     "empty-object": "{}",
-    "price-99": R2.replace('"price": 6.5', '"price": 99'),
-    "extra-keys": R2.replace('"unit_price": 3.25}', '"unit_price": 3.25, "gift": true}')[:-1]
-    + ', "coupon": "A"}',
-    "again": R2,
-    "price-text": R2.replace('"price": 6.5', '"price": "6.5"'),
-    "customer-number": R2.replace('"CUST-000004410"', "123"),
+    "price-off": body(price="50"),
+    "price-twice": body(more=', "price": 9'),
+    "extra-keys": body(items='[{"product_id": "lamp", "quantity": 1, "unit_price": 2, "gift": true}]', more=', "coupon": "A"'),
+    "again": body(),
+    "price-text": body(price='"2.1"'),
+    "customer-number": body(customer="123"),
+    "customer-boolean": body(customer="true"),
+    "null-item": body(items="[null]"),
     "bad": "{bad",
+    "cut": body()[:-1],
+    "trailing": body() + " {}",
+    "end-mark": body() + ',"~end"] more',
     "array": "[]",
-    "customer-object": R2.replace('"CUST-000004410"', '{"id": 1}'),
-    "items-scalar": R2.replace('"items": [', '"items": 5, "x": ['),
-    "price-word": R2.replace('"price": 6.5', '"price": "cheap"'),
+    "customer-object": body(customer='{"id": 1}'),
+    "items-scalar": body(items="5"),
+    "items-number": body(items="[5]"),
+    "price-word": body(price='"cheap"'),
     "empty": "",
     "null": "null",
 }
+FAIL = ["bad", "cut", "trailing", "end-mark", "array", "customer-object", "items-scalar", "items-number", "price-word", "empty", "null"]
 
 
 @pytest.fixture(scope="module")
@@ -76,9 +83,11 @@ def test_same_body_under_two_keys_makes_two_orders(by_key):
 def test_binding(by_key):
     assert by_key["empty-object"].error is None
     assert by_key["empty-object"].customer_id is None and by_key["empty-object"].items is None
-    assert by_key["price-text"].price == 6.5
-    assert by_key["customer-number"].customer_id == "123"
-    for bad in ["bad", "array", "customer-object", "items-scalar", "price-word", "empty", "null"]:
+    assert by_key["price-text"].price == 2.1 and by_key["price-twice"].price == 9
+    assert by_key["web:1"].customer_id == "  Ångström & Co. " and by_key["pretty"].customer_id == "tab\t and é"
+    assert by_key["customer-number"].customer_id == "123" and by_key["customer-boolean"].customer_id == "true"
+    assert [k for k in BODIES if by_key[k].error is not None] == FAIL
+    for bad in FAIL:
         r = by_key[bad]
         assert r.error is not None, bad
         assert r.order_id is None and r.customer_id is None and r.price is None
@@ -87,7 +96,7 @@ def test_binding(by_key):
 def test_receipts(stamped):
     receipts = {r.request_key: r for r in I.order_receipts(stamped).collect()}
     assert len(receipts) == len(BODIES)
-    ok = receipts["web:2"]
+    ok = receipts["web:1"]
     assert (ok.status, ok.message, ok.error) == (201, "Order created successfully", None)
     assert receipts["empty-object"].status == 201
     bad = receipts["bad"]
@@ -102,7 +111,7 @@ def test_encoding(spark, stamped):
     r2 = records[by_key["web:1"].order_id]
     doc = json.loads(r2.value)
     assert list(doc) == ["order_id", "correlation_id", "customer_id", "items", "price", "timestamp"]
-    assert r2.size_bytes == len(r2.value.encode("utf-8")) == 249
+    assert r2.size_bytes == len(r2.value.encode("utf-8")) > len(r2.value)
     empty = json.loads(records[by_key["empty-object"].order_id].value)
     assert empty["customer_id"] is None and empty["items"] is None and empty["price"] is None
     extra = json.loads(records[by_key["extra-keys"].order_id].value)
@@ -125,10 +134,10 @@ def test_round_trip_and_contract(spark, stamped):
     judged = V.judge(records)
     valid = {r.key for r in judged.filter("is_valid").collect()}
     by_key = {r.request_key: r.order_id for r in stamped.collect()}
-    assert by_key["web:1"] in valid and by_key["price-99"] in valid
+    assert by_key["web:1"] in valid and by_key["price-off"] in valid
     assert by_key["empty-object"] not in valid
     curated = {r.order_id: r for r in CU.curate(judged).collect()}
-    assert str(curated[by_key["price-99"]].price_delta) == "92.50"
+    assert str(curated[by_key["price-off"]].price_delta) == "47.90"
     assert by_key["web:1"] in curated and by_key["again"] in curated
 
 
@@ -150,8 +159,10 @@ def test_read_order_files(spark, scratch):
             {"product_id": "P", "quantity": 1, "unit_price": 1.0}], "price": 1.0,
             "timestamp": 1}) + "\n")
         fh.write("{bad\n")
+        fh.write('{"order_id": "ORD-2"} and more\n')
     got = V2.validate_orders(read_order_files(spark, path)).orderBy("is_valid").collect()
-    assert [r.violations for r in got] == [["root.json"], []]
+    assert [r.violations for r in got] == [["root.json"], ["root.json"], []]
+    assert sorted(str(r.key) for r in read_order_files(spark, path).collect()) == ["None", "None", "ORD-1"]
 
 
 def test_intake_rerun_and_key_partitioning(spark, sf0001, scratch):

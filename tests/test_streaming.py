@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from orderflow.operators import reports as R
 from orderflow.plans import common, topic
 from orderflow.streaming import jobs
+from orderflow.streaming.runtime import LateRows, late_rows, run
 
 T0 = 1704067200000  # 2024-01-01T00:00:00Z in epoch milliseconds
 DAY = 86_400_000
@@ -64,10 +65,21 @@ def test_dedupe_drops_late_rows(spark, scratch):
     out = os.path.join(scratch, "out")
     got = jobs.stream_order_dedupe(spark, tables, out, max_files=1, delay="1 hour")
     assert sorted(r.order_id for r in got.collect()) == ["ORD-A", "ORD-B", "ORD-C", "ORD-D"]
-    late = spark.read.parquet(f"{out}/late_rows").agg({"rows_dropped_by_watermark": "sum"})
+    late = late_rows(spark, f"{out}/late_rows").agg({"rows_dropped_by_watermark": "sum"})
     assert late.first()[0] == 1
 
 
+def test_late_rows_of_other_queries_do_not_count(spark, scratch):
+    """A second stream in the session drops its own late rows under the same batch numbers."""
+    tables = write_batches(os.path.join(scratch, "in"), BATCHES)
+    other = jobs._deduped(spark, tables, "1 hour", 1).writeStream.format("noop").option(
+        "checkpointLocation", os.path.join(scratch, "other"))
+    with LateRows(spark, os.path.join(scratch, "late"), "never started") as late:
+        run(other, spark=spark)
+        late.ended.set()
+    assert not os.path.exists(os.path.join(scratch, "late"))
+
+
 def test_daily_metrics_upsert(spark, scratch):
     tables = write_batches(os.path.join(scratch, "in"), BATCHES)
     got = jobs.stream_daily_metrics(spark, tables, os.path.join(scratch, "out"), max_files=1,

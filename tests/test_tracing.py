@@ -10,45 +10,55 @@ import pytest
 from orderflow.functions.stats import exact_percentiles
 from orderflow.operators import tracing as T
 
-# Log lines are made up for the test, in the layout the order service writes:
-# four lines of one successful request.
-SAMPLE = [
-    "INFO  Order request received - correlationId: c0ffee-17, customerId: CUST-000004410",
-    "DEBUG Preparing to send event - correlationId: c0ffee-17, orderId: ORD-5E7, size: 913 bytes",
-    "INFO  Event sent to Kafka - correlationId: c0ffee-17, orderId: ORD-5E7, partition: 0, offset: 7305, durationMs: 61",
-    "INFO  Order created successfully - correlationId: c0ffee-17, orderId: ORD-5E7, durationMs: 88",
-]
 PREFIX = "2024-01-01 10:00:00.123  INFO 1 --- [nio-8082-exec-1] c.e.orders.web.OrderController : "
 STACK = ["java.lang.IllegalStateException: boom", "\tat c.e.orders.Service.call(Service.java:1)"]
 
 
+def interleaved(seed: int, requests: int) -> tuple[list[str], dict]:
+    """Log lines of several delivered requests in turn, and the traces they should give; made up for the test."""
+    draw, queues, traces = random.Random(seed), [], {}
+    for i in range(requests):
+        order, size, part, offset, send, request = f"ORD-{i:x}", *(draw.randint(0, 10 ** k) for k in (4, 1, 9, 3, 4))
+        customer = draw.choice(["a b, c: d", "orderId", "Łódź\u2028x", "\x85", "0"]) + str(i)
+        queues.append([
+            f"INFO  Order request received - correlationId: q{i}, customerId: {customer}",
+            f"DEBUG Preparing to send event - correlationId: q{i}, orderId: {order}, size: {size} bytes",
+            f"INFO  Event sent to Kafka - correlationId: q{i}, orderId: {order}, partition: {part}, offset: {offset}, durationMs: {send}",
+            f"INFO  Order created successfully - correlationId: q{i}, orderId: {order}, durationMs: {request}"])
+        traces[f"q{i}"] = (customer, order, part, offset, size, send, request, True, "delivered")
+    lines = []
+    while any(queues):
+        lines.append(draw.choice([q for q in queues if q]).pop(0))
+    return lines, traces
+
+
 def _lines(spark, lines):
     rows = [("node-a.log", i + 1, v) for i, v in enumerate(lines)]
     return spark.createDataFrame(rows, "log_file string, line_no bigint, value string")
 
 
-def _trace(spark, lines):
-    rows = T.trace_requests(T.parse_producer_logs(_lines(spark, lines))).collect()
-    assert len(rows) == 1
-    return rows[0]
-
-
 @pytest.mark.parametrize("variant", ["as is", "shuffled", "prefixed", "no debug", "stack traces"])
-def test_sample_trace(spark, variant):
-    lines = list(SAMPLE)
+def test_interleaved_traces(spark, variant):
+    lines, want = interleaved(8, 12)
     if variant == "shuffled":
         random.Random(3).shuffle(lines)
     elif variant == "prefixed":
         lines = [PREFIX + line.split(" ", 1)[1].lstrip() for line in lines]
     elif variant == "no debug":
         lines = [line for line in lines if not line.startswith("DEBUG")]
+        want = {k: (*w[:4], None, *w[5:]) for k, w in want.items()}
     elif variant == "stack traces":
-        lines = lines[:2] + STACK + lines[2:] + STACK
-    t = _trace(spark, lines)
-    assert (t.correlation_id, t.customer_id, t.order_id) == ("c0ffee-17", "CUST-000004410", "ORD-5E7")
-    assert (t.partition, t.offset, t.send_ms, t.request_ms) == (0, 7305, 61, 88)
-    assert t.size == (None if variant == "no debug" else 913)
-    assert t.accepted is True and t.outcome == "delivered"
+        lines = lines[:9] + STACK + lines[9:] + STACK
+    got = T.trace_requests(T.parse_producer_logs(_lines(spark, lines))).collect()
+    assert {t.correlation_id: (t.customer_id, t.order_id, t.partition, t.offset, t.size, t.send_ms, t.request_ms, t.accepted, t.outcome)
+            for t in got} == want and len(got) == len(want)
+
+
+def test_an_error_may_quote_another_message(spark):
+    error = "retry after: Order created successfully - correlationId: z,\u2028second part"
+    lines = [f"ERROR Failed to send event - correlationId: e1, orderId: ORD-1, durationMs: 4, error: {error}"]
+    (row,) = T.parse_producer_logs(_lines(spark, lines)).collect()
+    assert (row.stage, row.correlation_id, row.error) == ("send_failed", "e1", error)
 
 
 def test_outcomes(spark):
