@@ -14,27 +14,38 @@ from orderflow.operators import validate as V
 from orderflow.plans import common
 from orderflow.schemas import TOPIC
 from orderflow.session import configure, work_dir
-from orderflow.sinks.tables import load_batch, loaded
+from orderflow.sinks.tables import keep_best, load_batch, loaded, replace_table
 from orderflow.sources.files import lines_of_files
 from orderflow.sources.tables import read_table, spread
 from orderflow.sources.topic import RECORD_COLUMNS, decoded_columns
 
+#: Stands for the batch of records without a week, which is loaded before all others.
+FIRST_WEEK = dt.date(1000, 1, 1)
 
-def load_week(records: DataFrame, root: str, week_start: dt.date | None) -> None:
-    """Add the records of one week, judged and typed, to the table under ``root``.
+
+def judge_weeks(records: DataFrame) -> DataFrame:
+    """Records judged and typed, with the Monday of their UTC week; null for those without a broker time."""
+    return V.judge(records).select(
+        F.to_date(F.date_trunc("week", "record_time")).alias("week_start"), *RECORD_COLUMNS, "violations", "is_valid",
+        *CU.typed_event_columns(F.col("is_valid")))
+
+
+def load_week(judged: DataFrame, root: str, week_start: dt.date | None) -> None:
+    """Add one week of judged records to the table under ``root``.
 
     Only the batch's own rows are written. Valid ones become facts and the
     others the quarantine (see :func:`order_facts` and :func:`quarantine`).
     """
-    time = F.col("record_time")
-    if week_start is None:
-        batch = records.filter(time.isNull())
-    else:
-        batch = records.filter((time >= F.lit(week_start)) & (time < F.lit(week_start + dt.timedelta(7))))
-    staged = V.judge(batch).select(
-        F.lit(week_start).cast("date").alias("week_start"), *RECORD_COLUMNS, "violations", "is_valid",
-        *CU.typed_event_columns(F.col("is_valid")))
-    load_batch(staged, f"{root}/orders", f"week-{week_start}")
+    load_batch(judged.filter(F.col("week_start").eqNullSafe(F.lit(week_start).cast("date"))), f"{root}/orders", f"week-{week_start}")
+
+
+def stage_weeks(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFrame, list[dt.date | None]]:
+    """Judge the whole topic once, laid out by week, and list its weeks in loading order."""
+    path = f"{root}/staged-{uuid.uuid4().hex}"
+    judged = judge_weeks(common.records(spark, base_dir))
+    replace_table(judged, path, partition_by=["week_start"])
+    staged = spark.read.schema(judged.schema).parquet(path)
+    return staged, [week for (week,) in staged.select("week_start").distinct().orderBy("week_start").collect()] or [None]
 
 
 def order_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -82,13 +93,81 @@ def incremental_order_load(spark: SparkSession, base_dir: str, out_dir: str | No
     table without loss or doubling.
     """
     root = out_dir or work_dir(spark, "incremental_order_load")
-    records = common.records(spark, base_dir)
-    weeks = records.select(F.to_date(F.date_trunc("week", "record_time")).alias("week")).distinct().orderBy("week")
-    for (week,) in weeks.collect() or [(None,)]:
-        load_week(records, root, week)
+    staged, weeks = stage_weeks(spark, base_dir, root)
+    for week in weeks:
+        load_week(staged, root, week)
     return load_report(loaded(spark, f"{root}/orders"))
 
 
+def first_copies(rows: DataFrame) -> DataFrame:
+    """The copy of each order that comes first in merge priority, as ``best``."""
+    return rows.filter("is_valid").groupBy("order_id").agg(F.min(F.struct("timestamp", "value", "price")).alias("best"))
+
+
+def metric_changes(batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """What a load changes in the daily metrics: signed ``count_change`` and ``revenue_change`` by ``order_date``.
+
+    A new order adds itself to its day. An order that replaces its earlier copy
+    also takes that one out of the day it was in. Of the earlier loads only the
+    orders that the batch holds again are looked up. Days whose changes cancel out have no row.
+    """
+    new = first_copies(batch)
+    if earlier is None:
+        both = new.withColumn("before", F.lit(None).cast(new.schema["best"].dataType))
+    else:
+        known = first_copies(earlier.join(new.select("order_id"), "order_id", "left_semi")).withColumnRenamed("best", "before")
+        both = new.join(known, "order_id", "left")
+    moved = both.filter(F.col("before").isNull() | (F.col("best") < F.col("before")))
+    signed = moved.select(F.inline(F.filter(F.array(
+        F.struct(F.lit(1).alias("sign"), F.col("best").alias("copy")),
+        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("copy"))), lambda x: x["copy"].isNotNull())))
+    changes = signed.groupBy(F.to_date(F.timestamp_millis("copy.timestamp")).alias("order_date")).agg(
+        F.sum("sign").alias("count_change"), F.sum(F.col("sign") * F.col("copy.price")).cast("decimal(38,2)").alias("revenue_change"))
+    return changes.filter("count_change <> 0 or revenue_change <> 0")
+
+
+def load_metrics(spark: SparkSession, root: str, week_start: dt.date | None) -> None:
+    """Bring the daily metrics under ``root`` up to date after the load of a week.
+
+    Writes the changed days alone, as a batch of the metrics table. All is
+    derived from this and earlier weeks, so repeating a week, also one that broke
+    off, gives the same rows, and readers see the last complete metrics meanwhile.
+    """
+    week = F.coalesce("week_start", F.lit(FIRST_WEEK))
+    this = F.lit(week_start or FIRST_WEEK)
+    orders, metrics = loaded(spark, f"{root}/orders"), loaded(spark, f"{root}/metrics")
+    changes = metric_changes(orders.filter(week == this), orders.filter(week < this))
+    before = current_metrics(metrics.filter(week < this)) if metrics is not None else None
+    if before is None:
+        before = changes.select("order_date", F.lit(0).cast("long").alias("order_count"), F.lit(0).cast("decimal(38,2)").alias("revenue")).limit(0)
+    after = changes.join(before, "order_date", "left").select(
+        F.lit(week_start).cast("date").alias("week_start"), "order_date",
+        (F.coalesce("order_count", F.lit(0)) + F.col("count_change")).alias("order_count"),
+        (F.coalesce("revenue", F.lit(0)) + F.col("revenue_change")).cast("decimal(38,2)").alias("revenue"), "count_change", "revenue_change")
+    load_batch(after, f"{root}/metrics", f"week-{week_start}")
+
+
+def current_metrics(metrics: DataFrame) -> DataFrame:
+    """Orders and revenue of each day with orders, from the changes of all weeks."""
+    age = -F.unix_date(F.coalesce("week_start", F.lit(FIRST_WEEK)))
+    latest = keep_best(metrics, ["order_date"], [age])
+    return latest.filter("order_count > 0").select("order_date", "order_count", "revenue")
+
+
+def incremental_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily orders and revenue kept up to date through the weekly loads; returns what each load changed.
+
+    The metrics themselves are in ``<out>/metrics``; read them with
+    :func:`current_metrics`. They equal a report built anew from all orders.
+    """
+    root = out_dir or work_dir(spark, "incremental_daily_metrics")
+    staged, weeks = stage_weeks(spark, base_dir, root)
+    for week in weeks:
+        load_week(staged, root, week)
+        load_metrics(spark, root, week)
+    return loaded(spark, f"{root}/metrics")
+
+
 def file_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     configure(spark)
     return lines_of_files(spread(read_table(spark, base_dir, "order_files", ["file_name", "content"])))

@@ -33,6 +33,46 @@ def test_weekly_load_ends_with_the_fact_table(spark, sf0001, scratch):
     assert sorted(loading.order_facts(spark, scratch).collect()) == facts
 
 
+def test_metrics_after_each_load_equal_a_full_rebuild(spark, sf0001, scratch):
+    staged, weeks = loading.stage_weeks(spark, sf0001, scratch)
+    seen = []
+    for week in weeks[:4]:
+        loading.load_week(staged, scratch, week)
+        loading.load_metrics(spark, scratch, week)
+        metrics = loaded(spark, f"{scratch}/metrics")
+        assert sorted(loading.current_metrics(metrics).collect()) == sorted(
+            reports.daily_order_metrics(loading.order_facts(spark, scratch)).collect())
+        seen.append(sorted(metrics.filter(F.col("week_start") == week).collect()))
+    loading.load_metrics(spark, scratch, weeks[1])
+    metrics = loaded(spark, f"{scratch}/metrics")
+    assert [sorted(metrics.filter(F.col("week_start") == w).collect()) for w in weeks[:4]] == seen
+
+
+def test_metrics_job_ends_with_the_daily_report(spark, sf0001, scratch):
+    got = loading.incremental_daily_metrics(spark, sf0001, scratch)
+    want = sorted(reports.daily_order_metrics(common.curated(spark, sf0001)).collect())
+    assert sorted(loading.current_metrics(got).collect()) == want
+    sums = got.groupBy("order_date").agg(F.sum("count_change").alias("n"), F.sum("revenue_change").alias("r")).filter("n <> 0 or r <> 0")
+    assert sorted((r.order_date, r.n, r.r) for r in sums.collect()) == [tuple(r) for r in want]
+    assert got.columns == ["week_start", "order_date", "order_count", "revenue", "count_change", "revenue_change"]
+
+
+def test_replaced_orders_move_between_days(spark, scratch):
+    day = 86_400_000
+    rows = [(1, "A", 5 * day, "v", 3), (1, "B", 5 * day, "v", 4), (1, "C", 6 * day, "v", 1), (2, "A", 4 * day, "v", 9), (2, "A", 4 * day, "v", 9),
+            (2, "B", 5 * day, "u", 4), (2, "C", 7 * day, "v", 2), (3, "B", 3 * day, "v", 4), (None, "D", 0, "v", 5)]
+    table = spark.createDataFrame([(w and dt.date(2026, 1, 5) + dt.timedelta(7 * w), True, o, t, v, p) for w, o, t, v, p in rows],
+                                  "week_start date, is_valid boolean, order_id string, timestamp long, value string, p int")
+    table = table.withColumn("price", F.col("p").cast("decimal(18,2)")).drop("p")
+    got = []
+    for week in [None, *(dt.date(2026, 1, 5) + dt.timedelta(7 * w) for w in (1, 2, 3))]:
+        loading.load_week(table, scratch, week)
+        loading.load_metrics(spark, scratch, week)
+        got.append([(r.order_date.day, r.order_count, int(r.revenue), r.count_change, int(r.revenue_change)) for r in
+                    loaded(spark, f"{scratch}/metrics").filter(F.col("week_start").eqNullSafe(F.lit(week).cast("date"))).orderBy("order_date").collect()])
+    assert got == [[(1, 1, 5, 1, 5)], [(6, 2, 7, 2, 7), (7, 1, 1, 1, 1)], [(5, 1, 9, 1, 9), (6, 1, 4, -1, -3)], [(4, 1, 4, 1, 4), (6, 0, 0, -1, -4)]]
+
+
 def test_load_report_counts_replaced_orders(spark):
     weeks = [dt.date(2026, 3, 2), dt.date(2026, 3, 9), dt.date(2026, 3, 16)]
     rows = [(weeks[0], True, "A", 50, "v", 1.0), (weeks[0], True, "B", 50, "v", 2.0), (weeks[0], False, None, None, "x", None),
