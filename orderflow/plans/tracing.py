@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderflow.operators import latency as LA
 from orderflow.operators import tracing as T
 from orderflow.plans import common
-from orderflow.session import configure
+from orderflow.session import configure, work_dir
+from orderflow.sinks.tables import loaded
 from orderflow.sources.tables import read_table, spread
 
 
@@ -62,3 +66,25 @@ def delivery_sla_daily(spark: SparkSession, base_dir: str, target_ms: int = 200)
     """Daily delivery against a send-latency target, with lost orders."""
     traces = T.trace_requests(parse_producer_logs(spark, base_dir), with_first_time=True)
     return T.delivery_sla_daily(traces, target_ms)
+
+
+def latency_by_period(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Send-latency quantiles for every day, week, month and the whole log, from stored daily summaries.
+
+    Summaries are kept in ``<out>/days``. A later run adds the days that are new
+    and answers from the table, whatever became of the old logs.
+    """
+    root = out_dir or work_dir(spark, "latency_by_period")
+    traces = T.trace_requests(parse_producer_logs(spark, base_dir), with_first_time=True)
+    LA.add_days(spark, LA.daily_summaries(traces), f"{root}/days", uuid.uuid4().hex)
+    return LA.latency_by_period(loaded(spark, f"{root}/days"))
+
+
+def node_latency_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each service node the hour at which its send latency shifted most."""
+    return LA.latency_shifts(parse_producer_logs(spark, base_dir))
+
+
+def request_stage_faults(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated, early and missing stages of requests, counted for each service node."""
+    return LA.stage_faults(parse_producer_logs(spark, base_dir))
