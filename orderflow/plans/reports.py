@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderflow.operators import curate as CU
 from orderflow.operators import reports as R
+from orderflow.operators import sales as S
 from orderflow.plans import common
 from orderflow.session import work_dir
 from orderflow.sinks.tables import replace_table
@@ -135,3 +136,18 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "product_recommendations")
     replace_table(common.lines(spark, base_dir).select("order_id", "customer_id", "product_id"), path)
     return R.product_recommendations(spark.read.parquet(path), common.catalog(spark, base_dir))
+
+
+def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by month, country, segment and category, with subtotals for every combination."""
+    return S.sales_cube(common.lines(spark, base_dir), common.profiles(spark, base_dir), common.catalog(spark, base_dir))
+
+
+def product_price_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of equal price of each product, with the order lines that fall into each.
+
+    The lines feed both sides of a join, so they are written once and read back.
+    """
+    path = work_dir(spark, "product_price_periods")
+    replace_table(common.lines(spark, base_dir).select("product_id", "order_date", "unit_price", "quantity"), path)
+    return S.product_price_periods(spark.read.parquet(path))
