@@ -130,10 +130,10 @@ def repeated_passages(docs: DataFrame, least_bytes: int = 64) -> DataFrame:
             if parts:
                 at, *columns = map(np.concatenate, zip(*parts))
                 some = batch.select(own).take(pa.array(at))
-                yield pa.RecordBatch.from_arrays([*some.columns, *map(pa.array, columns)], [*own, "start", "end", "key"])
+                yield pa.RecordBatch.from_arrays([*some.columns, *map(pa.array, columns)], [*own, "start", "end", "__key"])
 
-    schema = rows.select(*own, F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("key")).schema
-    found = rows.mapInArrow(places, schema).join(repeated, "key").drop("key").distinct()
+    schema = rows.select(*own, F.lit(0).cast("long").alias("start"), F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("__key")).schema
+    found = rows.mapInArrow(places, schema).join(repeated.withColumnRenamed("key", "__key"), "__key").drop("__key").distinct()
     order = Window.partitionBy(ROW_ID, ROW_HASH).orderBy("start")
     broken = F.coalesce((F.col("start") > F.lag("end").over(order)).cast("int"), F.lit(1))
     runs = found.withColumn("__new", broken).withColumn("__run", F.sum("__new").over(order))

@@ -51,6 +51,13 @@ def size_class(count: int) -> int:
     return 1 << max(0, count - 1).bit_length()
 
 
+def shingles(text: str | None) -> np.ndarray:
+    """Hashes of all runs of ``SHINGLE`` words; a shorter text is one run, a text without words has none."""
+    own = words(text)
+    size = min(SHINGLE, len(own))
+    return np.fromiter(shingle_hashes(own, size), np.uint64, len(own) - size + 1) if own else np.zeros(0, np.uint64)
+
+
 def item_keys(items: DataFrame) -> DataFrame:
     """``item_id``, ``step`` (size class), ``item`` (distinct shingle hashes) and ``keys`` of every item with a shingle."""
 
@@ -58,11 +65,10 @@ def item_keys(items: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for item, text in zip(batch["item_id"].to_pylist(), batch["text"]):
-                tokens = words(text.as_py())
-                if hashes := np.fromiter(shingle_hashes(tokens, SHINGLE), np.uint64).tolist():
+                if len(hashes := shingles(text.as_py())):
                     step, zero = size_class(len(hashes)), np.zeros(1, int)
-                    keys = signatures(np.array(hashes, np.uint64), zero, zero, zero, step)[0]
-                    rows.append({"item_id": item, "step": step, "item": np.unique(np.array(hashes, np.uint64)).view(np.int64).tolist(), "keys": keys.view(np.int64).tolist()})
+                    keys = signatures(hashes, zero, zero, zero, step)[0]
+                    rows.append({"item_id": item, "step": step, "item": np.unique(hashes).view(np.int64).tolist(), "keys": keys.view(np.int64).tolist()})
             yield pa.RecordBatch.from_pylist(rows, schema)
 
     schema = pa.schema({"item_id": pa.int64(), "step": pa.int64(), "item": pa.list_(pa.int64()), "keys": pa.list_(pa.int64())})
@@ -99,8 +105,8 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Da
     ``items`` has ``item_id`` and ``text`` and may be of any size: tasks get only
     two bit maps of fixed size that tell which windows can match and which
     shingles occur in items, and what passes is then joined to the items. Returns the columns of ``docs`` without ``text``,
-    ``item_id`` and ``containment``. Null texts and texts under five words have
-    no shingles and match nothing. Empty tables give no pairs.
+    ``item_id`` and ``containment``. A text under five words is one shingle, so
+    it matches only a text of the same words. Null texts and texts without words match nothing. Empty tables give no pairs.
     """
     rest = [c for c in docs.columns if c not in ("text", "item_id", "containment")]
     known = stored(item_keys(items), "items")
@@ -130,10 +136,9 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Da
         for batch in batches:
             rows, hashes, size = [], [], 0
             for row, text in enumerate(batch["text"]):
-                own = words(text.as_py())
-                if len(own) >= SHINGLE:
+                if len(own := shingles(text.as_py())):
                     rows.append(row)
-                    hashes.append(np.fromiter(shingle_hashes(own, SHINGLE), np.uint64, len(own) - SHINGLE + 1))
+                    hashes.append(own)
                     size += len(own)
                 if size > CHUNK:
                     yield from candidates(batch, rows, hashes)
@@ -145,8 +150,8 @@ def contained_items(docs: DataFrame, items: DataFrame, least: float = 0.8) -> Da
     found = docs.select(*rest, "text").mapInArrow(run, schema).withColumn("__at", F.monotonically_increasing_id())
     found = stored(found, "candidates")
     pairs = found.select("__at", F.explode("__keys").alias("key")).join(wanted, "key").select("__at", "item_id").distinct()
-    texts = pairs.join(found.drop("__keys"), "__at").join(known.select("item_id", "item"), "item_id")
-    share = F.size(F.array_intersect("item", "__shingles")) / F.size("item")
+    texts = pairs.join(found.drop("__keys"), "__at").join(known.select("item_id", F.col("item").alias("__item")), "item_id")
+    share = F.size(F.array_intersect("__item", "__shingles")) / F.size("__item")
     checked = texts.select(*rest, "item_id", share.alias("containment")).where(F.col("containment") >= least)
     return checked.groupBy(*rest, "item_id").agg(F.max("containment").alias("containment"))
 

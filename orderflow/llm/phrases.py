@@ -99,97 +99,96 @@ def dictionary(docs: DataFrame) -> DataFrame:
     return parsed.groupBy("lang", "joined", "chunk").agg(F.count("*").alias("n"))
 
 
-def spun(code: Column, by: int) -> Column:
-    """A 64-bit number with its bits turned left."""
-    return F.shiftleft(code, by).bitwiseOR(F.shiftrightunsigned(code, 64 - by))
-
-
-def slot(phrase: Column, length: int) -> Column:
-    """Place of a phrase of one or two words in a filter; ``Filter`` finds the same."""
-    code = F.xxhash64("lang")
-    for i in range(length):
-        code = code.bitwiseXOR(spun(F.xxhash64(F.get(F.split(phrase, " "), F.lit(i))), 7 + 14 * i))
-    return code.bitwiseAND(F.lit(FILTER - 1))
-
-
-def filter_bits(phrases: DataFrame, length: int) -> np.ndarray:
-    """Bits that are set for all given phrases and, by chance, for a few others.
+def filter_bits(slots: DataFrame) -> np.ndarray:
+    """A filter whose bits are set at the places in column ``slot``.
 
     Its size is fixed, whatever the number of phrases. It only spares work: a
     phrase that passes by chance is counted, found rare and dropped.
     """
-    at = phrases.select(slot(F.col("phrase"), length).alias("slot"))
-    words = at.groupBy(F.shiftright("slot", 6).alias("word")).agg(
+    words = slots.groupBy(F.shiftright("slot", 6).alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(FILTER // 64, np.int64)
     bits[words["word"].to_numpy()] = words["bits"].to_numpy()
     return bits.view(np.uint64)
 
 
-def passes(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    at = codes & np.uint64(FILTER - 1)
-    return (bits[at >> np.uint64(6)] >> (at & np.uint64(63))) & np.uint64(1) == 1
+def word_slot() -> Column:
+    """Place of the word ``phrase`` of a ``lang`` in a filter, as ``Chunks`` finds it."""
+    return F.xxhash64("lang").bitwiseXOR(F.xxhash64("phrase")).bitwiseAND(F.lit(FILTER - 1))
+
+
+def passes(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    return (bits[slots >> np.uint64(6)] >> (slots & np.uint64(63))) & np.uint64(1) == 1
+
 
+class Chunks:
+    """Words of a batch of chunks, and the pairs of neighbours that are both frequent."""
 
-def turned(codes: np.ndarray, by: int) -> np.ndarray:
-    return codes << np.uint64(by) | codes >> np.uint64(64 - by)
+    def __init__(self, batch: pa.RecordBatch, hashes: Hashes, word_bits: np.ndarray):
+        self.text = b"\n".join(batch["chunk"].cast(pa.binary()).to_pylist())
+        data = np.frombuffer(self.text, np.uint8)
+        stops = np.flatnonzero((data == 32) | (data == 10))
+        self.begins, self.ends = np.r_[0, stops + 1], np.r_[stops, len(data)]
+        self.row = np.r_[0, np.cumsum(data[stops] == 10)]
+        # How many words an overlap still has from here on; phrases that lie in it were counted before.
+        place = np.arange(len(self.row)) - np.searchsorted(self.row, self.row)
+        self.seen = np.where(batch["joined"].to_numpy(zero_copy_only=False)[self.row], OVERLAP - place, 0)
+        codes, lang = hashes.of(self.text.split()), batch["code"].to_numpy().view(np.uint64)[self.row]
+        low = np.uint64(FILTER - 1)
+        common = passes(word_bits, (lang ^ codes) & low)
+        self.pair = common[:-1] & common[1:] & (self.row[:-1] == self.row[1:])
+        self.slots = (lang[:-1] ^ codes[:-1] >> np.uint64(9) ^ codes[1:] >> np.uint64(23)) & low
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """Chunk and filter place of every pair."""
+        at = np.flatnonzero(self.pair & (self.seen[:-1] < 2))
+        return self.row[at], self.slots[at]
 
-def phrases_in(chunks: list[bytes], langs: np.ndarray, joined: np.ndarray, hashes: Hashes,
-               word_bits: np.ndarray, pair_bits: np.ndarray | None) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Phrases of chunks that pass the filters, with the chunk each stands in.
+    def phrases(self, pair_bits: np.ndarray) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+        """Chunk and words of every phrase all of whose pairs pass the filter, by length."""
+        run = pair = self.pair & passes(pair_bits, self.slots)
+        for length in range(2, LONGEST + 1):
+            first = np.flatnonzero(run)
+            first = first[self.seen[first] < length]
+            bounds = zip(self.begins[first].tolist(), self.ends[first + length - 1].tolist())
+            yield self.row[first], [self.text[b:e] for b, e in bounds]
+            run = run[:-1] & pair[length - 1 :]
 
-    Without a filter of pairs these are the pairs of frequent words; with one,
-    the phrases of three words and more all of whose pairs are frequent.
+
+def frequent_phrases(chunks: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """Phrases of two words and more that occur ``least`` times: ``lang``, ``phrase``, ``f``.
+
+    ``common`` holds the words that do. All pairs of these are counted by their
+    place in a filter first. What is left are the pairs that may be frequent, and
+    only phrases made of such pairs are counted as text.
     """
-    text = b"\n".join(chunks)
-    data = np.frombuffer(text, np.uint8)
-    stops = np.flatnonzero((data == 32) | (data == 10))
-    begins, ends = np.r_[0, stops + 1], np.r_[stops, len(data)]
-    row = np.r_[0, np.cumsum(data[stops] == 10)]
-    # Place of each word in its chunk, to leave out phrases that lie in the overlap.
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    codes, lang = hashes.of(text.split()), langs[row]
-    common = passes(word_bits, lang ^ turned(codes, 7))
-    pair = common[:-1] & common[1:] & (row[:-1] == row[1:])
-    lengths = range(2, 3)
-    if pair_bits is not None:
-        pair &= passes(pair_bits, lang[:-1] ^ turned(codes[:-1], 7) ^ turned(codes[1:], 21))
-        lengths = range(3, LONGEST + 1)
-    run = pair if pair_bits is None else pair[:-1] & pair[1:]
-    for length in lengths:
-        first = np.flatnonzero(run)
-        last = first + length - 1
-        new = ~joined[row[first]] | (place[last] >= OVERLAP)
-        first, last = first[new], last[new]
-        yield row[first], [text[b:e] for b, e in zip(begins[first].tolist(), ends[last].tolist())]
-        run = run[:-1] & pair[length - 1 :] if length < LONGEST else run
-
-
-def count_phrases(chunks: DataFrame, least: int, word_bits: np.ndarray, pair_bits: np.ndarray | None = None) -> DataFrame:
-    """Phrases that occur at least ``least`` times: ``lang``, ``phrase``, ``f``."""
     context = chunks.sparkSession.sparkContext
-    shared = context.broadcast((word_bits, pair_bits))
+    word_bits = context.broadcast(filter_bits(common.select(word_slot().alias("slot"))))
+    coded = chunks.select("lang", F.xxhash64("lang").alias("code"), "joined", "chunk", "n")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Hashes()
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            hashes.trim()
-            found = phrases_in(batch["chunk"].cast(pa.binary()).to_pylist(), batch["code"].to_numpy().view(np.uint64),
-                               batch["joined"].to_numpy(zero_copy_only=False), hashes, *shared.value)
-            for row, phrase in found:
-                yield pa.RecordBatch.from_arrays(
-                    [batch["lang"].take(pa.array(row)), pa.array(phrase, pa.binary()).cast(pa.string()), batch["n"].take(pa.array(row))],
-                    ["lang", "phrase", "n"])
+            if batch.num_rows:
+                hashes.trim()
+                row, slots = Chunks(batch, hashes, word_bits.value).pairs()
+                yield pa.RecordBatch.from_arrays([pa.array(slots.view(np.int64)), batch["n"].take(pa.array(row))], ["slot", "n"])
 
-    return _frequent(chunks.select("lang", F.xxhash64("lang").alias("code"), "joined", "chunk", "n").mapInArrow(
-        run, "lang string, phrase string, n long"), least)
+    slots = coded.mapInArrow(pairs, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    pair_bits = context.broadcast(filter_bits(slots))
 
+    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = Hashes()
+        for batch in batches:
+            if batch.num_rows:
+                hashes.trim()
+                for row, found in Chunks(batch, hashes, word_bits.value).phrases(pair_bits.value):
+                    at = pa.array(row)
+                    yield pa.RecordBatch.from_arrays(
+                        [batch["lang"].take(at), pa.array(found, pa.binary()).cast(pa.string()), batch["n"].take(at)], ["lang", "phrase", "n"])
 
-def _frequent(found: DataFrame, least: int) -> DataFrame:
-    return found.groupBy("lang", "phrase").agg(F.sum("n").alias("f")).where(F.col("f") >= least)
+    counted = coded.mapInArrow(phrases, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    return counted.where(F.col("f") >= least)
 
 
 def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFrame:
@@ -210,12 +209,10 @@ def collocations(docs: DataFrame, least: int = 100, best: int = 2000) -> DataFra
     new = F.when(F.col("joined"), F.slice(own, OVERLAP + 1, CHUNK)).otherwise(own)
     words = stored(chunks.select("lang", "n", F.explode(new).alias("phrase")).groupBy("lang", "phrase").agg(F.sum("n").alias("f")), "phrase-words")
     common = words.where(F.col("f") >= least)
-    word_bits = filter_bits(common, 1)
-    pairs = stored(count_phrases(chunks, least, word_bits), "phrase-pairs")
-    longer = stored(count_phrases(chunks, least, word_bits, filter_bits(pairs, 2)), "phrase-longer")
-    counts = common.union(pairs).union(longer)
+    longer = stored(frequent_phrases(chunks, common, least), "phrase-counts")
+    counts = common.union(longer)
 
-    whole = pairs.union(longer).withColumn("words", F.size(F.split("phrase", " ")))
+    whole = longer.withColumn("words", F.size(F.split("phrase", " ")))
     cut = whole.select("*", F.explode(F.sequence(F.lit(1), F.col("words") - 1)).alias("k")).select(
         "lang", "phrase", F.col("f").alias("a"), "words", "k",
         F.expr("substring_index(phrase, ' ', k)").alias("first"), F.expr("substring_index(phrase, ' ', k - words)").alias("rest"))

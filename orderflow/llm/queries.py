@@ -41,7 +41,7 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.Toxicity:
     """Train on the labelled documents, without the third that is held out."""
     labels = read_table(spark, base_dir, "labels", ["doc_id", "toxic"]).where(~_remainder(3, 1))
-    return toxicity.fit(read_table(spark, base_dir, "documents", ["doc_id", "text"]).join(labels, "doc_id"))
+    return toxicity.fit(read_table(spark, base_dir, "documents", ["doc_id", "text"]), labels)
 
 
 def _remainder(parts: int, which: int) -> Column:

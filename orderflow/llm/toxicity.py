@@ -1,10 +1,13 @@
 """Toxicity by a support vector machine on a string-subsequence kernel.
 
-The machine tells insulting words from others. It is trained on words of
-labelled texts and compares words by the character subsequences they share, so
-inserted, skipped and replaced characters change little. A second, small model
-turns the number of insulting words in a text, against its length, into the
-probability that the text is labelled toxic.
+The machine tells insulting passages from others. It is trained on windows of
+a few words from labelled texts and compares them by the character subsequences
+that their words share, so inserted, skipped and replaced characters change
+little. Only texts are labelled, not their windows: in each round, the windows of
+toxic texts that the last machine found worst are the insulting ones, and those
+of clean texts that it found worst are the hardest examples of the opposite. A second,
+small model turns the worst windows of a text into the probability that the text
+is labelled toxic.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -29,6 +32,10 @@ STEPS = [(j, k, k - 2) for k in range(2, 6) for j in range(1, k)]
 LOOKALIKES = dict(zip("0134578@$!", "oieastbasi"))
 SPELLED = re.compile(r"(?<!\S)\w(?:\s\w){2,}(?!\S)")
 CACHE = 400_000
+#: Words in a window.
+WINDOW = 5
+#: Windows taken from each text in a round of training, and the most characters of one.
+TAKEN, WINDOW_CHARS = 3, 400
 
 
 def _classes() -> np.ndarray:
@@ -77,18 +84,24 @@ def clean(tokens: list[str]) -> list[str]:
     return [t.lower().strip(".,;:!?\"'()[]{}<>#$%&*-_+=|/\\~^`") for t in tokens]
 
 
-class Words:
-    """Scores words with a table of subsequence weights, and remembers them.
-
-    A machine with landmark words l and factors a scores a word w as the sum of
-    a * k(w, l). As the kernel is a product of subsequence weights, the sum over
-    landmarks is taken once, in the table.
+@dataclass
+class Machine:
+    """Scores words; a window's score is the sum over its words, plus the bias.
+
+    The kernel of two windows is the sum over all pairs of their words. A machine
+    with landmark windows l and factors a therefore scores a word w as the sum of
+    a * k(w, l), and as k is a product of subsequence weights, the sum over
+    landmarks is taken once, in the table. Before there is a table, words have
+    the scores in ``known``.
     """
 
-    def __init__(self, table: np.ndarray, bias: float):
-        self.table, self.bias, self.known = table, bias, {}
+    table: np.ndarray | None = None
+    bias: float = 0.0
+    known: dict[str, float] = field(default_factory=dict)
 
     def learn(self, tokens: set[str]) -> None:
+        if self.table is None:
+            return
         new = [t for t in tokens if t not in self.known]
         if len(self.known) + len(new) > CACHE:
             self.known.clear()
@@ -96,50 +109,82 @@ class Words:
         for i in range(0, len(new), 20_000):
             some = new[i : i + 20_000]
             at, code, weight = subsequences(clean(some))
-            margins = np.bincount(at, weight * self.table[code], len(some)) + self.bias
-            self.known.update(zip(some, np.clip(2 * margins, 0, 1).tolist()))
+            self.known.update(zip(some, np.bincount(at, weight * self.table[code], len(some)).tolist()))
 
-    def hits(self, text: str | None) -> tuple[float, int]:
-        """How many words of a text are insulting, in parts, and how many there are."""
+    def windows(self, text: str | None) -> tuple[list[str], np.ndarray]:
+        """The words of a text and the score of the window that begins at each, as far as windows are full.
+
+        Words spelled with spaces between the letters are put together and follow the others.
+        """
         tokens = text.split() if text else []
         tokens += ["".join(m.split()) for m in SPELLED.findall(text)] if text else []
+        if self.table is None:
+            tokens = clean(tokens)
         self.learn(set(tokens))
-        return sum(map(self.known.__getitem__, tokens)), len(tokens)
+        sums = np.cumsum([0.0, *(self.known.get(t, 0.0) for t in tokens)])
+        width = min(WINDOW, len(tokens))
+        return tokens, sums[width:] - sums[: len(sums) - width] + self.bias
+
+    def worst(self, text: str | None) -> list[tuple[float, str]]:
+        """The ``TAKEN`` windows with the highest scores that don't overlap, worst first."""
+        tokens, scores = self.windows(text)
+        found = []
+        while len(found) < TAKEN and np.isfinite(scores).any():
+            at = int(scores.argmax())
+            found.append((float(scores[at]), " ".join(tokens[at : at + WINDOW])[:WINDOW_CHARS]))
+            scores[max(0, at - WINDOW + 1) : at + WINDOW] = -np.inf
+        return found
 
 
 @dataclass
 class Toxicity:
-    """A fitted model: weights of subsequences, bias of the machine, weights of the evidence."""
+    """A fitted model: the machine, and the weights of what it finds in a text."""
 
-    table: np.ndarray
-    bias: float
+    machine: Machine
     evidence: np.ndarray
 
 
-def landmark_table(landmarks: list[str], factors: np.ndarray) -> np.ndarray:
-    """Subsequence weights of the landmarks, summed by factor."""
-    at, code, weight = subsequences(landmarks)
-    return np.bincount(code, weight * factors[at], 1 << 18)
+def window_features(windows: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The subsequences of all words of each window: window, code, weight."""
+    words = [clean(w.split()) for w in windows]
+    at, code, weight = subsequences([w for ws in words for w in ws])
+    return np.repeat(np.arange(len(words)), [len(ws) for ws in words])[at], code, weight
 
 
-def train_words(insults: list[str], others: list[str], landmarks: int = 200) -> tuple[np.ndarray, float]:
-    """Fit the machine on words of either kind; returns the subsequence table and the bias.
+def train_machine(bad: list[str], good: list[str], landmarks: int = 200) -> Machine:
+    """Fit the machine on windows of either kind.
 
-    The kernel is approximated from landmark words (Nystroem's method): words
+    The kernel is approximated from landmark windows (Nystroem's method): windows
     become their kernel values with the landmarks, turned so that their products
     match the kernel. There, a linear machine with squared hinge loss is fitted
     by Newton's method. Both kinds weigh the same.
     """
-    marks = insults[:landmarks] + others[: landmarks // 2]
-    tokens = insults + others
-    at, code, weight = subsequences(tokens)
-    kernel = np.stack([np.bincount(at, weight * landmark_table([m], np.ones(1))[code], len(tokens)) for m in marks], axis=1)
-    between = kernel[[*range(min(len(insults), landmarks)), *range(len(insults), len(insults) + len(others[: landmarks // 2]))]]
+    spread = lambda windows, n: [windows[i] for i in np.unique(np.linspace(0, len(windows) - 1, min(n, len(windows))).astype(int))]
+    marks = spread(bad, landmarks) + spread(good, landmarks)
+    tables = np.zeros((1 << 18, len(marks)), np.float32)
+    at, code, weight = window_features(marks)
+    np.add.at(tables, (code, at), weight)
+
+    def kernel(windows: list[str]) -> np.ndarray:
+        values = np.zeros((len(windows), len(marks)), np.float32)
+        for i in range(0, len(windows), 256):
+            at, code, weight = window_features(windows[i : i + 256])
+            # Subsequences that no landmark has add nothing.
+            used = np.flatnonzero(shared[code])
+            order = used[np.argsort(at[used], kind="stable")]
+            starts = np.flatnonzero(np.diff(at[order], prepend=-1))
+            if len(order):
+                values[i + at[order][starts]] = np.add.reduceat(tables[code[order]] * weight[order, None].astype(np.float32), starts)
+        return values
+
+    shared = tables.any(axis=1)
+    between = kernel(marks).astype(float)
     values, vectors = np.linalg.eigh((between + between.T) / 2)
-    turn = vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])
-    rows = np.c_[kernel @ turn, np.ones(len(tokens))]
-    sign = np.r_[np.ones(len(insults)), -np.ones(len(others))]
-    share = np.r_[np.full(len(insults), 0.5 / max(len(insults), 1)), np.full(len(others), 0.5 / max(len(others), 1))] * len(tokens)
+    kept = values > 1e-4 * values[-1]
+    turn = vectors[:, kept] / np.sqrt(values[kept])
+    rows = np.c_[kernel(bad + good) @ turn, np.ones(len(bad) + len(good))]
+    sign = np.r_[np.ones(len(bad)), -np.ones(len(good))]
+    share = np.r_[np.full(len(bad), 0.5 / len(bad)), np.full(len(good), 0.5 / len(good))] * len(sign)
     ridge = np.diag(np.r_[np.ones(rows.shape[1] - 1), 1e-6])
     found = np.zeros(rows.shape[1])
     for _ in range(50):
@@ -148,15 +193,15 @@ def train_words(insults: list[str], others: list[str], landmarks: int = 200) ->
         last, found = found, np.linalg.solve(weighted.T @ rows[inside] + ridge, weighted.T @ sign[inside])
         if np.allclose(last, found, atol=1e-8):
             break
-    return landmark_table(marks, turn @ found[:-1]), float(found[-1])
+    return Machine(tables.astype(float) @ (turn @ found[:-1]), float(found[-1]))
 
 
-def evidence(hits: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """What the second model sees of a text: insulting words, their share, and the length."""
-    count = np.maximum(count, 1)
-    share = 20 * hits / count
-    return np.c_[np.log1p(hits), share, hits / np.sqrt(count), np.log1p(count) / 5,
-                 np.minimum(share, 1) * np.log1p(hits), np.ones(len(hits))]
+def evidence(scores: list[np.ndarray]) -> np.ndarray:
+    """What the second model sees of a text: its worst window, how many windows are insulting, and how many there are."""
+    worst = np.array([np.clip(s.max(), -3, 3) for s in scores])
+    hits = np.array([np.clip(s, 0, 1).sum() / WINDOW for s in scores])
+    size = np.log1p([len(s) for s in scores])
+    return np.c_[worst, np.log1p(hits), size / 5, worst * size / 5, np.ones(len(scores))]
 
 
 def logistic(rows: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -173,20 +218,11 @@ def logistic(rows: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndar
     return found
 
 
-def fit(labelled: DataFrame, most: int = 3000, negatives: int = 20_000) -> Toxicity:
-    """Train on a table with ``text`` and ``toxic`` (0 or 1; null rows are skipped).
+def suspicious_words(sample: DataFrame, share: float, most: int) -> dict[str, float]:
+    """Words of toxic texts that chance doesn't explain, given how many words were looked at.
 
-    The fit uses at most ``most`` texts of each label, those with the smallest
-    hashes, and ``negatives`` words of clean texts. Insulting words are those
-    that occur in toxic texts far more often than chance explains, given how
-    many words were looked at. Without any, every text scores the share of toxic
-    labels, or 0 if there are no labels.
+    They only say where in the toxic texts the first machine looks for insults.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"))
-    totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    picked = [rows.where(F.col("toxic") == t).orderBy(F.xxhash64("text")).limit(most) for t in (0, 1)]
-    sample = stored(picked[0].union(picked[1]).repartition(16), "toxicity-sample")
-
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             each = [sorted(set(clean(t.split())) - {""}) for t in batch["text"]]
@@ -194,45 +230,81 @@ def fit(labelled: DataFrame, most: int = 3000, negatives: int = 20_000) -> Toxic
 
     seen = stored(sample.mapInPandas(distinct, "word string, toxic int").groupBy("word").agg(
         F.sum("toxic").alias("bad"), F.count("*").alias("n")), "toxicity-words")
-    sampled = {t: min(n, most) for t, n in totals.items()}
-    base = sampled.get(1, 0) / max(sum(sampled.values()), 1)
-    chance = F.col("n") * base
+    chance = F.col("n") * share
     surprise = F.col("bad") * F.log(F.col("bad") / chance)
-    bad = seen.where((F.col("bad") > 0.6 * F.col("n") + 0.4 * chance) & (surprise > math.log(seen.count() + 1) - 1))
-    insults = [r["word"] for r in bad.orderBy(surprise.desc(), "word").limit(1000).collect()] if base else []
-    good = seen.where(F.col("bad") < F.col("n")).join(bad, "word", "left_anti")
-    others = [r["word"] for r in good.orderBy(F.xxhash64("word"), "word").limit(negatives).collect()]
-    if not insults or not others:
+    found = seen.where((F.col("bad") > 0.6 * F.col("n") + 0.4 * chance) & (surprise > math.log(seen.count() + 1) - 1))
+    return {r["word"]: 1.0 for r in found.orderBy(surprise.desc(), "word").limit(most).collect()}
+
+
+def worst_windows(sample: DataFrame, machine: Machine) -> pd.DataFrame:
+    """The worst windows of every sampled text, with its label: ``toxic``, ``score``, ``words``."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        own = Machine(machine.table, machine.bias, dict(machine.known))
+        for batch in batches:
+            rows = [(label, *w) for text, label in zip(batch["text"], batch["toxic"]) for w in own.worst(text)]
+            yield pd.DataFrame(rows, columns=["toxic", "score", "words"])
+
+    return sample.mapInPandas(find, "toxic int, score double, words string").toPandas()
+
+
+def fit(docs: DataFrame, labels: DataFrame, most: int = 3000, rounds: int = 3) -> Toxicity:
+    """Train on the texts of ``docs`` that ``labels`` marks as toxic (1) or not (0).
+
+    Both tables have ``doc_id``. The fit uses at most ``most`` texts of each label,
+    those whose ids have the smallest hashes; they are picked before any text is
+    read. Of each, ``TAKEN`` windows take part in a round, and ``most`` suspicious
+    words at most start the first. Labels other than 0 and 1, and null
+    texts, are skipped. If toxic texts have nothing in common, every text
+    scores the share of toxic labels, or 0 if there are no labels.
+    """
+    marked = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    totals = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    picked = [marked.where(F.col("toxic") == t).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for t in (0, 1)]
+    # At most 2 * most ids, so they go to the texts.
+    sample = stored(docs.where("text is not null").select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id"), "toxicity-sample")
+    sampled = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    base = sampled.get(1, 0) / max(sum(sampled.values()), 1)
+    machine = Machine(known=suspicious_words(sample, base, most) if 0 < base < 1 else {})
+    if not machine.known:
         share = totals.get(1, 0) / max(sum(totals.values()), 1)
         flat = math.log(share / (1 - share)) if 0 < share < 1 else 30.0 * (2 * share - 1)
-        return Toxicity(np.zeros(1 << 18), 0.0, np.array([0, 0, 0, 0, 0, flat]))
-    table, bias = train_words(insults, others)
+        return Toxicity(machine, np.array([0, 0, 0, 0, flat]))
+
+    good: set[str] = set()
+    for _ in range(rounds):
+        found = worst_windows(sample, machine).sort_values("words")
+        bad = found[(found["toxic"] == 1) & (found["score"] > 0)]["words"].unique().tolist()
+        # Windows that the machine already rejects by a margin would change nothing.
+        good.update(found[(found["toxic"] == 0) & (found["score"] > -1)]["words"])
+        if not bad or not good:
+            break
+        machine = train_machine(bad, sorted(good))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        scorer = Words(table, bias)
+        own = Machine(machine.table, machine.bias, dict(machine.known))
         for batch in batches:
-            found = [scorer.hits(t) for t in batch["text"]]
-            yield pd.DataFrame({"hits": [h for h, _ in found], "n": [n for _, n in found], "toxic": batch["toxic"]})
+            rows = evidence([own.windows(t)[1] for t in batch["text"]])
+            yield pd.DataFrame({"seen": rows.tolist(), "toxic": batch["toxic"]})
 
-    seen_texts = sample.mapInPandas(measure, "hits double, n long, toxic int").toPandas()
-    weight = seen_texts["toxic"].map({t: n / sampled[t] for t, n in totals.items()}).to_numpy(float)
+    texts = sample.mapInPandas(measure, "seen array<double>, toxic int").toPandas()
+    weight = texts["toxic"].map({t: totals[t] / n for t, n in sampled.items()}).to_numpy(float)
     weight *= len(weight) / weight.sum()
-    return Toxicity(table, bias, logistic(evidence(seen_texts["hits"].to_numpy(), seen_texts["n"].to_numpy()), seen_texts["toxic"].to_numpy(), weight))
+    return Toxicity(machine, logistic(np.stack(texts["seen"]), texts["toxic"].to_numpy(), weight))
 
 
-def score(docs: DataFrame, model: Toxicity) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, to each row; a column of that name is replaced.
+def score(docs: DataFrame, model: Toxicity, name: str = "toxicity") -> DataFrame:
+    """Add ``name``, from 0 to 1, to each row; a column of that name is replaced.
 
-    Whole texts are read. Null and empty texts have no insulting words and get
+    Whole texts are read. Null and empty texts have one window without words and get
     the score of that evidence. Only ``text`` has any influence.
     """
-    rest = [c for c in docs.columns if c != "toxicity"]
+    rest = [c for c in docs.columns if c != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scorer = Words(model.table, model.bias)
+        machine = Machine(model.machine.table, model.machine.bias, dict(model.machine.known))
         for batch in batches:
-            found = np.array([scorer.hits(t.as_py()) for t in batch["text"]], float).reshape(-1, 2)
-            margin = evidence(found[:, 0], found[:, 1]) @ model.evidence
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], [*rest, "toxicity"])
+            if batch.num_rows:
+                margin = evidence([machine.windows(t.as_py())[1] for t in batch["text"]]) @ model.evidence
+                yield pa.RecordBatch.from_arrays([*(batch[c] for c in rest), pa.array(1 / (1 + np.exp(-np.clip(margin, -30, 30))))], [*rest, name])
 
-    return docs.select(*rest).mapInArrow(run, docs.select(*rest).withColumn("toxicity", F.lit(0.0)).schema)
+    return docs.select(*rest).mapInArrow(run, docs.select(*rest).withColumn(name, F.lit(0.0)).schema)

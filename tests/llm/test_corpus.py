@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -135,8 +136,9 @@ def test_pivot_keeps_weight_and_chances():
 def test_contained_items_match_brute_force(spark, docs, rows):
     texts = {i: t for i, t in enumerate(r[1] for r in rows)}
     items = [(1, " ".join(texts[46].split()[12_000:12_040])), (2, texts[7]), (3, prose(500, 30)), (4, "too short"), (5, None),
-             (6, " ".join(texts[9].split()[:16] + ["changed"] + texts[9].split()[17:])), (7, " ".join(texts[46].split()[-17:]))]
-    shingles = lambda t: {tuple(w[i : i + 5]) for w in [words(t)] for i in range(len(w) - 4)}
+             (6, " ".join(texts[9].split()[:16] + ["changed"] + texts[9].split()[17:])), (7, " ".join(texts[46].split()[-17:])), (8, "one"), (9, " ")]
+    shingles = lambda t: {tuple(w[i : i + 5]) for w in [words(t)] if w for i in range(max(1, len(w) - 4))}
+    docs = docs.withColumns({"item": F.lit("own"), "key": F.lit("own"), "step": F.lit("own")})
     want = {(r[0], i) for r in rows for i, t in items if (s := shingles(t)) and len(s & shingles(r[1])) / len(s) >= 0.8}
     table = spark.createDataFrame(items, "item_id long, text string")
     assert {(r.doc_id, r.item_id) for r in containment.contained_items(docs, table).collect()} == want
@@ -160,7 +162,7 @@ def test_repeated_passages_are_found_at_their_places(spark):
         own = texts[i].split()
         texts[i] = " ".join([*own[:at], shared, *own[at:]])
     table = spark.createDataFrame([*texts.items(), (90, None), (91, "")], "doc_id long, text string")
-    found = chunks.repeated_passages(table).collect()
+    found = chunks.repeated_passages(table.withColumns({"key": F.lit("own"), "low": F.lit("own")})).collect()
     assert {r.doc_id for r in found} == {3, 8, 20} and {r.first_id for r in found} == {3}
     assert all(texts[r.doc_id].encode()[r.start : r.end].strip() in shared.encode() for r in found)
 
@@ -281,13 +283,40 @@ def test_toxicity_generalises_to_held_out_texts_and_altered_insults(spark):
         return " ".join(own)
 
     table = spark.createDataFrame([(i, text(i), int(i % 4 == 0)) for i in range(400)], "doc_id long, text string, toxic int")
-    model = toxicity.fit(table.where("doc_id < 300"))
+    model = toxicity.fit(table, table.where("doc_id < 300"))
     scores = {r.doc_id: r.toxicity for r in toxicity.score(table.where("doc_id >= 300"), model).collect()}
     assert all((s >= 0.7) == (i % 4 == 0) for i, s in scores.items())
     odd = [(0, f"{prose(1, 40)} id1ot st-upid mo*ron"), (1, None), (2, ""), (3, prose(2, 40))]
     found = {r.doc_id: r.toxicity for r in toxicity.score(spark.createDataFrame(odd, "doc_id long, text string"), model).collect()}
     assert found[0] >= 0.7 and max(found[1], found[2], found[3]) < 0.3
-    assert 0 <= toxicity.score(table, toxicity.fit(table.limit(0))).first().toxicity < 0.01
+    assert 0 <= toxicity.score(table, toxicity.fit(table, table.limit(0))).first().toxicity < 0.01
+
+
+def test_kernel_machine_scores_like_a_plain_kernel():
+    """A window's score is the bias and a weighted sum of kernels, each over all pairs of words and their subsequences."""
+    def triples(word):
+        marks, found = f"^{word}~", {}
+        for i in range(len(marks)):
+            for k in range(i + 2, min(i + 6, len(marks))):
+                for j in range(i + 1, k):
+                    code = tuple(int(toxicity.CLASSES[ord(marks[x])]) for x in (i, j, k))
+                    if all(code):
+                        found[code] = found.get(code, []) + [toxicity.GAP ** (k - i - 2)]
+        norm = math.sqrt(sum(w * w for ws in found.values() for w in ws))
+        return {code: sum(ws) / norm for code, ws in found.items()}
+
+    def kernel(a, b):
+        return sum(x * triples(v).get(code, 0) for w in a.split() for code, x in triples(w).items() for v in b.split())
+
+    bad, good = ["you utter id1ot", "such a mo-ron"], ["a quiet day", "the idle moon", "such utter calm"]
+    machine = toxicity.train_machine(bad, good)
+    rows = np.array([[kernel(a, b) for b in bad + good] for a in bad + good])
+    scores = np.array([machine.windows(w)[1][0] for w in bad + good])
+    # All windows are landmarks, so the scores must be reachable by weights on this kernel, and part the two kinds.
+    factors = np.linalg.lstsq(rows, scores - machine.bias, rcond=None)[0]
+    assert np.allclose(rows @ factors + machine.bias, scores, atol=1e-4) and (np.sign(scores) == [1, 1, -1, -1, -1]).all()
+    other = "quite an idiot"
+    assert machine.windows(other)[1][0] == pytest.approx(np.array([kernel(other, m) for m in bad + good]) @ factors + machine.bias, abs=1e-3)
 
 
 def test_languages_use_every_kind_of_evidence(spark):
