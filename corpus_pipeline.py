@@ -16,8 +16,8 @@ from orderflow.sources.tables import read_table
 
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic."""
-    scored = toxic_texts.score(docs, queries.toxicity_model(spark, sf_dir))
-    return scored.where(scored["toxicity"] < queries.TOXIC).select(*docs.columns)
+    scored = toxic_texts.score(docs, queries.toxicity_model(spark, sf_dir), "__toxicity")
+    return scored.where(scored["__toxicity"] < queries.TOXIC).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
