@@ -151,7 +151,7 @@ def window_features(windows: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return np.repeat(np.arange(len(words)), [len(ws) for ws in words])[at], code, weight
 
 
-def train_machine(bad: list[str], good: list[str], landmarks: int = 200) -> Machine:
+def train_machine(bad: list[str], good: list[str], landmarks: int = 150) -> Machine:
     """Fit the machine on windows of either kind.
 
     The kernel is approximated from landmark windows (Nystroem's method): windows
@@ -161,39 +161,43 @@ def train_machine(bad: list[str], good: list[str], landmarks: int = 200) -> Mach
     """
     spread = lambda windows, n: [windows[i] for i in np.unique(np.linspace(0, len(windows) - 1, min(n, len(windows))).astype(int))]
     marks = spread(bad, landmarks) + spread(good, landmarks)
-    tables = np.zeros((1 << 18, len(marks)), np.float32)
     at, code, weight = window_features(marks)
+    # Only subsequences of landmarks matter; there are far fewer of them than codes.
+    used, code = np.unique(code, return_inverse=True)
+    tables = np.zeros((len(used), len(marks)), np.float32)
     np.add.at(tables, (code, at), weight)
+    place = np.full(1 << 18, -1)
+    place[used] = np.arange(len(used))
 
     def kernel(windows: list[str]) -> np.ndarray:
         values = np.zeros((len(windows), len(marks)), np.float32)
-        for i in range(0, len(windows), 256):
-            at, code, weight = window_features(windows[i : i + 256])
-            # Subsequences that no landmark has add nothing.
-            used = np.flatnonzero(shared[code])
-            order = used[np.argsort(at[used], kind="stable")]
+        for i in range(0, len(windows), 64):
+            at, code, weight = window_features(windows[i : i + 64])
+            known = np.flatnonzero(place[code] >= 0)
+            order = known[np.argsort(at[known], kind="stable")]
             starts = np.flatnonzero(np.diff(at[order], prepend=-1))
             if len(order):
-                values[i + at[order][starts]] = np.add.reduceat(tables[code[order]] * weight[order, None].astype(np.float32), starts)
+                values[i + at[order][starts]] = np.add.reduceat(tables[place[code[order]]] * weight[order, None].astype(np.float32), starts)
         return values
 
-    shared = tables.any(axis=1)
     between = kernel(marks).astype(float)
     values, vectors = np.linalg.eigh((between + between.T) / 2)
     kept = values > 1e-4 * values[-1]
     turn = vectors[:, kept] / np.sqrt(values[kept])
-    rows = np.c_[kernel(bad + good) @ turn, np.ones(len(bad) + len(good))]
+    rows = np.c_[kernel(bad + good) @ turn.astype(np.float32), np.ones(len(bad) + len(good), np.float32)]
     sign = np.r_[np.ones(len(bad)), -np.ones(len(good))]
-    share = np.r_[np.full(len(bad), 0.5 / len(bad)), np.full(len(good), 0.5 / len(good))] * len(sign)
+    share = (np.r_[np.full(len(bad), 0.5 / len(bad)), np.full(len(good), 0.5 / len(good))] * len(sign)).astype(np.float32)
     ridge = np.diag(np.r_[np.ones(rows.shape[1] - 1), 1e-6])
     found = np.zeros(rows.shape[1])
     for _ in range(50):
         inside = sign * (rows @ found) < 1
         weighted = rows[inside] * share[inside, None]
         last, found = found, np.linalg.solve(weighted.T @ rows[inside] + ridge, weighted.T @ sign[inside])
-        if np.allclose(last, found, atol=1e-8):
+        if np.allclose(last, found, atol=1e-5):
             break
-    return Machine(tables.astype(float) @ (turn @ found[:-1]), float(found[-1]))
+    table = np.zeros(1 << 18)
+    table[used] = tables @ (turn @ found[:-1])
+    return Machine(table, float(found[-1]))
 
 
 def evidence(scores: list[np.ndarray]) -> np.ndarray:
