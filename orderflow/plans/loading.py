@@ -43,8 +43,7 @@ def stage_weeks(spark: SparkSession, base_dir: str, root: str) -> tuple[DataFram
     """Judge the whole topic once, laid out by week, and list its weeks in loading order."""
     path = f"{root}/staged-{uuid.uuid4().hex}"
     judged = judge_weeks(common.records(spark, base_dir))
-    replace_table(judged, path, partition_by=["week_start"])
-    staged = spark.read.schema(judged.schema).parquet(path)
+    staged = spark.read.schema(judged.schema).parquet(replace_table(judged, path, partition_by=["week_start"]))
     return staged, [week for (week,) in staged.select("week_start").distinct().orderBy("week_start").collect()] or [None]
 
 

@@ -21,8 +21,7 @@ def daily_order_metrics(spark: SparkSession, base_dir: str, out_dir: str | None
     """
     daily = R.daily_order_metrics(common.curated(spark, base_dir))
     path = out_dir or work_dir(spark, "daily_order_metrics")
-    replace_table(daily, path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(replace_table(daily, path))
 
 
 def monthly_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -134,8 +133,8 @@ def product_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     The order lines feed several joins, so they are written once and read back.
     """
     path = work_dir(spark, "product_recommendations")
-    replace_table(common.lines(spark, base_dir).select("order_id", "customer_id", "product_id"), path)
-    return R.product_recommendations(spark.read.parquet(path), common.catalog(spark, base_dir))
+    lines = replace_table(common.lines(spark, base_dir).select("order_id", "customer_id", "product_id"), path)
+    return R.product_recommendations(spark.read.parquet(lines), common.catalog(spark, base_dir))
 
 
 def sales_cube(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,5 +148,5 @@ def product_price_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     The lines feed both sides of a join, so they are written once and read back.
     """
     path = work_dir(spark, "product_price_periods")
-    replace_table(common.lines(spark, base_dir).select("product_id", "order_date", "unit_price", "quantity"), path)
-    return S.product_price_periods(spark.read.parquet(path))
+    lines = replace_table(common.lines(spark, base_dir).select("product_id", "order_date", "unit_price", "quantity"), path)
+    return S.product_price_periods(spark.read.parquet(lines))

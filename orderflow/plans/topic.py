@@ -11,7 +11,7 @@ from orderflow.operators import quality as Q
 from orderflow.operators import validate as V
 from orderflow.plans import common
 from orderflow.session import configure, work_dir
-from orderflow.sinks.tables import replace_table
+from orderflow.sinks.tables import current, replace_table
 from orderflow.sources.archive import read_order_archive as _read_archive
 from orderflow.sources.tables import table_path
 from orderflow.sources.topic import RECORD_COLUMNS, decoded_columns
@@ -41,8 +41,7 @@ def quarantine_orders(spark: SparkSession, base_dir: str, out_dir: str | None =
     """
     judged = common.judged(spark, base_dir).select(*RECORD_COLUMNS, "violations", "is_valid")
     path = out_dir or work_dir(spark, "quarantine_orders")
-    replace_table(judged, path, partition_by=["is_valid"])
-    rejected = spark.read.parquet(path).filter(~F.col("is_valid").cast("boolean"))
+    rejected = spark.read.parquet(replace_table(judged, path, partition_by=["is_valid"])).filter(~F.col("is_valid").cast("boolean"))
     return rejected.select("topic", "partition", "offset", "key", "value", "violations")
 
 
@@ -79,16 +78,15 @@ def curate_orders(spark: SparkSession, base_dir: str, out_dir: str | None = None
     judged = common.judged(spark, base_dir)
     staged = judged.select(*RECORD_COLUMNS, "violations", "is_valid",
                            *CU.typed_event_columns(F.col("is_valid")))
-    replace_table(staged, f"{root}/judged", partition_by=["is_valid"])
+    written = replace_table(staged, f"{root}/judged", partition_by=["is_valid"])
     # Partition values read back as text; the filter prunes to one folder.
-    valid = spark.read.parquet(f"{root}/judged").filter(F.col("is_valid").cast("boolean"))
-    replace_table(CU.curate_typed(valid), f"{root}/orders")
-    return spark.read.parquet(f"{root}/orders")
+    valid = spark.read.parquet(written).filter(F.col("is_valid").cast("boolean"))
+    return spark.read.parquet(replace_table(CU.curate_typed(valid), f"{root}/orders"))
 
 
 def quarantine_table(spark: SparkSession, curate_root: str) -> DataFrame:
     """The rejected records written by :func:`curate_orders` under ``curate_root``."""
-    rejected = spark.read.parquet(f"{curate_root}/judged").filter(
+    rejected = spark.read.parquet(current(spark, f"{curate_root}/judged")).filter(
         ~F.col("is_valid").cast("boolean"))
     return rejected.select("topic", "partition", "offset", "key", "value", "violations")
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderflow.sinks.tables import replace_table
+from orderflow.sinks.tables import current, replace_table
 
 PARTITIONING = {
     "fact_orders": "order_month",
@@ -36,14 +36,14 @@ def load_warehouse(spark: SparkSession, tables: dict[str, DataFrame], root: str)
             replace_table(df, f"{root}/{name}")
     counts = None
     for name in tables:
-        c = spark.read.parquet(f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count"))
+        c = spark.read.parquet(current(spark, f"{root}/{name}")).agg(F.count(F.lit(1)).alias("row_count"))
         c = c.select(F.lit(name).alias("table_name"), "row_count")
         counts = c if counts is None else counts.unionByName(c)
     return counts
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{root}/{name}")
+    df = spark.read.parquet(current(spark, f"{root}/{name}"))
     part = PARTITIONING.get(name)
     return df.drop(part) if part else df
 

@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderflow.operators import curate as CU
 from orderflow.operators import intake as I
@@ -103,13 +104,13 @@ def stream_daily_metrics(spark: SparkSession, base_dir: str, out_dir: str | None
     lives in the checkpoint, so a restart does not count twice.
     """
     root = out_dir or work_dir(spark, "stream_daily_metrics")
+    latest = lambda rows: keep_best(rows, ["order_date"], [-F.col("batch_id")])
     metrics = SO.windowed_daily_metrics(_deduped(spark, base_dir, delay, max_files))
     writer = (metrics.writeStream.outputMode("update")
               .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(SO.load_micro_batch(f"{root}/metrics")))
+              .foreachBatch(SO.load_micro_batch(f"{root}/metrics", latest)))
     run(writer, spark=spark)
-    latest = keep_best(loaded(spark, f"{root}/metrics"), ["order_date"], [-F.col("batch_id")])
-    return latest.select("order_date", "order_count", "revenue")
+    return latest(loaded(spark, f"{root}/metrics")).select("order_date", "order_count", "revenue")
 
 
 FACT_COLUMNS = ["order_id", "customer_id", "order_date", "event_time", "item_count",
@@ -125,32 +126,39 @@ def stream_fact_upsert(spark: SparkSession, base_dir: str, out_dir: str | None =
     same table. A micro-batch writes its own rows only.
     """
     root = out_dir or work_dir(spark, "stream_fact_upsert")
+    first = lambda rows: keep_best(rows, ["order_id"], [F.col("timestamp"), F.col("value")])
     curated = SO.curated_records(_records_stream(spark, base_dir, max_files))
     writer = (curated.writeStream.outputMode("append")
               .option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(SO.load_micro_batch(f"{root}/fact_orders")))
+              .foreachBatch(SO.load_micro_batch(f"{root}/fact_orders", first)))
     run(writer)
-    orders = loaded(spark, f"{root}/fact_orders")
-    return keep_best(orders, ["order_id"], [F.col("timestamp"), F.col("value")]).select(*FACT_COLUMNS)
+    return first(loaded(spark, f"{root}/fact_orders")).select(*FACT_COLUMNS)
 
 
 def stream_order_intake(requests: DataFrame, target: str, checkpoint: str,
-                        receipts: str | None = None, available_now: bool = True):
-    """Continuous intake: bind, stamp and encode requests, and append the records to ``target``.
+                        receipts: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Continuous intake: bind, stamp and encode requests, and add the records to the table at ``target``.
 
     ``requests`` is a streaming DataFrame of ``request_key, received_at,
-    value``. Records go to a file sink at ``target`` (exactly once through
-    its commit log) and, with ``receipts``, replies to a second file sink.
-    Returns the started queries.
+    value``. One query reads and parses each request once; every micro-batch
+    writes its records and, with ``receipts``, its replies. Read both tables with
+    ``sinks.tables.loaded``: a replayed micro-batch takes the place of its first load.
     """
-    stamped = I.stamp_orders(I.parse_order_requests(requests))
-    records = I.encode_order_records(stamped).select(
-        F.lit("order-created").alias("topic"), "key", "value")
-    queries = [run(_file_sink(records, target, f"{checkpoint}/topic"), available_now)]
-    if receipts:
-        queries.append(run(_file_sink(I.order_receipts(stamped), receipts,
-                                      f"{checkpoint}/receipts"), available_now))
-    return queries
+    encoded = I.receipts_and_records(I.stamp_orders(I.parse_order_requests(requests)))
+    together = lambda rows: rows.hint("rebalance")
+    publish = SO.load_micro_batch(target, together)
+    reply = SO.load_micro_batch(receipts, together) if receipts else None
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            publish(batch.filter(F.col("status") == 201).select(F.lit("order-created").alias("topic"), "key", "value"), batch_id)
+            if reply:
+                reply(batch.select(*I.RECEIPT_COLUMNS), batch_id)
+        finally:
+            batch.unpersist()
+
+    return run(encoded.writeStream.option("checkpointLocation", checkpoint).foreachBatch(load), available_now)
 
 
 def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,7 +171,7 @@ def order_intake_stream(spark: SparkSession, base_dir: str, out_dir: str | None
     root = out_dir or work_dir(spark, "order_intake_stream")
     requests = read_stream(spark, table_path(base_dir, "order_requests"), REQUEST_DDL)
     stream_order_intake(requests, f"{root}/topic", f"{root}/_checkpoint", f"{root}/receipts")
-    return spark.read.parquet(f"{root}/topic").select("topic", "key", "value")
+    return loaded(spark, f"{root}/topic").select("topic", "key", "value")
 
 
 def _follow_requests(spark: SparkSession, base_dir: str, root: str, max_files: int | None, alerts: bool) -> RequestLog:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderflow.operators import curate as CU
 from orderflow.operators import validate as V
-from orderflow.sinks.tables import load_batch
+from orderflow.sinks.tables import load_batch, merge_small
 from orderflow.sources.topic import RECORD_COLUMNS
 
 AMOUNT = "decimal(38,2)"
@@ -49,13 +51,15 @@ def windowed_daily_metrics(deduped: DataFrame) -> DataFrame:
     return g.select(F.to_date("window.start").alias("order_date"), "order_count", "revenue")
 
 
-def load_micro_batch(path: str):
+def load_micro_batch(path: str, merge: Callable[[DataFrame], DataFrame], every: int = 10):
     """A ``foreachBatch`` function adding each micro-batch to the table at ``path``, with its ``batch_id``.
 
-    A replayed micro-batch takes the place of its first load.
+    A replayed micro-batch takes the place of its first load. Earlier ones are
+    joined, ``every`` at a time, into the rows that ``merge`` keeps of them.
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_batch(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, str(batch_id))
+        merge_small(batch.sparkSession, path, merge, every, spare=(str(batch_id),))
 
     return load

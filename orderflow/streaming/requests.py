@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderflow.operators import tracing as T
-from orderflow.sinks.tables import complete_loads, load_batch, loaded
+from orderflow.sinks.tables import complete_loads, load_batch, loaded, merge_small
 
 #: Fields of which a request keeps the least value; of all others it keeps the greatest.
 LEAST = ("since", "waiting_since", "created_at", "failure")
@@ -45,8 +45,8 @@ def merge_parts(parts: DataFrame) -> DataFrame:
 class RequestLog:
     """The requests table under ``path`` and the alerts raised for it."""
 
-    def __init__(self, spark: SparkSession, path: str, patience: dt.timedelta = dt.timedelta(seconds=120)):
-        self.spark, self.path, self.patience = spark, path, patience
+    def __init__(self, spark: SparkSession, path: str, patience: dt.timedelta = dt.timedelta(seconds=120), merge_every: int = 10):
+        self.spark, self.path, self.patience, self.merge_every = spark, path, patience, merge_every
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
         """Take in the parsed lines of a micro-batch; a ``foreachBatch`` function.
@@ -89,6 +89,9 @@ class RequestLog:
                 ID, *fields, (~(F.col("_received") & answered) & ~due).alias("open"), now.alias("clock"),
                 F.lit(batch_id).cast("long").alias("batch_id"))
             load_batch(rows, f"{self.path}/requests", str(batch_id))
+            # A replay of this micro-batch needs the open requests of the one before; of older ones, only closed requests matter.
+            merge_small(self.spark, f"{self.path}/requests", lambda old: old.where("not open").hint("rebalance"), self.merge_every,
+                        spare=(str(batch_id), str(batch_id - 1)))
         finally:
             batch.unpersist()
 
@@ -111,6 +114,7 @@ class RequestLog:
         if earlier:
             new = new.join(self.spark.read.parquet(*earlier), ID, "left_anti")
         load_batch(new, f"{self.path}/alerts", batch)
+        merge_small(self.spark, f"{self.path}/alerts", lambda old: old.hint("rebalance"), self.merge_every, spare=(batch,))
 
     def requests(self) -> DataFrame:
         """All requests seen so far, closed or open, one row each."""
@@ -129,7 +133,7 @@ class RequestLog:
         return self.spark.read.parquet(folder) if folder else None
 
     def _last(self) -> int | None:
-        return max(map(int, complete_loads(self.spark, f"{self.path}/requests")), default=None)
+        return max((int(name) for name in complete_loads(self.spark, f"{self.path}/requests") if name.isdigit()), default=None)
 
     def _state(self, batch_id: int) -> tuple[DataFrame | None, dt.datetime | None]:
         """Open requests after a micro-batch, and the latest log time until then.
@@ -142,5 +146,5 @@ class RequestLog:
         return rows.where("open").drop("open", "clock", "batch_id"), rows.agg(F.max("clock")).first()[0]
 
     def _closed(self, before: int) -> DataFrame | None:
-        folders = [f for name, f in complete_loads(self.spark, f"{self.path}/requests").items() if int(name) < before]
+        folders = [f for name, f in complete_loads(self.spark, f"{self.path}/requests").items() if not name.isdigit() or int(name) < before]
         return self.spark.read.parquet(*folders).where("not open") if folders else None

@@ -167,10 +167,11 @@ def test_read_order_files(spark, scratch):
 
 def test_intake_rerun_and_key_partitioning(spark, sf0001, scratch):
     from orderflow.plans import intake as P
+    from orderflow.sinks.tables import current
     first = sorted(P.order_intake_batch(spark, sf0001, f"{scratch}/a").collect())
     second = sorted(P.order_intake_batch(spark, sf0001, f"{scratch}/b").collect())
     assert first == second
-    receipts = spark.read.parquet(f"{scratch}/a/receipts")
+    receipts = spark.read.parquet(current(spark, f"{scratch}/a/receipts"))
     assert receipts.count() == P.requests(spark, sf0001).count()
     assert receipts.filter("status = 201").count() == len(first)
     published = spark.read.parquet(f"{scratch}/a/topic")

@@ -12,7 +12,9 @@ import pytest
 
 from orderflow.operators import tracing as T
 from orderflow.plans import tracing
+from orderflow.sinks.tables import complete_loads
 from orderflow.streaming import jobs
+from orderflow.streaming.requests import RequestLog
 
 START = dt.datetime(2025, 5, 6, 7, 0)
 
@@ -96,3 +98,17 @@ def test_undelivered_orders_equal_the_whole_log(spark, sf0001, scratch, files):
     rows = got.collect()
     assert {(r.correlation_id, r.order_id, r.customer_id, r.error) for r in rows} == want and len(rows) == len(want) > 0
     assert all((r.reason == "send_failed") == (r.error is not None) for r in rows)
+
+
+def test_joined_batches_give_the_same_requests(spark, scratch):
+    """Small batches of the requests table are joined as the log goes on; a batch that comes again changes nothing."""
+    log, seen = RequestLog(spark, scratch, merge_every=2), []
+    for i, lines in enumerate(BATCHES + [stages(300 + i, f"more{i}", *WHOLE[:3 + i % 2]) for i in range(3)]):
+        rows = [("node.log", 100 * i + n, text) for n, text in enumerate(lines)]
+        batch = T.parse_producer_logs(spark.createDataFrame(rows, "log_file string, line_no bigint, value string"))
+        seen += rows
+        for _ in range(2 if i in (3, 6) else 1):
+            log.add_and_alert(batch, i)
+    whole = T.parse_producer_logs(spark.createDataFrame(seen, "log_file string, line_no bigint, value string"))
+    assert sorted(map(str, T.finish_traces(log.requests()).collect())) == sorted(map(str, T.trace_requests(whole).collect()))
+    assert any(name.startswith("merged-2") for name in complete_loads(spark, f"{scratch}/requests"))

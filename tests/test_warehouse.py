@@ -70,7 +70,7 @@ def test_curate_job_writes_both_sides(spark, sf0001, scratch):
 
 def test_never_replaces_foreign_data(spark, scratch):
     import pytest as _pytest
-    from orderflow.sinks.tables import replace_table
+    from orderflow.sinks.tables import current, replace_table
     foreign = os.path.join(scratch, "foreign")
     os.makedirs(foreign)
     with open(os.path.join(foreign, "notes.txt"), "w") as fh:
@@ -81,4 +81,4 @@ def test_never_replaces_foreign_data(spark, scratch):
     ours = os.path.join(scratch, "ours")
     replace_table(spark.range(3), ours)
     replace_table(spark.range(5), ours)
-    assert spark.read.parquet(ours).count() == 5
+    assert spark.read.parquet(current(spark, ours)).count() == 5
