@@ -3,12 +3,14 @@
 The model predicts each byte of a text from up to ``ORDER`` bytes before it, across
 words, back to the start of the text. Where a context never saw the byte, an
 escape leads to the next shorter one, without the symbols that the longer one has
-already ruled out. Tasks count contexts in slices of texts first; the trie is
-then split by context, and each part prices its distinct events once.
+already ruled out. Texts are handled in packs. Each pack sends the distinct
+contexts and words it needs to the parts of the trie that own them, and every
+part sends back their prices and counts in the same order.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
@@ -28,22 +30,37 @@ END = b"\n"
 ALPHABET = 252
 PACK_BYTES = 16 << 20
 SLICE = 4 << 20
-SHARDS = 256
+PAIRS = 1 << 16
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Numbers in little space: their bytes by rank."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def packs(docs: DataFrame) -> DataFrame:
-    """Documents in packs of about 16 MB: their words as numbers, and the pack's word list with training counts."""
-    schema = ("doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>")
+    """Documents in packs of about 16 MB: their words as numbers, the pack's word list, and how often each byte follows each."""
+    schema = "doc_ids array<long>, held_out array<boolean>, sizes array<long>, tokens binary, words binary, pairs binary"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pack() -> pa.RecordBatch:
-            tokens = np.concatenate(parts)
-            learnt = np.repeat(~np.array(held, bool), sizes)
-            row = [ids, held, sizes, tokens.tobytes(), list(known), np.bincount(tokens[learnt], minlength=len(known))]
+            tokens, listed = np.concatenate(parts), list(known)
+            text, lengths = running(tokens, listed)
+            learnt = np.repeat(~np.array(held, bool), lengths)
+            before, pairs = np.concatenate([np.frombuffer(END, np.uint8), text[:-1]]), np.zeros(PAIRS, np.int64)
+            for at in range(0, len(text), SLICE):
+                own = learnt[at : at + SLICE]
+                pairs += np.bincount(before[at : at + SLICE][own] * np.int64(256) + text[at : at + SLICE][own], minlength=PAIRS)
+            row = [ids, held, sizes, squeeze(tokens), zstandard.compress(b" ".join(listed), 3), squeeze(pairs)]
             return pa.RecordBatch.from_arrays([pa.array([x], t) for x, t in zip(row, types)], names)
 
-        names = ["doc_ids", "held_out", "sizes", "tokens", "words", "counts"]
-        types = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.list_(pa.binary()), pa.list_(pa.int64())]
+        names = ["doc_ids", "held_out", "sizes", "tokens", "words", "pairs"]
+        types = [pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int64()), pa.binary(), pa.binary(), pa.binary()]
         known, parts, ids, held, sizes, size = defaultdict(count().__next__), [], [], [], [], 0
         for batch in batches:
             for doc, out, text in zip(batch["doc_id"].to_pylist(), batch["held_out"].to_pylist(), batch["text"]):
@@ -73,50 +90,43 @@ def running(token: np.ndarray, known: list[bytes]) -> tuple[np.ndarray, np.ndarr
     return text, np.diff(np.flatnonzero(text == END[0]), prepend=-1)
 
 
-def events(text: np.ndarray, lengths: np.ndarray, learnt: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+def events(text: np.ndarray, lengths: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """What a model of order ``ORDER`` has to predict, for each slice of the texts.
 
     An event is a context and the byte after it, as one number. Gives the distinct
-    events ordered by shard and number, how often each occurs in texts to learn
-    from, the place of every byte's event among them, and each byte's text. Before
-    a text stands the end of another.
+    events in ascending order, the place of every byte's event among them, and
+    each byte's text. Before a text stands the end of another.
     """
-    doc = np.repeat(np.arange(len(lengths)), lengths).astype(np.uint32)
+    doc = np.repeat(np.arange(len(lengths), dtype=np.uint32), lengths)
     place_of = lambda a: np.arange(a, min(a + SLICE, len(text))) + (doc[a : a + SLICE].astype(np.int64) + 1) * ORDER
     led = np.zeros(len(text) + ORDER * len(lengths), np.uint8)
     for a in range(0, len(text), SLICE):
         led[place_of(a)] = text[a : a + SLICE]
     led[np.cumsum(lengths) - lengths + np.arange(1, len(lengths) + 1) * ORDER - 1] = END[0]
+    slices = []
     for a in range(0, len(text), SLICE):
-        at, own = place_of(a), doc[a : a + SLICE]
+        at = place_of(a)
         key = led[at].astype(np.uint64)
         for back in range(1, ORDER + 1):
             key |= led[at - back].astype(np.uint64) << np.uint64(8 * back)
         found, place = np.unique(key, return_inverse=True)
-        order = np.argsort(shard(found), kind="stable")
-        rank = np.empty_like(order)
-        rank[order] = np.arange(len(order))
-        place = rank[place]
-        yield found[order], np.bincount(place, learnt[own], len(found)), place, own
-
+        slices.append((found, place.astype(np.uint32), doc[a : a + SLICE]))
+    return slices
 
-def squeeze(keys: np.ndarray) -> bytes:
-    """Ascending numbers in little space: the bytes of their differences, by rank."""
-    return zstandard.compress(np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
 
+def event_parts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the trie that owns each event: contexts with the same last two bytes share one."""
+    return ((keys >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(2654435761) >> np.uint64(16)) % np.uint64(parts)
 
-def expand(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
 
+def word_parts(listed: list[bytes], parts: int) -> np.ndarray:
+    return np.fromiter(map(zlib.crc32, listed), np.uint32, len(listed)) % np.uint32(parts)
 
-def counts_of(data: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(data), np.uint32)
 
-
-def shard(keys: np.ndarray) -> np.ndarray:
-    """Contexts with the same last two bytes share a part of the trie."""
-    return ((keys >> np.uint64(8) & np.uint64(0xFFFF)) * np.uint64(40503) >> np.uint64(4)) % np.uint64(SHARDS)
+def dealt(owner: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that puts rows of one part together, and where each part begins in it."""
+    order = np.argsort(owner, kind="stable")
+    return order, np.searchsorted(owner[order], np.arange(parts + 1))
 
 
 def prices(keys: np.ndarray, seen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
@@ -179,48 +189,77 @@ def merged(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray,
     return keys[0], seen[0]
 
 
-def price_events(numbered: DataFrame) -> DataFrame:
-    """``pack``, ``part`` and ``logs``: log10 of the probability of each distinct event of the packs' slices.
+def opened(row: dict) -> tuple[np.ndarray, list[bytes]]:
+    """The words of a pack's texts as numbers, and its word list."""
+    return expand(row["tokens"], np.uint32), zstandard.decompress(row["words"]).split(b" ")
 
-    Slices send each shard of the trie their distinct events, packed into one
-    row; the shard answers with the events' prices in the same order.
-    """
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                pack, held, token, known = (batch[c][row].as_py() for c in ("pack", "held_out", "tokens", "words"))
-                text, lengths = running(np.frombuffer(token, np.uint32), known)
-                for i, (keys, n, _, _) in enumerate(events(text, lengths, ~np.array(held, bool))):
-                    ends = np.searchsorted(shard(keys), np.arange(SHARDS + 1))
-                    own = [(s, slice(ends[s], ends[s + 1])) for s in range(SHARDS) if ends[s] < ends[s + 1]]
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([pack] * len(own), pa.int64()), pa.array([i * SHARDS + s for s, _ in own], pa.int64()), pa.array([s for s, _ in own], pa.int64()),
-                        pa.array([squeeze(keys[at]) for _, at in own]), pa.array([zstandard.compress(n[at].astype(np.uint32).tobytes(), 1) for _, at in own])],
-                        ["pack", "part", "shard", "keys", "n"])
-
-    asked = stored(numbered.select("pack", "held_out", "tokens", "words").mapInArrow(ask, "pack long, part long, shard long, keys binary, n binary"), "ppm-events")
-
-    def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << 16)
+def pair_counts(numbered: DataFrame) -> np.ndarray:
+    """How often each byte follows each in all texts to learn from; a table of fixed size."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PAIRS, np.int64)
         for batch in batches:
-            for keys, n in zip(batch["keys"], batch["n"]):
-                total += np.bincount((expand(keys.as_py()) & np.uint64(0xFFFF)).astype(np.int64), counts_of(n.as_py()), 1 << 16)
+            for pairs in batch["pairs"]:
+                total += expand(pairs.as_py(), np.int64)
         at = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at].astype(np.int64))], ["pair", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["pair", "n"])
 
-    # Two bytes have 65,536 values, so this table has a fixed size.
-    found = asked.select("keys", "n").mapInArrow(pair_counts, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    pairs = np.zeros(1 << 16)
+    found = numbered.select("pairs").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(PAIRS)
     pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return pairs
+
+
+def answers(numbered: DataFrame, parts: int) -> DataFrame:
+    """What each part of the trie says to each pack.
+
+    ``counts`` are those of the pack's words that the part owns, over all texts
+    to learn from, and ``logs`` the log10 of the probability of its events, both
+    in the order of :func:`dealt`. ``learnt`` and ``kinds`` count a part's words and
+    distinct words, on one of its rows.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                token, listed = opened(row)
+                learnt = ~np.array(row["held_out"], bool)
+                n = np.bincount(token[np.repeat(learnt, row["sizes"])], minlength=len(listed))
+                order, begin = dealt(word_parts(listed, parts), parts)
+                keys, seen = merged((found, np.bincount(place, learnt[doc], len(found))) for found, place, doc in events(*running(token, listed)))
+                by_part, start = dealt(event_parts(keys, parts), parts)
+                keys, seen = keys[by_part], seen[by_part].astype(np.int64)
+                for part in range(parts):
+                    some, at = order[begin[part] : begin[part + 1]], slice(start[part], start[part + 1])
+                    if len(some) or at.start < at.stop:
+                        yield pa.RecordBatch.from_pylist([{
+                            "pack": row["pack"], "part": part, "words": zstandard.compress(b" ".join([listed[i] for i in some]), 1), "word_counts": squeeze(n[some]),
+                            "events": squeeze(np.diff(keys[at], prepend=np.uint64(0))), "event_counts": squeeze(seen[at])}])
+
+    asked = numbered.select("pack", "held_out", "sizes", "tokens", "words").mapInArrow(
+        ask, "pack long, part long, words binary, word_counts binary, events binary, event_counts binary")
+    pairs = pair_counts(numbered)
+    keys_of = lambda data: np.cumsum(expand(data.as_py(), np.uint64), dtype=np.uint64)
 
     def answer(group: pa.Table) -> pa.Table:
-        keys, seen = merged((expand(k.as_py()), counts_of(n.as_py())) for k, n in zip(group["keys"], group["n"]))
+        known, places = defaultdict(count().__next__), []
+        for data, n in zip(group["words"], group["word_counts"]):
+            size = len(expand(n.as_py(), np.int64))
+            own = zstandard.decompress(data.as_py()).split(b" ") if size else []
+            places.append(np.fromiter(map(known.__getitem__, own), np.int64, size))
+        total = np.zeros(len(known), np.int64)
+        for place, n in zip(places, group["word_counts"]):
+            total[place] += expand(n.as_py(), np.int64)
+        keys, seen = merged((keys_of(k), expand(n.as_py(), np.int64)) for k, n in zip(group["events"], group["event_counts"]))
         logs = prices(keys, seen, pairs).astype(np.float32)
-        own = [zstandard.compress(logs[np.searchsorted(keys, expand(k.as_py()))].tobytes(), 1) for k in group["keys"]]
-        return pa.table({"pack": group["pack"], "part": group["part"], "logs": pa.array(own, pa.binary())})
+        once = lambda value: pa.array([int(value)] + [0] * (group.num_rows - 1), pa.int64())
+        return pa.table({
+            "in_pack": group["pack"], "part": group["part"], "counts": pa.array([squeeze(total[place]) for place in places], pa.binary()),
+            "logs": pa.array([zstandard.compress(logs[np.searchsorted(keys, keys_of(k))].tobytes(), 1) for k in group["events"]], pa.binary()),
+            "learnt": once(total.sum()), "kinds": once(np.count_nonzero(total))})
 
-    return asked.groupBy("shard").applyInArrow(answer, "pack long, part long, logs binary")
+    return asked.groupBy("part").applyInArrow(answer, "in_pack long, part long, counts binary, logs binary, learnt long, kinds long")
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -235,27 +274,28 @@ def score(docs: DataFrame) -> DataFrame:
     """
     numbered = stored(packs(docs.withColumn("held_out", F.coalesce("held_out", F.lit(False)))).withColumn(
         "pack", F.monotonically_increasing_id()), "ppm-packs")
-    listed = numbered.select("pack", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w")).select("pack", "at", "w.words", "w.counts")
-    counted = stored(listed.groupBy(F.col("words").alias("word")).agg(F.sum("counts").alias("n")), "ppm-words")
-    tokens, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
-    back = listed.drop("counts").join(counted, F.col("words") == F.col("word")).select(
-        F.col("pack").alias("in_pack"), "at", "n", F.lit(None).cast("binary").alias("logs")).union(
-        price_events(numbered).select("pack", "part", F.lit(None).cast("long"), "logs"))
+    # A part of the trie for every two packs keeps parts alike in size however many texts there are.
+    parts = max(64, numbered.count() // 2)
+    answered = stored(answers(numbered, parts), "ppm-answers")
+    learnt, kinds = answered.agg(F.coalesce(F.sum("learnt"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
 
     def run(group: pa.Table, found: pa.Table) -> pa.Table:
-        row, found = group.to_pylist()[0], found.sort_by("at")
-        logs = iter(found["logs"].drop_null())
-        token = np.frombuffer(row["tokens"], np.uint32)
+        row, found = group.to_pylist()[0], found.sort_by("part")
+        token, listed = opened(row)
+        slices = events(*running(token, listed))
+        keys = np.unique(np.concatenate([own for own, _, _ in slices]))
+        n, logs = np.zeros(len(listed), np.int64), np.zeros(len(keys), np.float32)
+        n[dealt(word_parts(listed, parts), parts)[0]] = np.concatenate([expand(c.as_py(), np.int64) for c in found["counts"]])
+        logs[dealt(event_parts(keys, parts), parts)[0]] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.float32) for x in found["logs"]])
         starts = np.cumsum(row["sizes"]) - row["sizes"]
-        n, total = found["n"].drop_null().to_numpy(), np.zeros(len(starts))
-        for keys, _, place, doc in events(*running(token, row["words"]), np.zeros(len(starts))):
-            parts = [np.frombuffer(zstandard.decompress(next(logs).as_py()), np.float32) for _ in np.unique(shard(keys))]
-            total += np.bincount(doc, np.concatenate(parts)[place], len(starts))
+        total = np.zeros(len(starts))
+        for own, place, doc in slices:
+            total += np.bincount(doc, logs[np.searchsorted(keys, own)][place], len(starts))
         add = lambda values: np.add.reduceat(values[token], starts)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "held_out": row["held_out"], "n_tokens": pa.array(row["sizes"], pa.int64()),
-            "n_known": add((n > 0).astype(np.int64)), "train_tokens": np.full(len(starts), tokens, np.int64),
-            "base_score": add(np.log10((n + 1) / (tokens + kinds + 1))), "score": total})
+            "n_known": add((n > 0).astype(np.int64)), "train_tokens": np.full(len(starts), learnt, np.int64),
+            "base_score": add(np.log10((n + 1) / (learnt + kinds + 1))), "score": total})
 
-    return numbered.select("pack", "doc_ids", "held_out", "sizes", "tokens", "words").groupBy("pack").cogroup(back.groupBy("in_pack")).applyInArrow(
+    return numbered.drop("pairs").groupBy("pack").cogroup(answered.select("in_pack", "part", "counts", "logs").groupBy("in_pack")).applyInArrow(
         run, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
