@@ -29,7 +29,8 @@ END = b"\n"
 #: Bytes that can follow: all but white space, a single space, and the end of the text.
 ALPHABET = 252
 PACK_BYTES = 16 << 20
-SLICE = 4 << 20
+#: Bytes whose events are sorted at once; so few fit into a core's cache.
+SLICE = 1 << 18
 PAIRS = 1 << 16
 
 
@@ -170,13 +171,22 @@ def prices(keys: np.ndarray, seen: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     return result
 
 
+def distinct(parts: list[np.ndarray]) -> np.ndarray:
+    """The distinct numbers of all parts in ascending order; for so many, sorting is faster than ``np.unique``."""
+    values = np.sort(np.concatenate(parts))
+    return values[np.diff(values, prepend=~values[:1]) != 0]
+
+
 def merged(parts: Iterator[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct events of all parts and their counts, holding few parts at a time."""
+    """The distinct events of all parts and their counts, holding few parts at a time. No part has an event twice."""
     keys, seen, size = [np.zeros(0, np.uint64)], [np.zeros(0)], 0
 
     def fold() -> None:
-        found, place = np.unique(np.concatenate(keys), return_inverse=True)
-        keys[:], seen[:] = [found], [np.bincount(place, np.concatenate(seen), len(found))]
+        found = distinct(keys)
+        total = np.zeros(len(found))
+        for own, n in zip(keys, seen):
+            total[np.searchsorted(found, own)] += n
+        keys[:], seen[:] = [found], [total]
 
     for own, n in parts:
         keys.append(own)
@@ -283,7 +293,7 @@ def score(docs: DataFrame) -> DataFrame:
         row, found = group.to_pylist()[0], found.sort_by("part")
         token, listed = opened(row)
         slices = events(*running(token, listed))
-        keys = np.unique(np.concatenate([own for own, _, _ in slices]))
+        keys = distinct([own for own, _, _ in slices])
         n, logs = np.zeros(len(listed), np.int64), np.zeros(len(keys), np.float32)
         n[dealt(word_parts(listed, parts), parts)[0]] = np.concatenate([expand(c.as_py(), np.int64) for c in found["counts"]])
         logs[dealt(event_parts(keys, parts), parts)[0]] = np.concatenate([np.frombuffer(zstandard.decompress(x.as_py()), np.float32) for x in found["logs"]])
