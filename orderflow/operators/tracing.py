@@ -266,3 +266,28 @@ def delivery_sla_daily(traces_with_time: DataFrame, target_ms: int = 200,
         "sla_share",
         F.when(F.col("delivered") > 0, F.col("within_target") / F.col("delivered")).cast("double"),
     )
+
+
+JOURNEY = ["in_log", "in_files", "in_topic", "in_facts", "accepted", "delivered", "in_valid_file"]
+
+
+def order_journeys(traces: DataFrame, lines: DataFrame, records: DataFrame) -> DataFrame:
+    """How far each order came on its way from the log through the files and the topic to the order facts.
+
+    ``traces`` come from :func:`trace_requests`. ``lines`` hold ``order_id`` and
+    ``is_valid`` of the event files' lines, ``records`` the same for the topic with
+    the record's ``key``. Every order with a valid record is in the facts; one
+    that only the files hold intact is ``recoverable``. Each source is read once, and
+    all meet in a single grouping, which copies of an order shrink to one row for each task.
+    """
+    seen = lambda order_id, **flags: F.struct(
+        F.col(order_id).alias("order_id"), *[F.coalesce(flags.get(name, F.lit(False)), F.lit(False)).alias(name) for name in JOURNEY])
+    yes, valid = F.lit(True), F.col("is_valid")
+    steps = traces.select(seen("order_id", in_log=yes, accepted=F.col("accepted"), delivered=F.col("outcome") == "delivered").alias("step"))
+    steps = steps.union(lines.select(seen("order_id", in_files=yes, in_valid_file=valid)))
+    steps = steps.union(records.select(F.explode(F.array(seen("key", in_topic=yes), seen("order_id", in_facts=valid)))))
+    orders = steps.select("step.*").filter(F.col("order_id").isNotNull() & F.greatest(*JOURNEY)).groupBy("order_id").agg(
+        *[F.max(name).alias(name) for name in JOURNEY])
+    last = F.when(F.col("in_facts"), "facts").when(F.col("in_topic"), "topic").when(F.col("in_files"), "files").otherwise("log")
+    return orders.select("order_id", *JOURNEY[:4], last.alias("last_stage"), "accepted", "delivered",
+                         (F.col("in_valid_file") & ~F.col("in_facts")).alias("recoverable"))

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderflow.operators import curate as CU
 from orderflow.operators import reports as R
 from orderflow.operators import sales as S
+from orderflow.operators import sequences as SQ
+from orderflow.operators.dependencies import column_dependencies
 from orderflow.plans import common
 from orderflow.session import work_dir
 from orderflow.sinks.tables import replace_table
@@ -150,3 +152,18 @@ def product_price_periods(spark: SparkSession, base_dir: str) -> DataFrame:
     path = work_dir(spark, "product_price_periods")
     lines = replace_table(common.lines(spark, base_dir).select("product_id", "order_date", "unit_price", "quantity"), path)
     return S.product_price_periods(spark.read.parquet(lines))
+
+
+def next_purchase_patterns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sequences of products that at least a tenth of the customers buy one after the other."""
+    bought = SQ.purchases(common.curated(spark, base_dir))
+    return SQ.next_purchase_patterns(SQ.purchase_sequences(bought, work_dir(spark, "next_purchase_patterns")))
+
+
+def order_line_dependencies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the order lines determine others, but for 1% of the lines at most.
+
+    The search reads the lines many times, so they are written once.
+    """
+    path = work_dir(spark, "order_line_dependencies")
+    return column_dependencies(spark.read.parquet(replace_table(common.lines(spark, base_dir), path)))

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderflow.operators import latency as LA
 from orderflow.operators import tracing as T
+from orderflow.operators import validate as V
 from orderflow.plans import common
+from orderflow.plans.loading import file_lines
 from orderflow.session import configure, work_dir
 from orderflow.sinks.tables import loaded
 from orderflow.sources.tables import read_table, spread
+from orderflow.sources.topic import decoded_columns
 
 
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,3 +91,11 @@ def node_latency_shifts(spark: SparkSession, base_dir: str) -> DataFrame:
 def request_stage_faults(spark: SparkSession, base_dir: str) -> DataFrame:
     """Repeated, early and missing stages of requests, counted for each service node."""
     return LA.stage_faults(parse_producer_logs(spark, base_dir))
+
+
+def order_journey_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order of the log, the event files and the topic, with the last stage that holds it."""
+    order_id = decoded_columns()[0]
+    return T.order_journeys(
+        trace_requests(spark, base_dir), V.judge(file_lines(spark, base_dir)).select(order_id, "is_valid"),
+        common.judged(spark, base_dir).select("key", order_id, "is_valid"))
