@@ -93,6 +93,12 @@ def _loads(spark: SparkSession, path: str) -> list[str]:
     return [mark.getPath().getParent().toString() for mark in sorted(fs.globStatus(pattern) or [], key=lambda m: m.getModificationTime())]
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """The tables directly under ``path``, by name."""
+    fs, pattern, _ = _fs(spark, f"{path}/*/{MARKER}")
+    return sorted(mark.getPath().getParent().toString() for mark in fs.globStatus(pattern) or [])
+
+
 def _name(folder: str) -> str:
     return folder.rpartition("/")[2]
 
