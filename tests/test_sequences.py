@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
 
+from orderflow.operators import dependencies as DP
 from orderflow.operators import sequences as SQ
 from orderflow.operators import tracing as T
 from orderflow.operators.dependencies import column_dependencies
@@ -87,6 +88,15 @@ def test_dependencies_equal_a_plain_search(spark, sf0001):
     assert column_dependencies(table.limit(0)).count() == 0
 
 
+def test_sets_with_a_known_number_of_distinct_rows_are_not_counted(spark, monkeypatch):
+    counted, count_alike = [], DP.count_alike
+    monkeypatch.setattr(DP, "count_alike", lambda table, sets: counted.extend(sets) or count_alike(table, sets))
+    table = spark.createDataFrame([(i, i % 2, i // 2 % 2, i // 4 % 2) for i in range(16)], "id int, a int, b int, c int")
+    assert {tuple(r)[:3] for r in column_dependencies(table).collect()} == {(name, "id", 0) for name in "abc"}
+    # The first column alone has as many distinct rows as the table, and so has every set with it.
+    assert not [kept for kept in counted if "c0" in kept and len(kept) > 2]
+
+
 def test_journeys_follow_made_up_orders(spark):
     traces = spark.createDataFrame(
         [("a", True, "delivered"), ("a", True, "pending"), ("b", True, "send_failed"), ("c", None, "rejected"), (None, True, "pending")],
