@@ -6,7 +6,9 @@ import copy
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from orderflow.functions import contract as C
 from orderflow.operators import validate as V
 from tests.conftest import records_df
 
@@ -103,6 +105,18 @@ def test_whole_documents(judged):
         assert row.is_valid is False
 
 
+def test_sound_items_are_told_without_checking_each(spark):
+    sound = {"product_id": "P1", "quantity": 2, "unit_price": 0.35}
+    other = [{"unit_price": -0.001}, {"unit_price": -1}, {"unit_price": None}, {"unit_price": "1"}, {"unit_price": 1e30}, {"quantity": 0},
+             {"quantity": 1.5}, {"quantity": None}, {"quantity": "2"}, {"quantity": 2 ** 70}, {"product_id": None}, {"product_id": 5}]
+    items = [[sound, {**sound, "quantity": 3.0, "unit_price": 4}], [sound]]
+    items += [[sound, {**sound, **change}] for change in other]
+    items += [[sound, {k: v for k, v in sound.items() if k != name}] for name in sound] + [[sound, None], [sound, 1], [sound, []], [], None]
+    judged = V.judge(records_df(spark, [json.dumps({**VALID, "items": i}) for i in items]))
+    rows = judged.orderBy("offset").select(C.plain_items(F.col("_t_items"), F.col("_lines")), "is_valid").collect()
+    assert [(plain or False, valid) for plain, valid in rows] == [(True, True)] * 2 + [(False, False)] * (len(items) - 2)
+
+
 def test_quarantine_is_complementary(spark, judged):
     values = [_doc(p, v) for p, v, _ in CASES] + [v for v, _ in WHOLE]
     valid, rejected = V.quarantine_orders(V.judge(records_df(spark, values)))
