@@ -6,6 +6,7 @@ import random
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import combinations
+from pathlib import Path
 
 from orderflow.operators import dependencies as DP
 from orderflow.operators import sequences as SQ
@@ -33,11 +34,11 @@ def plain_sequences(orders, one_in, longest=99):
     return found, len(histories)
 
 
-def check_sequences(spark, orders, path, one_in):
+def check_sequences(spark, orders, path, one_in, **options):
     table = spark.createDataFrame(
         [(c, at, o, [(p,) for p in products]) for c, at, o, products in orders],
         "customer_id string, event_time timestamp, order_id string, items array<struct<product_id: string>>")
-    found = SQ.purchase_sequences(SQ.purchases(table), path, one_in)
+    found = SQ.purchase_sequences(SQ.purchases(table), path, one_in, **options)
     want, customers = plain_sequences(orders, one_in)
     assert {tuple(r.sequence): r.customers for r in found.collect()} == want
     got = {(*r.products, r.next_product): (r.customers, r.support, r.confidence) for r in SQ.next_purchase_patterns(found).collect()}
@@ -57,6 +58,20 @@ def test_sequences_equal_a_plain_search(spark, scratch):
     assert check_sequences(spark, [], f"{scratch}/none", 10) == {}
 
 
+def test_only_long_histories_write_matches(spark, scratch):
+    draw = random.Random(5)
+    start = datetime(2026, 3, 1, 20)
+    orders = [(f"c{min(draw.randrange(40), 24)}", start + timedelta(hours=draw.randrange(30)), f"o{i}", draw.choices("abcde", k=draw.randint(1, 3)))
+              for i in range(110)]
+    plain = check_sequences(spark, orders, f"{scratch}/all", 6)
+    assert max(map(len, plain)) > 2 and not list(Path(scratch, "all").glob("matches-*"))
+    # The last customer has a third of the orders and alone is over this limit.
+    assert check_sequences(spark, orders, f"{scratch}/some", 6, longest_history=40) == plain
+    assert list(Path(scratch, "some").glob("matches-*"))
+    assert spark.read.parquet(str(next(Path(scratch, "some/large").glob("whole.*")))).count() == 1
+    assert check_sequences(spark, orders, f"{scratch}/none", 6, longest_history=0) == plain
+
+
 def plain_dependencies(rows, columns, one_in):
     found = {}
     for size in range(len(columns)):
