@@ -135,7 +135,11 @@ def load_metrics(spark: SparkSession, root: str, week_start: dt.date | None) ->
     week = F.coalesce("week_start", F.lit(FIRST_WEEK))
     this = F.lit(week_start or FIRST_WEEK)
     orders, metrics = loaded(spark, f"{root}/orders"), loaded(spark, f"{root}/metrics")
-    changes = metric_changes(orders.filter(week == this), orders.filter(week < this))
+    batch, earlier = orders.filter(week == this), orders.filter(week < this)
+    # Few orders come again. Their ids are found and written first, so that whole rows of earlier weeks needn't be shuffled.
+    again = batch.filter("is_valid").select("order_id").join(earlier.filter("is_valid").select("order_id"), "order_id", "left_semi").distinct()
+    again = spark.read.parquet(replace_table(again, f"{root}/again-{uuid.uuid4().hex}"))
+    changes = metric_changes(batch, earlier.join(again, "order_id", "left_semi"))
     before = current_metrics(metrics.filter(week < this)) if metrics is not None else None
     if before is None:
         before = changes.select("order_date", F.lit(0).cast("long").alias("order_count"), F.lit(0).cast("decimal(38,2)").alias("revenue")).limit(0)

@@ -57,6 +57,19 @@ def test_metrics_job_ends_with_the_daily_report(spark, sf0001, scratch):
     assert got.columns == ["week_start", "order_date", "order_count", "revenue", "count_change", "revenue_change"]
 
 
+def test_only_orders_that_come_again_are_compared(spark, scratch, monkeypatch):
+    compared, metric_changes = [], loading.metric_changes
+    monkeypatch.setattr(loading, "metric_changes", lambda batch, earlier: compared.append(
+        sorted(r.order_id for r in earlier.collect())) or metric_changes(batch, earlier))
+    weeks = [dt.date(2026, 1, 5), dt.date(2026, 1, 12)]
+    rows = [(weeks[0], True, order, 0, "v", 1) for order in "ABCD"] + [(weeks[1], order != "C", order, 0, "v", 1) for order in "BCE"]
+    table = spark.createDataFrame(rows, "week_start date, is_valid boolean, order_id string, timestamp long, value string, price int")
+    for week in weeks:
+        loading.load_week(table.withColumn("price", F.col("price").cast("decimal(18,2)")), scratch, week)
+        loading.load_metrics(spark, scratch, week)
+    assert compared == [[], ["B"]]
+
+
 def test_replaced_orders_move_between_days(spark, scratch):
     day = 86_400_000
     rows = [(1, "A", 5 * day, "v", 3), (1, "B", 5 * day, "v", 4), (1, "C", 6 * day, "v", 1), (2, "A", 4 * day, "v", 9), (2, "A", 4 * day, "v", 9),
