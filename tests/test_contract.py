@@ -117,6 +117,30 @@ def test_sound_items_are_told_without_checking_each(spark):
     assert [(plain or False, valid) for plain, valid in rows] == [(True, True)] * 2 + [(False, False)] * (len(items) - 2)
 
 
+def test_plain_events_are_told_and_typed_by_their_text(spark):
+    # Made-up events: the first ones are plain, the others have to be checked field by field.
+    line = {"product_id": "P1", "quantity": 2, "unit_price": 0.35}
+    event = {**VALID, "items": [line, {**line, "unit_price": 4}]}
+    plain = [event, {**event, "correlation_id": "c"}, {**event, "correlation_id": None}, dict(reversed(event.items()))]
+    texts = [json.dumps(e, ensure_ascii=False) for e in plain] + [json.dumps(event, ensure_ascii=False, indent=2)]
+    texts.append(texts[0][:-1] + ', "price": 7}')
+    other = [{"order_id": "x"}, {"order_id": 1}, {"customer_id": None}, {"customer_id": 'a"b'}, {"price": -1}, {"price": 1.005}, {"price": "1"},
+             {"timestamp": -1}, {"timestamp": 2.0}, {"timestamp": 10 ** 15}, {"items": []}, {"items": [None]}, {"correlation_id": 5}, {"note": 1}]
+    other += [{"items": [line, {**line, **change}]} for change in ({"quantity": 0}, {"quantity": "2"}, {"unit_price": -1}, {"product_id": 5}, {"a": 1})]
+    rest = [json.dumps({**event, **change}) for change in other]
+    rest += [json.dumps({k: v for k, v in event.items() if k != name}) for name in event]
+    rest += [json.dumps({**event, "items": [line, {k: v for k, v in line.items() if k != name}]}) for name in line]
+    rest += [texts[0] + end for end in ("}", " {}", ",")] + [texts[0].replace('"quantity": 2', '"quantity": 02'), "", None]
+    records = records_df(spark, texts + rest)
+    told = C.with_plain_event(records).orderBy("offset").collect()
+    assert [r["_plain"] for r in told] == [True] * len(texts) + [False] * len(rest)
+    # Plain events are valid and typed as the checks field by field type them.
+    full = C.with_fields(records).select("offset", C.violations_col().alias("v"), C.typed_fields().alias("e")).orderBy("offset").collect()
+    judged = V.judge(records).orderBy("offset").select("violations", "_event").collect()
+    assert [(r.v, r.e) for r in full] == [(r.violations, r["_event"]) for r in judged]
+    assert all(r.v == [] for r in full[:len(texts)])
+
+
 def test_quarantine_is_complementary(spark, judged):
     values = [_doc(p, v) for p, v, _ in CASES] + [v for v, _ in WHOLE]
     valid, rejected = V.quarantine_orders(V.judge(records_df(spark, values)))
