@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderflow.functions import json as J
+from orderflow.functions.contract import fence
 from orderflow.schemas import REQUIRED_FIELDS
 
 
@@ -162,27 +163,46 @@ def archive_validation_summary(judged_archive: DataFrame) -> DataFrame:
     )
 
 
+#: The JSON type of each field that the order contract names, for the event and for the objects in its items.
+USUAL_FIELDS = {
+    "event": {"order_id": "string", "correlation_id": "string", "customer_id": "string", "items": "array",
+              "price": "number", "timestamp": "number"},
+    "item": {"product_id": "string", "quantity": "number", "unit_price": "number"},
+}
+
+
 def payload_field_profile(fielded: DataFrame) -> DataFrame:
     """Every field and JSON type in the payloads, with how often and when it occurs.
 
-    ``fielded`` comes from ``contract.with_fields``. Keys of the event and of
+    ``fielded`` comes from ``contract.with_fields`` or, with the same result in
+    less time, from ``contract.with_unusual_fields``. Keys of the event and of
     the objects in its items count, once per record; a key repeated within one
     object counts with its last value. ``in_contract`` marks the fields that
-    the order contract names.
+    the order contract names. Records are first counted by all their fields
+    together, so only one row for each such set is taken apart.
     """
     names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
     json_type = lambda v: F.coalesce(
         F.try_element_at(F.create_map(*[F.lit(x) for pair in names.items() for x in pair]),
                          F.regexp_extract(J.vtype(v), "^[A-Z]+", 0)), F.lit("number"))
+    entry = lambda level, field, kind: F.struct(level.alias("level"), field.alias("field"), kind.alias("json_type"))
     fields = lambda level, v: F.transform(
         F.map_entries(F.try_variant_get(v, "$", "map<string,variant>")),
-        lambda e: F.struct(F.lit(level).alias("level"), e["key"].alias("field"), json_type(e["value"]).alias("json_type")))
+        lambda e: entry(F.lit(level), e["key"], json_type(e["value"])))
     items = F.filter("_items", lambda x: F.coalesce(J.is_object(x), F.lit(False)))
     found = F.concat(fields("event", F.col("_v")),
                      F.coalesce(F.flatten(F.transform(items, lambda x: fields("item", x))), F.array()))
+    usual = F.array(*[entry(F.lit(level), F.lit(field), F.lit(kind))
+                      for level, kinds in USUAL_FIELDS.items() for field, kind in kinds.items()])
     in_contract = F.when(F.col("level") == "event", F.col("field").isin(*REQUIRED_FIELDS)).otherwise(
         F.col("field").isin("product_id", "quantity", "unit_price"))
-    each = fielded.filter("_obj").select("record_time", F.explode(F.array_distinct(found)).alias("f"))
-    return each.select("record_time", "f.*").groupBy("level", "field", "json_type").agg(
-        F.count(F.lit(1)).alias("records"), F.min("record_time").alias("first_seen"), F.max("record_time").alias("last_seen"),
+    held = F.when(F.col("_obj"), F.array_distinct(found))
+    if "_usual" in fielded.columns:
+        held = F.when(F.col("_usual"), usual).otherwise(held)
+    # Unfenced, the filter that comes with ``explode`` would find the fields of each record a second time.
+    together = fence(fielded.select("record_time", held.alias("held"))).groupBy("held").agg(
+        F.count(F.lit(1)).alias("n"), F.min("record_time").alias("first"), F.max("record_time").alias("last"))
+    each = together.select("n", "first", "last", F.explode("held").alias("f")).select("n", "first", "last", "f.*")
+    return each.groupBy("level", "field", "json_type").agg(
+        F.sum("n").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"),
     ).select("level", "field", "json_type", "records", in_contract.alias("in_contract"), "first_seen", "last_seen")

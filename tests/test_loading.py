@@ -137,6 +137,20 @@ def test_field_profile(spark):
         ("item", "quantity", "number", 1, True), ("item", "x", "null", 1, False)])
 
 
+def test_field_profile_skips_parsing_usual_events_only(spark):
+    item = '{"product_id": "P", "quantity": 1, "unit_price": 2.5}'
+    event = '{"order_id": "A", "correlation_id": %s, "customer_id": "correlation_id", "items": [%s], "price": 2, "timestamp": 3}'
+    values = [event % ('"x"', item), event % ('"y"', f"{item}, {item}"), event % ("null", item), event % ("7", item),
+              event % ('"x"', item.replace("}", ', "gift": true}')), event.replace('"correlation_id": %s, ', "") % item, "[]", None]
+    fielded = C.with_unusual_fields(records_df(spark, values))
+    assert [r["_usual"] for r in fielded.orderBy("offset").collect()] == [True] * 2 + [False] * 6
+    profile = lambda df: sorted(tuple(r) for r in quality.payload_field_profile(df).collect())
+    assert profile(fielded) == profile(C.with_fields(records_df(spark, values)))
+    # Each record's fields are found once: no filter repeats the work where they are found.
+    plan = quality.payload_field_profile(fielded)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" not in plan.split("Generate inline")[-1]
+
+
 def test_recommendations_equal_brute_force(spark):
     baskets = {f"o{i}": {f"p{(i * k) % 11}" for k in range(1, 2 + i % 4)} for i in range(150)}
     buyer = {o: f"c{int(o[1:]) % 40}" for o in baskets}
